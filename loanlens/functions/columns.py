@@ -57,3 +57,23 @@ def pct(num: Column, den: Column, digits: int = 2) -> Column:
 def count_if(cond: Column) -> Column:
     """Number of rows where cond is true (NULL counts as false)."""
     return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+
+
+def micros(col: Column | str) -> Column:
+    """A money amount as whole millionths (exact for amounts with up to 6 decimals)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.round(c * F.lit(1_000_000)).cast("long")
+
+
+def half_even_div(num: Column, den: Column) -> Column:
+    """num / den rounded half-to-even to a whole number, in exact integer
+    arithmetic (den > 0). Independent of floating-point summation order."""
+    r = F.pmod(num, den)
+    q = ((num - r).cast("decimal(38,0)") / den.cast("decimal(38,0)")).cast("long")
+    up = (F.lit(2) * r > den) | ((F.lit(2) * r == den) & (F.pmod(q, F.lit(2)) == 1))
+    return q + F.when(up, 1).otherwise(0)
+
+
+def money_mean(sum_micros: Column, n: Column) -> Column:
+    """Mean of amounts summed as micros, rounded half-even to 2 decimals."""
+    return (half_even_div(sum_micros, n * F.lit(10_000)).cast("double") / F.lit(100.0))

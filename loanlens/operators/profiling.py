@@ -437,40 +437,46 @@ def default_rate_by_band(df: DataFrame, bands: dict[str, list[str]] = RETAIL_BAN
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str], redundancy: float = 0.80) -> DataFrame:
-    """Pearson correlation of every ordered pair over pairwise-complete rows, from
-    one aggregate; null with fewer than two rows or zero variance."""
+    """Pearson correlation of every ordered pair over pairwise-complete rows;
+    null with fewer than two such rows or zero variance on them.
+
+    Each row emits its (a, b) value pairs for a <= b, and one grouped aggregate
+    per pair finishes the job: constant code size however many columns there are.
+    """
     cols = list(cols)
-    x = {c: F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in cols}
-    aggs = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            if j < i:
-                continue
-            both = x[a].isNotNull() & x[b].isNotNull()
-            aggs += [
-                count_if(both).alias(f"_n_{i}_{j}"),
-                F.corr(F.when(both, x[a]), F.when(both, x[b])).alias(f"_r_{i}_{j}"),
-                F.var_samp(F.when(both, x[a])).alias(f"_va_{i}_{j}"),
-                F.var_samp(F.when(both, x[b])).alias(f"_vb_{i}_{j}"),
-            ]
-    agg = df.agg(*aggs)
-    rows = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = (i, j) if i <= j else (j, i)
-            n = F.col(f"_n_{lo}_{hi}")
-            defined = (n >= 2) & (F.col(f"_va_{lo}_{hi}") > 0) & (F.col(f"_vb_{lo}_{hi}") > 0)
-            r = F.when(defined, F.lit(1.0) if i == j else F.col(f"_r_{lo}_{hi}"))
-            rows.append(
-                F.struct(
-                    F.lit(a).alias("x"),
-                    F.lit(b).alias("y"),
-                    r.alias("corr"),
-                    n.alias("n_pairs"),
-                    (F.lit(False) if i == j else F.coalesce(F.abs(r) >= redundancy, F.lit(False))).alias("redundant"),
-                )
-            )
-    return agg.select(_rows(rows))
+    x = [F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in cols]
+    pairs = [
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), x[i].alias("a"), x[j].alias("b"))
+        for i in range(len(cols))
+        for j in range(i, len(cols))
+    ]
+    long = df.select(F.inline(F.array(*pairs)))
+    both = F.col("a").isNotNull() & F.col("b").isNotNull()
+    a, b = F.when(both, F.col("a")), F.when(both, F.col("b"))
+    stats = long.groupBy("i", "j").agg(
+        count_if(both).alias("n_pairs"), F.corr(a, b).alias("_r"), F.var_samp(a).alias("_va"), F.var_samp(b).alias("_vb")
+    )
+    defined = (F.col("n_pairs") >= 2) & (F.col("_va") > 0) & (F.col("_vb") > 0)
+    diag = F.col("i") == F.col("j")
+    r = F.when(defined, F.when(diag, F.lit(1.0)).otherwise(F.col("_r")))
+    redundant = F.when(diag, F.lit(False)).otherwise(F.coalesce(F.abs(r) >= redundancy, F.lit(False)))
+    names = F.array(*[F.lit(c) for c in cols])
+    mirrored = stats.select(
+        F.explode(
+            F.when(diag, F.array(F.struct(F.col("i").alias("p"), F.col("j").alias("q"))))
+            .otherwise(F.array(F.struct(F.col("i").alias("p"), F.col("j").alias("q")), F.struct(F.col("j").alias("p"), F.col("i").alias("q"))))
+        ).alias("_pq"),
+        r.alias("corr"),
+        "n_pairs",
+        redundant.alias("redundant"),
+    )
+    return mirrored.select(
+        F.element_at(names, F.col("_pq.p") + 1).alias("x"),
+        F.element_at(names, F.col("_pq.q") + 1).alias("y"),
+        "corr",
+        "n_pairs",
+        "redundant",
+    )
 
 
 def target_correlation_rank(df: DataFrame, cols: Sequence[str], label_col: str = "defaulted") -> DataFrame:

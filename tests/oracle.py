@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
+import decimal
 import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = [
     "applications", "bureau_reports", "bank_months", "obligations", "pan_registry", "kyc_results",
@@ -28,25 +29,18 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return v
+        return "NaN" if math.isnan(v) else v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "tolist"):
-        return _norm(v.tolist())
-    if isinstance(v, pd.Timestamp):
-        return v.tz_convert("UTC").value if v.tzinfo else v.value
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
+    if isinstance(v, datetime.datetime):
+        return round(v.timestamp() * 1_000_000)
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     return v
 
 
-def _rows(df: pd.DataFrame) -> list[tuple]:
-    return [tuple(_norm(v) for v in r) for r in df.itertuples(index=False, name=None)]
+def _rows(rows) -> list[tuple]:
+    return [tuple(_norm(v) for v in r) for r in rows]
 
 
 def _key(r: tuple):
@@ -65,9 +59,11 @@ def _close(a, b, rel: float) -> bool:
 
 def assert_matches_sql(spark_df, sql: str, tables_dir: str, rel: float = 1e-9) -> int:
     """Rows must agree as multisets (floats within ``rel``); returns the row count."""
-    got = spark_df.toPandas()
-    want = duck(tables_dir).sql(sql).df()
-    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
+    rel_ = duck(tables_dir).sql(sql)
+    want_cols = [d[0] for d in rel_.description]
+    want = rel_.fetchall()
+    got = spark_df.collect()
+    assert spark_df.columns == want_cols, (spark_df.columns, want_cols)
     g, w = sorted(_rows(got), key=_key), sorted(_rows(want), key=_key)
     assert len(g) == len(w), f"row count {len(g)} != {len(w)}"
     bad = [(x, y) for x, y in zip(g, w) if not _close(x, y, rel)]
