@@ -88,7 +88,7 @@ def otp_attempt_audit(sessions: DataFrame, attempts: DataFrame, max_failed: int
     those that precede the attempt. Those first few are found with a salted
     smallest-k, never with a window over a session's whole history.
     """
-    a = attempts.dropDuplicates(["attempt_id"])
+    a = attempts.distinct()
     s = sessions.select("session_id", "code_hash", "expires_at", F.lit(True).alias("_known"))
     j = a.join(s, "session_id", "left")
     known = F.col("_known").isNotNull()

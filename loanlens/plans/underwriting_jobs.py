@@ -183,3 +183,68 @@ SELECT applicant_id, application_id, submitted_at, full_name, date_of_birth, pan
 FROM (SELECT *, row_number() OVER (PARTITION BY applicant_id ORDER BY submitted_at DESC, application_id DESC) AS rn FROM applications)
 WHERE rn = 1
 """
+
+
+def run_underwrite_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct application through the whole flow: identity gate, bank,
+    income and debt analysis, features, PD and decision.
+
+    Identity FAIL halts (REJECT, no PD); identity MANUAL_REVIEW queues (no PD);
+    an application missing a scorecard input goes to manual review (no PD);
+    the rest get a PD from the scorecard and the served risk policy.
+    """
+    from pyspark.sql import functions as F
+
+    from loanlens.operators import identity as I
+    from loanlens.operators.decisions import UNDERWRITING_SCORECARD, apply_risk_policy
+
+    t = Tables(spark, tables_dir)
+    apps = t.applications
+    ident = I.identity_checks(apps, t.pan_registry, t.kyc_results, t.bank_months, t.otp_sessions, t.otp_attempts)
+    features = U.credit_feature_table(apps, t.bureau_reports, t.bank_months, t.obligations)
+    income = U.income_verification(apps, U.bank_statement_summary(t.bank_months)).select(
+        "application_id", F.col("status").alias("income_status")
+    )
+    debt = U.debt_analysis(apps, t.obligations).select(
+        "application_id", "projected_dti", F.col("band").alias("debt_band"), F.col("error").alias("debt_error")
+    )
+    card = UNDERWRITING_SCORECARD
+    j = (
+        ident.select("application_id", F.col("status").alias("identity_status"), F.col("issues").alias("identity_issues"))
+        .join(features, "application_id")
+        .join(income, "application_id")
+        .join(debt, "application_id")
+    )
+    has_inputs = F.lit(True)
+    for f in card.features:
+        has_inputs = has_inputs & F.col(f).isNotNull()
+    outcome = (
+        F.when(F.col("identity_status") == "FAIL", "IDENTITY_FAIL")
+        .when(F.col("identity_status") == "MANUAL_REVIEW", "IDENTITY_REVIEW")
+        .when(~has_inputs, "MISSING_INPUT")
+        .otherwise("SCORED")
+    )
+    staged = j.withColumn("outcome", outcome).withColumn(
+        "estimated_pd", F.when(F.col("outcome") == "SCORED", card.pd())
+    )
+    decided = apply_risk_policy(staged)
+    decision = (
+        F.when(F.col("outcome") == "IDENTITY_FAIL", "REJECT")
+        .when(F.col("outcome") == "SCORED", F.col("decision"))
+        .otherwise("MANUAL REVIEW")
+    )
+    return decided.select(
+        "application_id",
+        "outcome",
+        "identity_status",
+        "identity_issues",
+        "income_status",
+        "debt_band",
+        "debt_error",
+        "projected_dti",
+        *[c for c in U.FEATURE_COLUMNS],
+        F.when(F.col("outcome") == "SCORED", F.bround("estimated_pd", 6)).alias("estimated_pd"),
+        F.when(F.col("outcome") == "SCORED", F.col("risk_score")).alias("risk_score"),
+        F.when(F.col("outcome") == "SCORED", F.col("risk_tier")).alias("risk_tier"),
+        decision.alias("decision"),
+    )
