@@ -64,7 +64,9 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     """One row per distinct request_id: body_ok, the 20 typed fields, and
     ``_missing``, per field whether it was absent or JSON null."""
     r = requests.dropDuplicates(["request_id"])
-    fixed = F.regexp_replace(F.col("body"), _NONFINITE_TOKEN, f'$1"{_MARK}$2"')
+    # The JSON escape \u0001 decodes to the mark; the doubled backslash survives
+    # the regex replacement syntax.
+    fixed = F.regexp_replace(F.col("body"), _NONFINITE_TOKEN, '$1"\\\\u0001$2"')
     v = F.try_parse_json(fixed)
     parsed = r.select("request_id", "received_at", "body", v.alias("_v"))
     body_ok = F.coalesce(_kind(F.col("_v")).startswith("OBJECT"), F.lit(False))
