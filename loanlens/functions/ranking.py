@@ -8,19 +8,34 @@ inside each bucket. The result is exact and each task holds one bucket.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Target rows per window task, and bounds on the number of buckets.
+ROWS_PER_BUCKET = 250_000
+MIN_BUCKETS = 8
+MAX_BUCKETS = 4096
+
+
+def bucket_count(df: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET, max_buckets: int = MAX_BUCKETS) -> int:
+    """Buckets so that each window task holds about ``rows_per_bucket`` rows.
+    Costs one count of ``df``, which callers pass already reduced (distinct
+    scores, clean records), so it is a cheap aggregate."""
+    n = df.count()
+    return int(min(max_buckets, max(MIN_BUCKETS, math.ceil(n / rows_per_bucket))))
+
+
 def running_totals(
     df: DataFrame,
     group_cols: Sequence[str],
     order_col: str,
     sum_cols: Sequence[str],
     descending: bool = True,
-    n_buckets: int = 256,
+    n_buckets: int | None = None,
     prefix: str = "cum_",
 ) -> DataFrame:
     """Add ``cum_<c>``: the sum of ``c`` over rows of the same group at or before this row.
@@ -31,6 +46,8 @@ def running_totals(
     balanced whatever the value distribution; equal values share a bucket.
     """
     group_cols = list(group_cols)
+    if n_buckets is None:
+        n_buckets = bucket_count(df)
     probs = [i / n_buckets for i in range(1, n_buckets)]
     edges = df.groupBy(*group_cols).agg(F.percentile_approx(order_col, probs, 10000).alias("_edges"))
     below = F.size(F.filter(F.col("_edges"), lambda e: e < F.col(order_col)))
@@ -67,7 +84,7 @@ def exact_rank_by_uniform(
     group_cols: Sequence[str],
     u_col: str,
     tie_col: str,
-    n_buckets: int = 1024,
+    n_buckets: int | None = None,
     rank_col: str = "rank",
     size_col: str = "group_size",
 ) -> DataFrame:
@@ -77,6 +94,8 @@ def exact_rank_by_uniform(
     fixed-width buckets of it hold similar row counts. Adds the group size too.
     """
     group_cols = list(group_cols)
+    if n_buckets is None:
+        n_buckets = bucket_count(df, rows_per_bucket=1_000_000, max_buckets=1 << 20)
     keyed = df.withColumn("_bucket", F.least(F.floor(F.col(u_col) * n_buckets), F.lit(n_buckets - 1)))
     counts = keyed.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
