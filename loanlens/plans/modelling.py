@@ -328,3 +328,21 @@ def run_global_shap_importance(spark: SparkSession, tables_dir: str) -> DataFram
 
 def run_reason_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.reason_codes(run_linear_shap(spark, tables_dir))
+
+
+def _label_case(field: str) -> str:
+    whens = " ".join(
+        f"WHEN '{code}' THEN '{label.replace(chr(39), chr(39) * 2)}'" for code, label in spec.CODE_LABELS[field].items()
+    )
+    return f"CASE {field} {whens} END AS {field}_label"
+
+
+DECODE_CATEGORIES_SQL = (
+    "SELECT "
+    + ", ".join(
+        [spec.CODED_ID]
+        + [x for f in spec.CODED_FIELDS for x in ([f, _label_case(f)] if f in spec.CODE_LABELS else [f])]
+        + [spec.LABEL]
+    )
+    + " FROM coded_applicants"
+)

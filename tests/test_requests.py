@@ -98,3 +98,21 @@ def test_quarantine_keeps_raw_body(checked, spark):
     assert valid.count() == 0
     q = quarantine.first()
     assert q.body == CASES[5][0] and q.errors == ["credit_history:not_allowed"]
+
+
+def test_decode_categories_matches_sql(spark, medium_dir):
+    from loanlens.plans import modelling as MO
+    from tests.oracle import assert_matches_sql
+
+    assert_matches_sql(MO.run_decode_categories(spark, medium_dir), MO.DECODE_CATEGORIES_SQL, medium_dir)
+
+
+def test_loan_table_matches_sql_and_refuses_missing_columns(spark, medium_dir):
+    from loanlens.plans import modelling as MO
+    from loanlens.sources import loan_book as LB
+    from loanlens.sources.tables import table_path
+    from tests.oracle import assert_matches_sql
+
+    assert_matches_sql(MO.run_load_loan_table(spark, medium_dir), MO.LOAD_LOAN_TABLE_SQL, medium_dir)
+    with pytest.raises(LB.MissingColumnsError):
+        LB.load_loan_table(spark, table_path(medium_dir, "retail_loans"))
