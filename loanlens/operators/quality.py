@@ -60,6 +60,26 @@ def split_valid(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantine
 
 
+def write_split(validated: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write validated requests once, partitioned by verdict, and read back
+    (valid typed rows, quarantine with raw body and errors). One pass over the
+    bodies serves both outputs, and the written valid side is a clean start for
+    scoring plans."""
+    cols = ["request_id", "received_at", "body", "errors", *spec.CODED_FIELDS]
+    validated.select(*cols, "is_valid").write.partitionBy("is_valid").parquet(path)
+    written = read_split(validated.sparkSession, path)
+    valid = written.filter(F.col("is_valid")).select("request_id", "received_at", *spec.CODED_FIELDS)
+    quarantine = written.filter(~F.col("is_valid")).select("request_id", "received_at", "body", "errors")
+    return valid, quarantine
+
+
+def read_split(spark, path: str) -> DataFrame:
+    """Rows written by ``write_split``, with the verdict back as a boolean
+    (partition values are read as text)."""
+    written = spark.read.parquet(path)
+    return written.withColumn("is_valid", F.col("is_valid").cast("boolean"))
+
+
 def clean_coded_rows(coded: DataFrame) -> DataFrame:
     """The training book: copies once, a label, and all 20 fields valid."""
     return (

@@ -46,12 +46,11 @@ def validated_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_validate_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate every request; write the valid ones as typed rows and the rest,
-    with raw body and errors, to a quarantine; return the verdict per request."""
-    checked = validated_requests(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    valid, quarantine = Q.split_valid(checked)
-    valid.write.parquet(new_output_path(spark, "valid_requests"))
-    quarantine.write.parquet(new_output_path(spark, "request_quarantine"))
-    return checked.select("request_id", "is_valid", "errors")
+    with raw body and errors, to a quarantine (one partitioned write); return
+    the verdict per request."""
+    path = new_output_path(spark, "validated_requests")
+    Q.write_split(validated_requests(spark, tables_dir), path)
+    return Q.read_split(spark, path).select("request_id", "is_valid", "errors")
 
 
 # ---------------------------------------------------------------- split and preprocessing
@@ -226,9 +225,7 @@ def run_score_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
     ones with their errors, score the valid ones and write the scored table."""
     _, _, root = _publish(spark, tables_dir)
     bundle = TR.ScoringBundle.load(spark, root)
-    checked = validated_requests(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    valid, quarantine = Q.split_valid(checked)
-    quarantine.write.parquet(new_output_path(spark, "request_quarantine"))
+    valid, _ = Q.write_split(validated_requests(spark, tables_dir), new_output_path(spark, "validated_requests"))
     out = new_output_path(spark, "scored_requests")
     bundle.score(valid, "request_id").write.parquet(out)
     return spark.read.parquet(out)
