@@ -194,11 +194,12 @@ class TreeNodes:
     gain: list[float]
 
 
-def read_trees(spark: SparkSession, model, path: str, kind: str) -> list[TreeNodes]:
-    """Nodes of every tree from the model's saved Parquet data. ``kind`` is
-    'forest' (leaf value = class-1 share) or 'boosted' (leaf value = 2 x tree
-    weight x prediction, i.e. log-odds)."""
-    model.write().save(path)
+def read_trees(spark: SparkSession, model, path: str, kind: str, saved: bool = False) -> list[TreeNodes]:
+    """Nodes of every tree from the model's saved Parquet data (saved to
+    ``path`` first unless ``saved``). ``kind`` is 'forest' (leaf value = class-1
+    share) or 'boosted' (leaf value = 2 x tree weight x prediction, i.e. log-odds)."""
+    if not saved:
+        model.write().save(path)
     data = spark.read.parquet(f"{path}/data").select("treeID", "nodeData").collect()
     weights = list(model.treeWeights)
     by_tree: dict[int, list] = {}
@@ -226,3 +227,59 @@ def read_trees(spark: SparkSession, model, path: str, kind: str) -> list[TreeNod
             gain.append(0.0 if is_leaf else float(n["gain"]))
         out.append(TreeNodes(left, right, feat, thr, cover, value, gain))
     return out
+
+
+# ---------------------------------------------------------------- model store
+
+
+def design_fingerprint(design: DataFrame) -> str:
+    """Content fingerprint of design rows: row count and a sum of row hashes.
+    Equal content gives an equal fingerprint whatever the order or partitioning."""
+    row = design.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64(spec.CODED_ID, spec.LABEL, "features").cast("decimal(38,0)")).alias("h"),
+    ).first()
+    return f"{row['n']}-{int(row['h'] or 0) & ((1 << 64) - 1):016x}"
+
+
+class ModelStore:
+    """Fitted models saved under the work folder, keyed by model kind,
+    hyperparameters and the training design's fingerprint, so jobs that need the
+    same fit load it instead of refitting. A changed book gives a new key."""
+
+    def __init__(self, spark: SparkSession):
+        from loanlens.session import work_dir
+
+        self.spark = spark
+        self.root = f"{work_dir(spark)}/loanlens/model_store"
+
+    def path(self, kind: str, params: str, fingerprint: str) -> str:
+        import hashlib
+
+        return f"{self.root}/{kind}-{hashlib.sha256(f'{params}|{fingerprint}'.encode()).hexdigest()[:24]}"
+
+    def fit_or_load(self, kind: str, params: str, fingerprint: str, fit, loader):
+        """(model, saved path): the stored model when present, else a new fit, saved."""
+        path = self.path(kind, params, fingerprint)
+        try:
+            return loader.load(path), path
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc) and "Input path" not in str(exc):
+                raise
+        model = fit()
+        model.write().save(path)
+        return model, path
+
+
+def stored_logistic(store: ModelStore, train_vec: DataFrame, fingerprint: str, C: float = 1.0, max_iter: int = 1000):
+    return store.fit_or_load("logistic", f"C={C},iter={max_iter}", fingerprint, lambda: fit_logistic(train_vec, C, max_iter), LogisticRegressionModel)
+
+
+def stored_forest(store: ModelStore, train_vec: DataFrame, fingerprint: str, trees: int = 100, depth: int = 6, seed: int = SEED):
+    params = f"trees={trees},depth={depth},seed={seed}"
+    return store.fit_or_load("forest", params, fingerprint, lambda: fit_forest(train_vec, trees, depth, seed), RandomForestClassificationModel)
+
+
+def stored_boosted(store: ModelStore, train_vec: DataFrame, fingerprint: str, rounds: int = 100, depth: int = 4, rate: float = 0.1, seed: int = SEED):
+    params = f"rounds={rounds},depth={depth},rate={rate},seed={seed}"
+    return store.fit_or_load("boosted", params, fingerprint, lambda: fit_boosted(train_vec, rounds, depth, rate, seed), GBTClassificationModel)

@@ -61,6 +61,13 @@ class PreparedBook:
     rows: DataFrame  # clean coded rows with split
     prep: PR.Preprocessor
     design: DataFrame  # record_id, split, defaulted, feature_names, features
+    _fingerprint: str | None = None
+
+    @property
+    def fingerprint(self) -> str:
+        if self._fingerprint is None:
+            self._fingerprint = TR.design_fingerprint(self.train)
+        return self._fingerprint
 
     @property
     def train(self) -> DataFrame:
@@ -113,7 +120,9 @@ def run_feature_matrix_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _logistic(book: PreparedBook):
-    return TR.fit_logistic(TR.with_vector(book.train))
+    spark = book.design.sparkSession
+    model, _ = TR.stored_logistic(TR.ModelStore(spark), TR.with_vector(book.train), book.fingerprint)
+    return model
 
 
 def run_train_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,12 +137,14 @@ def _test_predictions(model, book: PreparedBook) -> DataFrame:
 
 def run_train_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     book = prepare_book(spark, tables_dir)
-    return _test_predictions(TR.fit_forest(TR.with_vector(book.train)), book)
+    model, _ = TR.stored_forest(TR.ModelStore(spark), TR.with_vector(book.train), book.fingerprint)
+    return _test_predictions(model, book)
 
 
 def run_train_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
     book = prepare_book(spark, tables_dir)
-    return _test_predictions(TR.fit_boosted(TR.with_vector(book.train)), book)
+    model, _ = TR.stored_boosted(TR.ModelStore(spark), TR.with_vector(book.train), book.fingerprint)
+    return _test_predictions(model, book)
 
 
 CV_METRICS = ["accuracy", "precision", "recall", "f1", "roc_auc"]
@@ -280,10 +291,11 @@ def run_coefficient_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _trees(spark: SparkSession, book: PreparedBook):
     train_vec = TR.with_vector(book.train)
-    forest = TR.fit_forest(train_vec)
-    boosted = TR.fit_boosted(train_vec)
-    f_nodes = TR.read_trees(spark, forest, new_output_path(spark, "forest_model"), "forest")
-    b_nodes = TR.read_trees(spark, boosted, new_output_path(spark, "boosted_model"), "boosted")
+    store = TR.ModelStore(spark)
+    forest, f_path = TR.stored_forest(store, train_vec, book.fingerprint)
+    boosted, b_path = TR.stored_boosted(store, train_vec, book.fingerprint)
+    f_nodes = TR.read_trees(spark, forest, f_path, "forest", saved=True)
+    b_nodes = TR.read_trees(spark, boosted, b_path, "boosted", saved=True)
     return forest, boosted, f_nodes, b_nodes
 
 
