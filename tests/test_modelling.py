@@ -198,3 +198,15 @@ def test_linear_shap_adds_up(spark, book):
     assert j and all(abs(r.t - r.z) <= 1e-9 * max(1.0, abs(r.z)) for r in j)
     codes = X.reason_codes(shap).collect()
     assert all((r.direction == "raises") == (r.shap > 0) and 1 <= r.rank <= 3 for r in codes)
+
+
+def test_model_store_reuses_identical_fits(spark, book):
+    store = TR.ModelStore(spark)
+    train_vec = TR.with_vector(book.train)
+    first, path = TR.stored_logistic(store, train_vec, book.fingerprint)
+    again, path2 = TR.stored_logistic(store, train_vec, book.fingerprint)
+    assert path == path2
+    assert again.coefficients.toArray().tolist() == first.coefficients.toArray().tolist()
+    fewer = book.train.limit(book.train.count() - 1)
+    assert TR.design_fingerprint(fewer) != book.fingerprint
+    assert TR.design_fingerprint(book.train.repartition(3)) == book.fingerprint

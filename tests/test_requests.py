@@ -116,3 +116,17 @@ def test_loan_table_matches_sql_and_refuses_missing_columns(spark, medium_dir):
     assert_matches_sql(MO.run_load_loan_table(spark, medium_dir), MO.LOAD_LOAN_TABLE_SQL, medium_dir)
     with pytest.raises(LB.MissingColumnsError):
         LB.load_loan_table(spark, table_path(medium_dir, "retail_loans"))
+
+
+def test_partitioned_split_of_requests(spark, medium_dir):
+    import tempfile
+
+    from loanlens.sources.tables import Tables
+
+    checked = Q.validate_requests(RQ.parse_requests(Tables(spark, medium_dir).score_requests))
+    path = tempfile.mkdtemp(prefix="split-") + "/validated"
+    valid, quarantine = Q.write_split(checked, path)
+    n_valid = checked.filter("is_valid").count()
+    assert valid.count() == n_valid and quarantine.count() == checked.count() - n_valid
+    assert quarantine.filter("size(errors) = 0 OR body IS NULL").count() == 0
+    assert Q.read_split(spark, path).schema["is_valid"].dataType.simpleString() == "boolean"
