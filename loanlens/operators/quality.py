@@ -80,13 +80,14 @@ def read_split(spark, path: str) -> DataFrame:
     return written.withColumn("is_valid", F.col("is_valid").cast("boolean"))
 
 
+def valid_coded_rows(coded: DataFrame) -> DataFrame:
+    """Distinct book records whose 20 fields all pass request validation."""
+    return coded.dropDuplicates([spec.CODED_ID]).filter(F.size(field_errors()) == 0)
+
+
 def clean_coded_rows(coded: DataFrame) -> DataFrame:
     """The training book: copies once, a label, and all 20 fields valid."""
-    return (
-        coded.dropDuplicates([spec.CODED_ID])
-        .filter(F.col(spec.LABEL).isNotNull())
-        .filter(F.size(field_errors()) == 0)
-    )
+    return valid_coded_rows(coded).filter(F.col(spec.LABEL).isNotNull())
 
 
 def _gates(agg: DataFrame, names: list[str]) -> DataFrame:

@@ -223,9 +223,9 @@ def run_train_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_model_bundle_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every valid book record with the in-memory bundle and with the
     bundle reloaded (and verified) from storage."""
-    book, bundle, root = _publish(spark, tables_dir)
+    _, bundle, root = _publish(spark, tables_dir)
     reloaded = TR.ScoringBundle.load(spark, root)
-    rows = book.rows.select(spec.CODED_ID, *spec.CODED_FIELDS)
+    rows = Q.valid_coded_rows(Tables(spark, tables_dir).coded_applicants).select(spec.CODED_ID, *spec.CODED_FIELDS)
     a = bundle.score(rows, spec.CODED_ID).select(spec.CODED_ID, F.col("estimated_pd").alias("pd_saved"))
     b = reloaded.score(rows, spec.CODED_ID).select(spec.CODED_ID, F.col("estimated_pd").alias("pd_reloaded"))
     return a.join(b, spec.CODED_ID)
