@@ -124,7 +124,13 @@ def tree_shap_table(test_design: DataFrame, model_name: str, trees: list[TreeNod
                     }
                 )
 
-    return test_design.select(spec.CODED_ID, "features").mapInPandas(explain, SHAP_SCHEMA)
+    rows = test_design.select(spec.CODED_ID, "features")
+    # The attribution is CPU-bound per row: spread rows over all cores when
+    # they arrive in fewer partitions (a small test split is often one).
+    parallelism = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < parallelism:
+        rows = rows.repartition(parallelism)
+    return rows.mapInPandas(explain, SHAP_SCHEMA)
 
 
 def global_importance(attributions: DataFrame, k: int = 15) -> DataFrame:
