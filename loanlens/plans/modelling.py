@@ -184,18 +184,30 @@ def run_stratified_cross_validation(spark: SparkSession, tables_dir: str, k: int
     return long.groupBy("model_name", "metric").agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"))
 
 
-def _publish(spark: SparkSession, tables_dir: str) -> tuple[PreparedBook, TR.ScoringBundle, str]:
+def _publish(spark: SparkSession, tables_dir: str, reuse: bool = True) -> tuple[PreparedBook, TR.ScoringBundle, str]:
+    """The serving bundle fitted on the book's training split. With ``reuse``
+    a bundle already published for the same training rows is loaded instead of
+    refitted; a fresh fit is published to the model store when its slot is free."""
     book = prepare_book(spark, tables_dir)
+    slot = TR.ModelStore(spark).path("bundle", "C=1.0,iter=1000", book.fingerprint)
+    if reuse:
+        try:
+            return book, TR.ScoringBundle.load(spark, slot), slot
+        except TR.BundleError:
+            pass
     train_rows = book.rows.filter(F.col("split") == "train")
     bundle = TR.ScoringBundle.fit(train_rows, book.prep)
-    root = bundle.save(spark, new_output_path(spark, "scoring_bundle"))
+    try:
+        root = bundle.save(spark, slot)
+    except Exception:
+        root = bundle.save(spark, new_output_path(spark, "scoring_bundle"))
     return book, bundle, root
 
 
 def run_train_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split, fit the preprocessor and logistic model on train, save the bundle,
     and return its one-row model card with the test ROC AUC."""
-    book, bundle, _ = _publish(spark, tables_dir)
+    book, bundle, _ = _publish(spark, tables_dir, reuse=False)
     test_rows = book.rows.filter(F.col("split") == "test")
     scored = bundle.score(test_rows, spec.CODED_ID).join(test_rows.select(spec.CODED_ID, spec.LABEL), spec.CODED_ID)
     auc = E.roc_auc(scored.withColumn("model_name", F.lit(TR.LOGISTIC)), ["model_name"], spec.LABEL, "estimated_pd")
@@ -223,7 +235,7 @@ def run_train_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_model_bundle_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every valid book record with the in-memory bundle and with the
     bundle reloaded (and verified) from storage."""
-    _, bundle, root = _publish(spark, tables_dir)
+    _, bundle, root = _publish(spark, tables_dir, reuse=False)
     reloaded = TR.ScoringBundle.load(spark, root)
     rows = Q.valid_coded_rows(Tables(spark, tables_dir).coded_applicants).select(spec.CODED_ID, *spec.CODED_FIELDS)
     a = bundle.score(rows, spec.CODED_ID).select(spec.CODED_ID, F.col("estimated_pd").alias("pd_saved"))
