@@ -150,28 +150,32 @@ def run_train_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
 CV_METRICS = ["accuracy", "precision", "recall", "f1", "roc_auc"]
 
 
-def run_stratified_cross_validation(spark: SparkSession, tables_dir: str, k: int = 5, parallelism: int = 5) -> DataFrame:
+def run_stratified_cross_validation(spark: SparkSession, tables_dir: str, k: int = 5, parallelism: int = 8) -> DataFrame:
     """For each fold, refit preprocessing and all three models on the other
     folds and score the held-out fold; report mean and population deviation."""
     rows = split_book(spark, tables_dir).filter(F.col("split") == "train")
     folded = PR.assign_folds(rows, k).persist(StorageLevel.MEMORY_AND_DISK)
 
-    def fold_predictions(fold: int) -> list[DataFrame]:
+    def fold_inputs(fold: int) -> tuple[DataFrame, DataFrame]:
         fit_rows = folded.filter(F.col("cv_fold") != fold)
         held = folded.filter(F.col("cv_fold") == fold)
         prep = PR.fit_preprocessor(fit_rows)
         fit_vec = TR.with_vector(PR.design_rows(fit_rows, prep)).persist(StorageLevel.MEMORY_AND_DISK)
-        held_vec = TR.with_vector(PR.design_rows(held, prep))
-        out = []
-        for name, fit in ((TR.LOGISTIC, TR.fit_logistic), (TR.FOREST, TR.fit_forest), (TR.BOOSTED, TR.fit_boosted)):
-            p = TR.predict_pd(fit(fit_vec), held_vec, [spec.CODED_ID, spec.LABEL])
-            out.append(p.select(F.lit(name).alias("model_name"), F.lit(fold).alias("fold"), spec.CODED_ID, spec.LABEL, "pd"))
-        return out
-
-    # Folds are independent fits; like CrossValidator's parallelism, they are
-    # submitted as concurrent Spark jobs from a small thread pool.
+        return fit_vec, TR.with_vector(PR.design_rows(held, prep))
+
+    fits = {TR.LOGISTIC: TR.fit_logistic, TR.FOREST: TR.fit_forest, TR.BOOSTED: TR.fit_boosted}
+
+    def fold_model(task: tuple[int, str]) -> DataFrame:
+        fold, name = task
+        fit_vec, held_vec = inputs[fold]
+        p = TR.predict_pd(fits[name](fit_vec), held_vec, [spec.CODED_ID, spec.LABEL])
+        return p.select(F.lit(name).alias("model_name"), F.lit(fold).alias("fold"), spec.CODED_ID, spec.LABEL, "pd")
+
+    # Every (fold, model) fit is independent; like CrossValidator's parallelism,
+    # they are submitted as concurrent Spark jobs from a small thread pool.
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        preds = [p for fold_preds in pool.map(fold_predictions, range(k)) for p in fold_preds]
+        inputs = dict(zip(range(k), pool.map(fold_inputs, range(k))))
+        preds = list(pool.map(fold_model, [(fold, name) for fold in range(k) for name in fits]))
     allp = preds[0]
     for p in preds[1:]:
         allp = allp.unionByName(p)
