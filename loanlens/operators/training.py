@@ -260,12 +260,11 @@ class ModelStore:
 
     def fit_or_load(self, kind: str, params: str, fingerprint: str, fit, loader):
         """(model, saved path): the stored model when present, else a new fit, saved."""
+        from loanlens.session import path_exists
+
         path = self.path(kind, params, fingerprint)
-        try:
+        if path_exists(self.spark, f"{path}/metadata"):
             return loader.load(path), path
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc) and "Input path" not in str(exc):
-                raise
         model = fit()
         model.write().save(path)
         return model, path

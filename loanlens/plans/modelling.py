@@ -17,7 +17,7 @@ from loanlens.operators import prep as PR
 from loanlens.operators import quality as Q
 from loanlens.operators import training as TR
 from loanlens.operators.decisions import apply_risk_policy
-from loanlens.session import new_output_path
+from loanlens.session import new_output_path, path_exists
 from loanlens.sources import loan_book as LB
 from loanlens.sources import requests as RQ
 from loanlens.sources.tables import Tables, table_path
@@ -194,17 +194,12 @@ def _publish(spark: SparkSession, tables_dir: str, reuse: bool = True) -> tuple[
     refitted; a fresh fit is published to the model store when its slot is free."""
     book = prepare_book(spark, tables_dir)
     slot = TR.ModelStore(spark).path("bundle", "C=1.0,iter=1000", book.fingerprint)
-    if reuse:
-        try:
-            return book, TR.ScoringBundle.load(spark, slot), slot
-        except TR.BundleError:
-            pass
+    # The card is written last, so a slot is complete only once it holds one.
+    if reuse and path_exists(spark, f"{slot}/{TR.ScoringBundle.CARD_DIR}"):
+        return book, TR.ScoringBundle.load(spark, slot), slot
     train_rows = book.rows.filter(F.col("split") == "train")
     bundle = TR.ScoringBundle.fit(train_rows, book.prep)
-    try:
-        root = bundle.save(spark, slot)
-    except Exception:
-        root = bundle.save(spark, new_output_path(spark, "scoring_bundle"))
+    root = bundle.save(spark, new_output_path(spark, "scoring_bundle") if path_exists(spark, slot) else slot)
     return book, bundle, root
 
 

@@ -47,3 +47,10 @@ def work_dir(spark: SparkSession) -> str:
 def new_output_path(spark: SparkSession, name: str) -> str:
     """A path under the work folder that no other run uses."""
     return f"{work_dir(spark)}/loanlens/{name}-{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
