@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm.byte_pair_encoding import encoded
+from loanlens.llm.chat_format import formatted_conversations, read_loss_text, read_turns
 from loanlens.llm.exact_duplicates import exact_duplicates
+from loanlens.llm.licence_scan import licence_notices
 from loanlens.llm.near_duplicates import near_duplicates
 from loanlens.llm.quality_rules import quality_statistics
+from loanlens.llm.secret_scan import KINDS, secret_spans
 from loanlens.llm.source_mixing import mixing_plan
+from loanlens.llm.toxicity import toxicity_scores, train
+from loanlens.llm.url_filter import url_verdicts
 from loanlens.sources.tables import read_table
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -48,3 +53,49 @@ def run_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     out = encoded(docs, vocabulary_path())
     return out.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded_text", 256).alias("decoded_sha256"))
+
+
+def run_licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the licence that a passage in it names, and all such passages."""
+    return licence_notices(read_table(spark, tables_dir, "documents"))
+
+
+def run_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: host, path, the rule that fits and whether the page is allowed."""
+    return url_verdicts(read_table(spark, tables_dir, "pages"))
+
+
+def _places(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def run_secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: secrets of each known kind, a digest of their places, and all places with random strings."""
+    found = secret_spans(read_table(spark, tables_dir, "documents"))
+    of_kind = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    known = F.filter("secrets", lambda s: s["kind"] != KINDS[-1])
+    return found.select("doc_id", *map(of_kind, KINDS[:-1]), F.sha2(_places(known), 256).alias("base_sha256"), _places(F.col("secrets")).alias("spans"))
+
+
+def run_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: toxicity by a model that never saw the held-out quarter of the labels."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = train(docs, read_table(spark, tables_dir, "labels").where(~held_out))
+    scores = toxicity_scores(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted", "worst_sentence", "worst_score")
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Per conversation: what can be read back from its formatted text, as counts and digests."""
+    told = formatted_conversations(turns)
+    told = told.select("conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"), read_loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss"))
+    written = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return told.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(written, 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
