@@ -74,10 +74,10 @@ def write_split(validated: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
 
 
 def read_split(spark, path: str) -> DataFrame:
-    """Rows written by ``write_split``, with the verdict back as a boolean
-    (partition values are read as text)."""
-    written = spark.read.parquet(path)
-    return written.withColumn("is_valid", F.col("is_valid").cast("boolean"))
+    """Rows written by ``write_split``. The schema is declared, so a table without requests reads back too."""
+    fields = [f"{f} {'double' if f in spec.NUMERIC_RANGES else 'string'}" for f in spec.CODED_FIELDS]
+    columns = ["request_id long", "received_at timestamp", "body string", "errors array<string>", *fields, "is_valid boolean"]
+    return spark.read.schema(", ".join(columns)).parquet(path)
 
 
 def valid_coded_rows(coded: DataFrame) -> DataFrame:

@@ -69,17 +69,24 @@ def balanced_weights(train: DataFrame, label_col: str = spec.LABEL) -> DataFrame
     return train.withColumn("weight", w)
 
 
+def in_steady_order(rows: DataFrame, rows_per_part: int = 50_000) -> DataFrame:
+    """Rows dealt by record id into a number of parts that follows only their count, in order of id. Tree fits
+    draw samples by part and position, so the same rows and seed then give the same model on any cluster."""
+    parts = max(1, -(-rows.count() // rows_per_part))
+    return rows.repartition(parts, spec.CODED_ID).sortWithinPartitions(spec.CODED_ID)
+
+
 def fit_forest(train_vec: DataFrame, trees: int = 100, depth: int = 6, seed: int = SEED) -> RandomForestClassificationModel:
     rf = RandomForestClassifier(
         featuresCol="vec", labelCol=spec.LABEL, weightCol="weight", numTrees=trees, maxDepth=depth,
         featureSubsetStrategy="sqrt", seed=seed,
     )
-    return rf.fit(balanced_weights(train_vec).withColumn(spec.LABEL, F.col(spec.LABEL).cast("double")))
+    return rf.fit(balanced_weights(in_steady_order(train_vec)).withColumn(spec.LABEL, F.col(spec.LABEL).cast("double")))
 
 
 def fit_boosted(train_vec: DataFrame, rounds: int = 100, depth: int = 4, rate: float = 0.1, seed: int = SEED) -> GBTClassificationModel:
     gbt = GBTClassifier(featuresCol="vec", labelCol=spec.LABEL, maxIter=rounds, maxDepth=depth, stepSize=rate, seed=seed)
-    return gbt.fit(train_vec.withColumn(spec.LABEL, F.col(spec.LABEL).cast("double")))
+    return gbt.fit(in_steady_order(train_vec).withColumn(spec.LABEL, F.col(spec.LABEL).cast("double")))
 
 
 def predict_pd(model, rows_vec: DataFrame, keep: list[str]) -> DataFrame:
@@ -161,11 +168,14 @@ class ScoringBundle:
             raise BundleError(f"width mismatch: preprocessor {width}, model {model.numFeatures}, card {card.get('n_features')}")
         return ScoringBundle(pipeline, card)
 
+    def probabilities(self, rows: DataFrame, key: str) -> DataFrame:
+        """key and pd as the model gives it, not rounded."""
+        return positive_probability(self.pipeline.transform(rows)).select(key, "pd")
+
     def score(self, rows: DataFrame, key: str) -> DataFrame:
         """key, estimated_pd (6 decimals, rounded after the policy), score, tier,
         decision, model and dataset names. Scoring never refits."""
-        scored = positive_probability(self.pipeline.transform(rows)).select(key, F.col("pd").alias("estimated_pd"))
-        decided = apply_risk_policy(scored)
+        decided = apply_risk_policy(self.probabilities(rows, key).withColumnRenamed("pd", "estimated_pd"))
         return decided.select(
             key,
             F.bround("estimated_pd", 6).alias("estimated_pd"),
@@ -227,58 +237,3 @@ def read_trees(spark: SparkSession, model, path: str, kind: str, saved: bool = F
             gain.append(0.0 if is_leaf else float(n["gain"]))
         out.append(TreeNodes(left, right, feat, thr, cover, value, gain))
     return out
-
-
-# ---------------------------------------------------------------- model store
-
-
-def design_fingerprint(design: DataFrame) -> str:
-    """Content fingerprint of design rows: row count and a sum of row hashes.
-    Equal content gives an equal fingerprint whatever the order or partitioning."""
-    row = design.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64(spec.CODED_ID, spec.LABEL, "features").cast("decimal(38,0)")).alias("h"),
-    ).first()
-    return f"{row['n']}-{int(row['h'] or 0) & ((1 << 64) - 1):016x}"
-
-
-class ModelStore:
-    """Fitted models saved under the work folder, keyed by model kind,
-    hyperparameters and the training design's fingerprint, so jobs that need the
-    same fit load it instead of refitting. A changed book gives a new key."""
-
-    def __init__(self, spark: SparkSession):
-        from loanlens.session import work_dir
-
-        self.spark = spark
-        self.root = f"{work_dir(spark)}/loanlens/model_store"
-
-    def path(self, kind: str, params: str, fingerprint: str) -> str:
-        import hashlib
-
-        return f"{self.root}/{kind}-{hashlib.sha256(f'{params}|{fingerprint}'.encode()).hexdigest()[:24]}"
-
-    def fit_or_load(self, kind: str, params: str, fingerprint: str, fit, loader):
-        """(model, saved path): the stored model when present, else a new fit, saved."""
-        from loanlens.session import path_exists
-
-        path = self.path(kind, params, fingerprint)
-        if path_exists(self.spark, f"{path}/metadata"):
-            return loader.load(path), path
-        model = fit()
-        model.write().save(path)
-        return model, path
-
-
-def stored_logistic(store: ModelStore, train_vec: DataFrame, fingerprint: str, C: float = 1.0, max_iter: int = 1000):
-    return store.fit_or_load("logistic", f"C={C},iter={max_iter}", fingerprint, lambda: fit_logistic(train_vec, C, max_iter), LogisticRegressionModel)
-
-
-def stored_forest(store: ModelStore, train_vec: DataFrame, fingerprint: str, trees: int = 100, depth: int = 6, seed: int = SEED):
-    params = f"trees={trees},depth={depth},seed={seed}"
-    return store.fit_or_load("forest", params, fingerprint, lambda: fit_forest(train_vec, trees, depth, seed), RandomForestClassificationModel)
-
-
-def stored_boosted(store: ModelStore, train_vec: DataFrame, fingerprint: str, rounds: int = 100, depth: int = 4, rate: float = 0.1, seed: int = SEED):
-    params = f"rounds={rounds},depth={depth},rate={rate},seed={seed}"
-    return store.fit_or_load("boosted", params, fingerprint, lambda: fit_boosted(train_vec, rounds, depth, rate, seed), GBTClassificationModel)

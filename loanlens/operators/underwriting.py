@@ -9,6 +9,8 @@ large share of statement rows is reduced in every task before the shuffle.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -187,7 +189,8 @@ def completed_years(dob_text: Column, on_date: Column) -> Column:
 def application_age(dob_text: Column, submitted_at: Column, stored_age: Column) -> Column:
     """Age at submission (UTC date); a null or empty date falls back to the stored age."""
     empty = F.coalesce(strip_ws(dob_text) == "", F.lit(True))
-    return F.when(empty, stored_age.cast("int")).otherwise(completed_years(dob_text, F.to_date(submitted_at)))
+    utc_date = F.date_from_unix_date(F.floor(F.unix_micros(submitted_at) / 86_400_000_000).cast("int"))
+    return F.when(empty, stored_age.cast("int")).otherwise(completed_years(dob_text, utc_date))
 
 
 FEATURE_COLUMNS = [
@@ -244,31 +247,46 @@ def credit_feature_table(apps: DataFrame, bureau: DataFrame, bank_months: DataFr
 
 
 class CurrentApplications:
-    """A current-applications table kept as versioned Parquet folders under ``root``.
+    """A table of the latest application per applicant, kept in Parquet folders under ``root``.
 
-    ``merge`` unions the latest version with incoming rows, keeps the latest
-    application per applicant and writes the next version; readers always see a
-    complete version. Because the reduction is an order-free max, merging in any
-    batch split, or replaying a batch, gives the same table.
+    Applicants are dealt by hash into ``parts``. A merge rewrites only the parts that incoming rows touch and then
+    writes a manifest that names the folder of every part; readers follow the newest complete manifest. A later
+    job on the same ``root`` goes on from there. The latest application is an order-free maximum, so merging in
+    any split, or a batch again, gives the same table. One job may merge at a time.
     """
 
-    def __init__(self, spark, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.version = 0
+    def __init__(self, spark, root: str, parts: int = 64):
+        self.spark, self.root, self.parts = spark, root.rstrip("/"), parts
 
-    def _path(self, version: int) -> str:
-        return f"{self.root}/version={version:06d}"
+    def _manifest(self) -> tuple[int, dict[int, str]]:
+        """Newest version and the folder of each part; version 0 has none."""
+        place = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/manifest=*/_SUCCESS")
+        found = place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(place) or []
+        versions = [int(f.getPath().getParent().getName().partition("=")[2]) for f in found]
+        if not versions:
+            return 0, {}
+        rows = self.spark.read.parquet(f"{self.root}/manifest={max(versions)}").collect()
+        return max(versions), {r.part: r.folder for r in rows}
 
     def read(self) -> DataFrame:
-        if self.version == 0:
+        version, folders = self._manifest()
+        if not version:
             raise ValueError("the current table has no version yet")
-        return self.spark.read.parquet(self._path(self.version))
+        return self.spark.read.parquet(*sorted(folders.values()))
 
     def merge(self, incoming: DataFrame) -> int:
+        """Merge rows and return the new version; without rows the table stays as it is."""
+        version, folders = self._manifest()
         rows = incoming.select(*APPLICATION_COLUMNS)
-        if self.version > 0:
-            rows = self.read().unionByName(rows)
-        latest_application(rows).write.mode("errorifexists").parquet(self._path(self.version + 1))
-        self.version += 1
-        return self.version
+        part = F.pmod(F.xxhash64("applicant_id"), F.lit(self.parts)).cast("int")
+        touched = [r.part for r in rows.select(part.alias("part")).distinct().collect()]
+        if not touched:
+            return version
+        if old := {p: folders[p] for p in touched if p in folders}:
+            rows = self.spark.read.parquet(*sorted(old.values())).unionByName(rows)
+        data = f"{self.root}/data-{uuid.uuid4().hex}"
+        latest_application(rows).withColumn("part", part).repartition("part").write.partitionBy("part").parquet(data)
+        folders |= {p: f"{data}/part={p}" for p in touched}
+        manifest = self.spark.createDataFrame(sorted(folders.items()), "part int, folder string")
+        manifest.coalesce(1).write.parquet(f"{self.root}/manifest={version + 1}")
+        return version + 1

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens import spec
 from loanlens.operators import profiling as P
+from loanlens.session import new_output_path
 from loanlens.sources.tables import Tables
 
 _RN = spec.RETAIL_NUMERIC
@@ -247,6 +248,8 @@ GROUP BY q.column_name, q.defaulted, q.n, q1, median, q3
 
 
 def run_iqr_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fences and outlier counts per feature; the flagged rows are written beside them, none removed."""
+    flag_retail_outliers(spark, tables_dir).write.parquet(new_output_path(spark, "flagged_retail_loans"))
     return P.iqr_outliers(Tables(spark, tables_dir).retail_loans, _RN)
 
 

@@ -17,7 +17,7 @@ from loanlens.operators import prep as PR
 from loanlens.operators import quality as Q
 from loanlens.operators import training as TR
 from loanlens.operators.decisions import apply_risk_policy
-from loanlens.session import new_output_path, path_exists
+from loanlens.session import new_output_path
 from loanlens.sources import loan_book as LB
 from loanlens.sources import requests as RQ
 from loanlens.sources.tables import Tables, table_path
@@ -37,7 +37,10 @@ LOAD_LOAN_TABLE_SQL = "SELECT " + ", ".join([spec.CODED_ID] + spec.CODED_FIELDS
 
 
 def run_ingest_json_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RQ.ingest_json_applications(Tables(spark, tables_dir).score_requests)
+    """Typed rows of all requests; the raw bodies of unreadable ones go to a side table."""
+    requests = Tables(spark, tables_dir).score_requests
+    RQ.unreadable_requests(requests).write.parquet(new_output_path(spark, "unreadable_requests"))
+    return RQ.ingest_json_applications(requests)
 
 
 def validated_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,13 +64,6 @@ class PreparedBook:
     rows: DataFrame  # clean coded rows with split
     prep: PR.Preprocessor
     design: DataFrame  # record_id, split, defaulted, feature_names, features
-    _fingerprint: str | None = None
-
-    @property
-    def fingerprint(self) -> str:
-        if self._fingerprint is None:
-            self._fingerprint = TR.design_fingerprint(self.train)
-        return self._fingerprint
 
     @property
     def train(self) -> DataFrame:
@@ -120,9 +116,7 @@ def run_feature_matrix_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _logistic(book: PreparedBook):
-    spark = book.design.sparkSession
-    model, _ = TR.stored_logistic(TR.ModelStore(spark), TR.with_vector(book.train), book.fingerprint)
-    return model
+    return TR.fit_logistic(TR.with_vector(book.train))
 
 
 def run_train_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,14 +131,12 @@ def _test_predictions(model, book: PreparedBook) -> DataFrame:
 
 def run_train_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     book = prepare_book(spark, tables_dir)
-    model, _ = TR.stored_forest(TR.ModelStore(spark), TR.with_vector(book.train), book.fingerprint)
-    return _test_predictions(model, book)
+    return _test_predictions(TR.fit_forest(TR.with_vector(book.train)), book)
 
 
 def run_train_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
     book = prepare_book(spark, tables_dir)
-    model, _ = TR.stored_boosted(TR.ModelStore(spark), TR.with_vector(book.train), book.fingerprint)
-    return _test_predictions(model, book)
+    return _test_predictions(TR.fit_boosted(TR.with_vector(book.train)), book)
 
 
 CV_METRICS = ["accuracy", "precision", "recall", "f1", "roc_auc"]
@@ -153,8 +145,8 @@ CV_METRICS = ["accuracy", "precision", "recall", "f1", "roc_auc"]
 def run_stratified_cross_validation(spark: SparkSession, tables_dir: str, k: int = 5, parallelism: int = 8) -> DataFrame:
     """For each fold, refit preprocessing and all three models on the other
     folds and score the held-out fold; report mean and population deviation."""
-    rows = split_book(spark, tables_dir).filter(F.col("split") == "train")
-    folded = PR.assign_folds(rows, k).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = split_book(spark, tables_dir)
+    folded = PR.assign_folds(rows.filter(F.col("split") == "train"), k).persist(StorageLevel.MEMORY_AND_DISK)
 
     def fold_inputs(fold: int) -> tuple[DataFrame, DataFrame]:
         fit_rows = folded.filter(F.col("cv_fold") != fold)
@@ -179,7 +171,9 @@ def run_stratified_cross_validation(spark: SparkSession, tables_dir: str, k: int
     allp = preds[0]
     for p in preds[1:]:
         allp = allp.unionByName(p)
-    allp = allp.persist(StorageLevel.MEMORY_AND_DISK)
+    allp = allp.checkpoint()
+    for cached in (rows, folded, *(fit_vec for fit_vec, _ in inputs.values())):
+        cached.unpersist()
     keys = ["model_name", "fold"]
     mets = E.classification_metrics(allp, keys, spec.LABEL, "pd").join(
         E.roc_auc(allp, keys, spec.LABEL, "pd").select(*keys, F.col("auc").alias("roc_auc")), keys
@@ -188,28 +182,20 @@ def run_stratified_cross_validation(spark: SparkSession, tables_dir: str, k: int
     return long.groupBy("model_name", "metric").agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"))
 
 
-def _publish(spark: SparkSession, tables_dir: str, reuse: bool = True) -> tuple[PreparedBook, TR.ScoringBundle, str]:
-    """The serving bundle fitted on the book's training split. With ``reuse``
-    a bundle already published for the same training rows is loaded instead of
-    refitted; a fresh fit is published to the model store when its slot is free."""
+def publish(spark: SparkSession, tables_dir: str) -> tuple[PreparedBook, TR.ScoringBundle, str]:
+    """Fit the serving bundle on the book's training split and save it under a new path."""
     book = prepare_book(spark, tables_dir)
-    slot = TR.ModelStore(spark).path("bundle", "C=1.0,iter=1000", book.fingerprint)
-    # The card is written last, so a slot is complete only once it holds one.
-    if reuse and path_exists(spark, f"{slot}/{TR.ScoringBundle.CARD_DIR}"):
-        return book, TR.ScoringBundle.load(spark, slot), slot
-    train_rows = book.rows.filter(F.col("split") == "train")
-    bundle = TR.ScoringBundle.fit(train_rows, book.prep)
-    root = bundle.save(spark, new_output_path(spark, "scoring_bundle") if path_exists(spark, slot) else slot)
-    return book, bundle, root
+    bundle = TR.ScoringBundle.fit(book.rows.filter(F.col("split") == "train"), book.prep)
+    return book, bundle, bundle.save(spark, new_output_path(spark, "scoring_bundle"))
 
 
 def run_train_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split, fit the preprocessor and logistic model on train, save the bundle,
     and return its one-row model card with the test ROC AUC."""
-    book, bundle, _ = _publish(spark, tables_dir, reuse=False)
+    book, bundle, _ = publish(spark, tables_dir)
     test_rows = book.rows.filter(F.col("split") == "test")
-    scored = bundle.score(test_rows, spec.CODED_ID).join(test_rows.select(spec.CODED_ID, spec.LABEL), spec.CODED_ID)
-    auc = E.roc_auc(scored.withColumn("model_name", F.lit(TR.LOGISTIC)), ["model_name"], spec.LABEL, "estimated_pd")
+    scored = bundle.probabilities(test_rows, spec.CODED_ID).join(test_rows.select(spec.CODED_ID, spec.LABEL), spec.CODED_ID)
+    auc = E.roc_auc(scored.withColumn("model_name", F.lit(TR.LOGISTIC)), ["model_name"], spec.LABEL, "pd")
     counts = book.rows.agg(
         F.sum(F.when(F.col("split") == "train", 1).otherwise(0)).cast("long").alias("n_train"),
         F.sum(F.when(F.col("split") == "test", 1).otherwise(0)).cast("long").alias("n_test"),
@@ -234,18 +220,18 @@ def run_train_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_model_bundle_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every valid book record with the in-memory bundle and with the
     bundle reloaded (and verified) from storage."""
-    _, bundle, root = _publish(spark, tables_dir, reuse=False)
+    _, bundle, root = publish(spark, tables_dir)
     reloaded = TR.ScoringBundle.load(spark, root)
     rows = Q.valid_coded_rows(Tables(spark, tables_dir).coded_applicants).select(spec.CODED_ID, *spec.CODED_FIELDS)
-    a = bundle.score(rows, spec.CODED_ID).select(spec.CODED_ID, F.col("estimated_pd").alias("pd_saved"))
-    b = reloaded.score(rows, spec.CODED_ID).select(spec.CODED_ID, F.col("estimated_pd").alias("pd_reloaded"))
+    a = bundle.probabilities(rows, spec.CODED_ID).select(spec.CODED_ID, F.col("pd").alias("pd_saved"))
+    b = reloaded.probabilities(rows, spec.CODED_ID).select(spec.CODED_ID, F.col("pd").alias("pd_reloaded"))
     return a.join(b, spec.CODED_ID)
 
 
 def run_score_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish a bundle, load it once, validate requests, quarantine invalid
     ones with their errors, score the valid ones and write the scored table."""
-    _, _, root = _publish(spark, tables_dir)
+    _, _, root = publish(spark, tables_dir)
     bundle = TR.ScoringBundle.load(spark, root)
     valid, _ = Q.write_split(validated_requests(spark, tables_dir), new_output_path(spark, "validated_requests"))
     out = new_output_path(spark, "scored_requests")
@@ -302,11 +288,9 @@ def run_coefficient_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _trees(spark: SparkSession, book: PreparedBook):
     train_vec = TR.with_vector(book.train)
-    store = TR.ModelStore(spark)
-    forest, f_path = TR.stored_forest(store, train_vec, book.fingerprint)
-    boosted, b_path = TR.stored_boosted(store, train_vec, book.fingerprint)
-    f_nodes = TR.read_trees(spark, forest, f_path, "forest", saved=True)
-    b_nodes = TR.read_trees(spark, boosted, b_path, "boosted", saved=True)
+    forest, boosted = TR.fit_forest(train_vec), TR.fit_boosted(train_vec)
+    f_nodes = TR.read_trees(spark, forest, new_output_path(spark, "forest"), "forest")
+    b_nodes = TR.read_trees(spark, boosted, new_output_path(spark, "boosted"), "boosted")
     return forest, boosted, f_nodes, b_nodes
 
 

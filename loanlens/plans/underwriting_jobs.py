@@ -168,13 +168,11 @@ FROM k
 
 
 def run_application_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge all applications into a fresh current table, then merge them again
-    to show a replay leaves the table unchanged; return the current table."""
+    """Merge all applications into a new current-applications table and return it. To go on with a table of
+    earlier jobs, merge into ``CurrentApplications`` on its folder."""
     table = U.CurrentApplications(spark, new_output_path(spark, "current_applications"))
     apps = Tables(spark, tables_dir).applications
-    table.merge(apps)
-    table.merge(apps)
-    return table.read()
+    return table.read() if table.merge(apps) else apps.select(*U.APPLICATION_COLUMNS)
 
 
 APPLICATION_UPSERT_SQL = """

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def local_session(app_name: str = "loanlens", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
-    """A local session configured the way the jobs expect (UTC, AQE on, no UI)."""
-    return (
+def local_session(
+    app_name: str = "loanlens", cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: str | None = None
+) -> SparkSession:
+    """A local session configured the way the jobs expect (UTC, AQE on, no UI).
+
+    ``checkpoint_dir`` is the folder that writing jobs use; without it the environment's setting holds.
+    """
+    builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -22,26 +26,22 @@ def local_session(app_name: str = "loanlens", cores: int = 8, shuffle_partitions
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "16g")
-        .getOrCreate()
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    return builder.getOrCreate()
 
 
-def work_dir(spark: SparkSession) -> str:
-    """The shared folder jobs write bundles, tables and stream checkpoints into.
+class NoWorkFolderError(RuntimeError):
+    """The session names no folder that all machines share."""
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when the session has none
-    (a local test run) is a fresh temporary folder created and registered.
-    """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="loanlens-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+
+def work_dir(spark: SparkSession) -> str:
+    """The shared folder jobs write bundles, tables and stream checkpoints into: ``spark.checkpoint.dir``."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not configured:
+        raise NoWorkFolderError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return configured.rstrip("/")
 
 
 def new_output_path(spark: SparkSession, name: str) -> str:
@@ -49,8 +49,8 @@ def new_output_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/loanlens/{name}-{uuid.uuid4().hex}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on whatever file system the path names."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, on whatever file system it names."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(place) and files.getFileStatus(place).isDirectory()

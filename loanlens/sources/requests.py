@@ -1,8 +1,8 @@
 """Raw JSON scoring requests to typed rows of the 20 coded fields.
 
-Bodies are parsed once as VARIANT, so each field's JSON kind (string, number,
-null, object...) is known exactly. Bare ``NaN``/``Infinity`` tokens, which strict
-JSON rejects, are first rewritten into marked strings so such bodies still parse.
+Each of the 20 fields is parsed as VARIANT, so its JSON kind (string, number, null,
+object...) is known exactly. Spark's reader takes the bare tokens ``NaN`` and
+``Infinity`` as numbers, skips other keys and keeps the last of repeated ones.
 """
 
 from __future__ import annotations
@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 
 from loanlens import spec
 
-# Marks a number token that strict JSON cannot hold (NaN, Infinity, -Infinity).
-_MARK = "\u0001"
-_NONFINITE_TOKEN = r"(:\s*)(NaN|-?Infinity)(?=\s*[,}\]])"
+_BODY_SCHEMA = ", ".join([*(f"{f} variant" for f in spec.CODED_FIELDS), "_unreadable string"])
 _NUMERIC_TEXT = r"^\s*[+-]?(\d+\.?\d*([eE][+-]?\d+)?|\.\d+([eE][+-]?\d+)?)\s*$"
 _NAN_TEXT = r"(?i)^\s*[+-]?nan\s*$"
 _INF_TEXT = r"(?i)^\s*\+?inf(inity)?\s*$"
@@ -31,17 +29,9 @@ def _is_number_kind(kind: Column) -> Column:
 
 
 def _numeric_value(x: Column) -> Column:
-    """A double from a JSON number, a marked non-finite token, or a numeric /
-    nan / inf string; null for anything else."""
+    """A double from a JSON number or a numeric / nan / inf string; null for anything else."""
     kind = _kind(x)
     text = F.variant_get(x, "$", "string")
-    marked = text.startswith(_MARK)
-    token = F.substring(text, 2, 16)
-    from_token = (
-        F.when(token == "NaN", F.lit(float("nan")))
-        .when(token == "Infinity", F.lit(float("inf")))
-        .when(token == "-Infinity", F.lit(float("-inf")))
-    )
     from_text = (
         F.when(text.rlike(_NUMERIC_TEXT), text.try_cast("double"))
         .when(text.rlike(_NAN_TEXT), F.lit(float("nan")))
@@ -50,29 +40,26 @@ def _numeric_value(x: Column) -> Column:
     )
     return (
         F.when(_is_number_kind(kind), F.variant_get(x, "$", "double"))
-        .when((kind == "STRING") & marked, from_token)
         .when(kind == "STRING", from_text)
     )
 
 
 def _code_value(x: Column) -> Column:
     text = F.variant_get(x, "$", "string")
-    return F.when((_kind(x) == "STRING") & ~text.startswith(_MARK), text)
+    return F.when(_kind(x) == "STRING", text)
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """One row per distinct request_id: body_ok, the 20 typed fields, and
     ``_missing``, per field whether it was absent or JSON null."""
     r = requests.dropDuplicates(["request_id"])
-    # The JSON escape \u0001 decodes to the mark; the doubled backslash survives
-    # the regex replacement syntax.
-    fixed = F.regexp_replace(F.col("body"), _NONFINITE_TOKEN, '$1"\\\\u0001$2"')
-    v = F.try_parse_json(fixed)
-    parsed = r.select("request_id", "received_at", "body", v.alias("_v"))
-    body_ok = F.coalesce(_kind(F.col("_v")).startswith("OBJECT"), F.lit(False))
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unreadable"}
+    parsed = r.select("request_id", "received_at", "body", F.from_json("body", _BODY_SCHEMA, options).alias("_v"))
+    is_object = F.col("body").rlike(r"^\s*\{")
+    body_ok = F.coalesce(is_object & F.col("_v").isNotNull() & F.col("_v._unreadable").isNull(), F.lit(False))
     fields, missing = [], []
     for f in spec.CODED_FIELDS:
-        x = F.variant_get(F.col("_v"), f"$.{f}", "variant")
+        x = F.col(f"_v.{f}")
         value = _numeric_value(x) if f in spec.NUMERIC_RANGES else _code_value(x)
         fields.append(F.when(body_ok, value).alias(f))
         missing.append(F.when(body_ok, x.isNull() | F.is_variant_null(x)).alias(f))
@@ -93,3 +80,8 @@ def ingest_json_applications(requests: DataFrame) -> DataFrame:
         F.when(F.col("body_ok"), bad).otherwise(F.array().cast("array<string>")).alias("bad_fields"),
         *spec.CODED_FIELDS,
     )
+
+
+def unreadable_requests(requests: DataFrame) -> DataFrame:
+    """Requests whose body is no JSON object, with the body as received."""
+    return parse_requests(requests).filter(~F.col("body_ok")).select("request_id", "received_at", "body")

@@ -63,10 +63,10 @@ def run_score_stream(spark: SparkSession, requests_stream: DataFrame, bundle: Sc
 
 
 def run_score_application_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from loanlens.plans.modelling import _publish
+    from loanlens.plans.modelling import publish
     from loanlens.session import new_output_path
 
-    _, _, bundle_root = _publish(spark, tables_dir)
+    _, _, bundle_root = publish(spark, tables_dir)
     bundle = ScoringBundle.load(spark, bundle_root)
     stream = table_stream(spark, tables_dir, "score_requests", REQUEST_SCHEMA)
     return run_score_stream(spark, stream, bundle, new_output_path(spark, "score_stream"))

@@ -38,8 +38,9 @@ def odd_dir(data_root: str) -> str:
 
 
 @pytest.fixture(scope="session")
-def spark():
-    s = local_session("loanlens-tests", cores=4, shuffle_partitions=8)
+def spark(tmp_path_factory):
+    work = str(tmp_path_factory.mktemp("work"))
+    s = local_session("loanlens-tests", cores=4, shuffle_partitions=8, checkpoint_dir=work)
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()

@@ -200,13 +200,11 @@ def test_linear_shap_adds_up(spark, book):
     assert all((r.direction == "raises") == (r.shap > 0) and 1 <= r.rank <= 3 for r in codes)
 
 
-def test_model_store_reuses_identical_fits(spark, book):
-    store = TR.ModelStore(spark)
-    train_vec = TR.with_vector(book.train)
-    first, path = TR.stored_logistic(store, train_vec, book.fingerprint)
-    again, path2 = TR.stored_logistic(store, train_vec, book.fingerprint)
-    assert path == path2
-    assert again.coefficients.toArray().tolist() == first.coefficients.toArray().tolist()
-    fewer = book.train.limit(book.train.count() - 1)
-    assert TR.design_fingerprint(fewer) != book.fingerprint
-    assert TR.design_fingerprint(book.train.repartition(3)) == book.fingerprint
+def test_tree_fits_do_not_depend_on_row_layout(spark, book):
+    keep = [spec.CODED_ID]
+    for fit in (lambda rows: TR.fit_forest(rows, trees=10), lambda rows: TR.fit_boosted(rows, rounds=5)):
+        pds = []
+        for parts in (3, 7):
+            rows = TR.with_vector(book.train.repartition(parts))
+            pds.append({r[0]: r[1] for r in TR.predict_pd(fit(rows), rows, keep).collect()})
+        assert max(abs(pds[0][k] - pds[1][k]) for k in pds[0]) < 1e-9

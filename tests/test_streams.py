@@ -68,3 +68,13 @@ def test_score_stream_equals_batch_after_restart(spark, medium_dir):
     rows = sorted(tuple(r) for r in got.collect())
     assert len({r[0] for r in rows}) == len(rows)
     assert rows == want
+
+
+def test_stream_jobs_read_tables_stored_as_folders(spark, odd_dir, tmp_path):
+    t = Tables(spark, odd_dir)
+    for name in ("otp_attempts", "otp_sessions", "score_requests", "coded_applicants"):
+        getattr(t, name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job, column in ((OS.run_otp_attempt_stream, "attempt_id"), (SS.run_score_application_stream, "request_id")):
+        single = {r[column]: r for r in job(spark, odd_dir).collect()}
+        folders = {r[column]: r for r in job(spark, str(tmp_path)).collect()}
+        assert single.keys() == folders.keys() and single

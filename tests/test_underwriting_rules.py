@@ -1,4 +1,4 @@
-"""Underwriting and identity rules on small rows built here (names, ids and
+"""Underwriting and identity rules on hand-built rows; the statement series is a known worked example.
 numbers below are made up for the tests)."""
 
 from __future__ import annotations
@@ -213,3 +213,34 @@ def test_otp_audit_equals_sequential_replay(spark, odd_dir):
     want = _replay(attempts, sessions)
     got = {r.attempt_id: (r.status, r.failures_before) for r in I.otp_attempt_audit(t.otp_sessions, t.otp_attempts).collect()}
     assert got == want
+
+
+def test_current_applications_merge_across_jobs(spark, odd_dir, tmp_path):
+    from loanlens.operators import underwriting as U
+    from loanlens.sources.tables import Tables
+
+    apps = Tables(spark, odd_dir).applications
+    first, second = apps.filter("application_id % 3 = 0"), apps.filter("application_id % 3 != 0")
+    U.CurrentApplications(spark, str(tmp_path), parts=5).merge(first)
+    later = U.CurrentApplications(spark, str(tmp_path), parts=5)
+    later.merge(second)
+    want = sorted(map(str, U.latest_application(apps.select(*U.APPLICATION_COLUMNS)).collect()))
+    assert sorted(map(str, later.read().collect())) == want
+    before = later._manifest()[1]
+    one = first.limit(1)
+    U.CurrentApplications(spark, str(tmp_path), parts=5).merge(one)
+    assert sorted(map(str, later.read().collect())) == want
+    assert sum(before[p] != folder for p, folder in later._manifest()[1].items()) == 1
+
+
+def test_age_follows_the_utc_date(spark):
+    from loanlens.operators import underwriting as U
+
+    rows = spark.sql("SELECT '2000-06-15' AS dob, timestamp_micros(1655251199999999) AS ts, 0 AS age")  # 2022-06-14 23:59:59 UTC
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "Asia/Kolkata", "America/Lima"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            assert rows.select(U.application_age(F.col("dob"), F.col("ts"), F.col("age"))).first()[0] == 21
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
