@@ -49,7 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every text."""
-    return encoded(docs, vocabulary_path()).select("doc_id", "source", "lang", "n_tokens", "token_ids")
+    return encoded(docs, vocabulary_path(), decode=False).select("doc_id", "source", "lang", "n_tokens", "token_ids")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -27,8 +27,8 @@ from loanlens.llm.batches import slices
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Scripts whose letters don't change between Unicode versions; other texts are split by the tokenizers library.
 SETTLED = regex.compile(r"[\u0000-\u0557\u2000-\u206F\u3000-\u9FFF\uAC00-\uD7A3]*+")
-CACHED_WORDS, CACHED_BYTES = 400_000, 48
-CACHED_PAIRS = 500_000
+CACHED_WORDS, CACHED_BYTES = 200_000, 48
+CACHED_PAIRS = 200_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -143,9 +143,11 @@ def encoder_of(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def encoded(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
+def encoded(docs: DataFrame, vocabulary: str, text_col: str = "text", decode: bool = True) -> DataFrame:
     """``docs`` with ``token_ids`` (binary, little-endian unsigned 32-bit), ``n_tokens`` and ``decoded_text``.
 
+    Without ``decode`` the last one is null.
+
     ``vocabulary`` is the path of a byte-level ``tokenizer.json`` that the driver can read; its few MB are sent
     to every executor once. Null counts as empty. Columns that bear one of the new names are replaced.
     """
@@ -161,7 +163,7 @@ def encoded(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFra
         encoder = encoder_of(definition.value)
         for part in slices(batches):
             ids = [encoder.encode(text or "") for text in part.column(position).to_pylist()]
-            new = [pa.array(ids, pa.binary()), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(map(encoder.decode, ids), pa.string())]
+            new = [pa.array(ids, pa.binary()), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(map(encoder.decode, ids) if decode else [None] * len(ids), pa.string())]
             yield pa.RecordBatch.from_arrays([*part.columns, *new], schema.names)
 
     return kept.mapInArrow(run, schema)
