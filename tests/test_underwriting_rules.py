@@ -1,5 +1,4 @@
-"""Underwriting and identity rules on hand-built rows; the statement series is a known worked example.
-numbers below are made up for the tests)."""
+"""Underwriting and identity rules on hand-built rows; the statement series is a known worked example."""
 
 from __future__ import annotations
 
