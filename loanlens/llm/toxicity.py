@@ -8,6 +8,7 @@ blame.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -21,7 +22,7 @@ from pyspark.sql.types import StructType
 from loanlens.llm.batches import sent_whole_if_small, slices
 
 # Documents that the model is fitted on, at most; chosen by a hash of their ids.
-TRAINING_DOCUMENTS = 6_000
+TRAINING_DOCUMENTS = 4_000
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")
 WORD_EDGES = ".,;:!?\"'()[]{}<>*#$%&|-_"
 BEGINNINGS = (3, 4, 5)
@@ -71,15 +72,22 @@ def document_score(sentence_scores: np.ndarray) -> float:
     return float(1 - np.exp(np.log1p(-np.minimum(sentence_scores, 1 - 1e-12)).sum()))
 
 
-def _telling(features: np.ndarray, documents: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Features whose presence goes with the label more than the best of as many unrelated ones would."""
-    pairs = np.unique(features * len(toxic) + documents)
-    found, documents = np.divmod(pairs, len(toxic))
-    seen, bad = np.bincount(found).astype(float), np.bincount(found, weights=toxic[documents])
-    rate = toxic.mean()
-    with np.errstate(divide="ignore", invalid="ignore"):
-        gain = np.nan_to_num(bad * np.log(bad / (seen * rate))) + np.nan_to_num((seen - bad) * np.log((seen - bad) / (seen * (1 - rate))))
-    return np.flatnonzero(2 * gain > 2 * np.log(len(seen) + 1) + 2)
+def _telling(texts: list[str | None], toxic: np.ndarray) -> dict[str, int]:
+    """Features whose presence goes with the label more than the best of as many unrelated ones would, numbered."""
+    seen, bad = Counter(), Counter()
+    for text, label in zip(texts, toxic, strict=True):
+        found = {f for w in set(chain.from_iterable(sentences(text))) for f in word_features(w)}
+        seen.update(found)
+        if label:
+            bad.update(found)
+    rate, least = toxic.mean(), 2 * np.log(len(seen) + 1) + 2
+    telling = []
+    for feature, n in seen.items():
+        b = bad[feature]
+        gain = (b * np.log(b / (n * rate)) if b else 0.0) + ((n - b) * np.log((n - b) / (n * (1 - rate))) if b < n else 0.0)
+        if 2 * gain > least:
+            telling.append(feature)
+    return {feature: i for i, feature in enumerate(sorted(telling))}
 
 
 def fitted_model(texts: list[str | None], toxic: np.ndarray) -> SentenceModel:
@@ -91,26 +99,17 @@ def fitted_model(texts: list[str | None], toxic: np.ndarray) -> SentenceModel:
     rate = float(toxic.mean()) if len(toxic) else 0.1
     if rate in (0.0, 1.0) or not len(toxic):
         return SentenceModel({}, float(np.log((rate + 1e-3) / (1 - rate + 1e-3))))
-    word_ids: dict[str, int] = {}
-    read = [[[word_ids.setdefault(w, len(word_ids)) for w in s] for s in sentences(text)] for text in texts]
-    counts = np.array([len(parts) for parts in read])
-    owner = np.repeat(np.arange(len(texts)), counts)
-    word = np.fromiter(chain.from_iterable(chain.from_iterable(read)), np.int64)
-    sentence = np.repeat(np.arange(len(owner)), [len(s) for parts in read for s in parts])
-
-    feature_ids: dict[str, int] = {}
-    of_word = [[feature_ids.setdefault(f, len(feature_ids)) for f in word_features(w)] for w in word_ids]
-    width = np.array([len(f) for f in of_word], np.int64)
-    table = np.full((len(of_word), len(BEGINNINGS) + 1), -1, np.int64)
-    table[np.arange(table.shape[1]) < width[:, None]] = np.fromiter(chain.from_iterable(of_word), np.int64)
-    feature, sentence = table[word].ravel(), np.repeat(sentence, table.shape[1])
-    feature, sentence = feature[feature >= 0], sentence[feature >= 0]
-
-    telling = _telling(feature, owner[sentence], toxic)
-    known = np.isin(feature, telling)
-    feature, sentence = np.searchsorted(telling, feature[known]), sentence[known]
+    telling = _telling(texts, toxic)
+    owner, feature, sentence = [], [], []
+    for number, text in enumerate(texts):
+        for words in sentences(text):
+            found = [telling[f] for w in words for f in word_features(w) if f in telling]
+            feature += found
+            sentence += [len(owner)] * len(found)
+            owner.append(number)
+    owner, feature, sentence = np.array(owner), np.array(feature, np.int64), np.array(sentence, np.int64)
     values = np.zeros(len(telling) + 1)
-    values[-1] = np.log(rate / counts.mean())
+    values[-1] = np.log(rate * len(texts) / len(owner))
     mean, spread = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, STEPS + 1):
         totals = values[-1] + np.bincount(sentence, values[feature], minlength=len(owner))
@@ -122,8 +121,7 @@ def fitted_model(texts: list[str | None], toxic: np.ndarray) -> SentenceModel:
         gradient[:-1] -= DECAY * values[:-1] / len(texts)
         mean, spread = 0.9 * mean + 0.1 * gradient, 0.99 * spread + 0.01 * gradient**2
         values += RATE * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
-    names = list(feature_ids)
-    return SentenceModel({names[f]: float(v) for f, v in zip(telling, values, strict=False)}, float(values[-1]))
+    return SentenceModel({f: float(values[i]) for f, i in telling.items()}, float(values[-1]))
 
 
 def train(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> SentenceModel:
