@@ -77,3 +77,13 @@ def half_even_div(num: Column, den: Column) -> Column:
 def money_mean(sum_micros: Column, n: Column) -> Column:
     """Mean of amounts summed as micros, rounded half-even to 2 decimals."""
     return (half_even_div(sum_micros, n * F.lit(10_000)).cast("double") / F.lit(100.0))
+
+
+def utc_date(moment: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(moment) / 86_400_000_000).cast("int"))
+
+
+def utc_month(moment: Column | str) -> Column:
+    """First day of a timestamp's UTC month."""
+    return F.trunc(utc_date(moment), "month")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 JOB_MODULES = [
     "loanlens.plans.decision_reports",
     "loanlens.plans.model_evaluation",
+    "loanlens.plans.score_monitoring",
     "loanlens.plans.book_profiles",
     "loanlens.plans.identity_jobs",
     "loanlens.plans.underwriting_jobs",

@@ -7,9 +7,10 @@ per-tier rows come from conditional aggregates, so empty tiers need no join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import count_if, is_probability, pct
@@ -92,13 +93,14 @@ def latest_scores(score_log: DataFrame, keep_invalid: bool = False) -> DataFrame
     return latest if keep_invalid else latest.filter(is_probability("estimated_pd"))
 
 
-def labelled_scores(scored: DataFrame, coded: DataFrame, label_col: str = "defaulted") -> DataFrame:
-    """The labelled set: the scored set joined to the book's label by record_id;
-    records without a label are dropped. Book copies collapse by record_id first."""
+def labelled_scores(
+    scored: DataFrame, coded: DataFrame, label_col: str = "defaulted", attributes: Sequence[str] = ()
+) -> DataFrame:
+    """The labelled set: the scored set joined to the book's label, and to ``attributes`` of the book where named, by
+    record_id; records without a label are dropped. Book copies collapse by record_id first."""
     labels = (
-        coded.select("record_id", label_col)
-        .groupBy("record_id")
-        .agg(F.max(label_col).alias(label_col))
+        coded.groupBy("record_id")
+        .agg(*[F.max(c).alias(c) for c in (label_col, *attributes)])
         .filter(F.col(label_col).isNotNull())
     )
     return scored.join(labels, "record_id")
@@ -114,8 +116,6 @@ def decision_distribution(scored: DataFrame, policy: RiskPolicy = SERVED_POLICY)
 
 
 def decision_audit(labelled: DataFrame, label_col: str = "defaulted", policy: RiskPolicy = SERVED_POLICY) -> DataFrame:
-    from pyspark.sql import Window
-
     scored = apply_risk_policy(labelled, policy=policy)
     agg = scored.groupBy("model_name", "decision").agg(
         F.count(F.lit(1)).alias("applicants"),

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.columns import count_if, micros, money_mean, strip_ws
+from loanlens.functions.columns import count_if, micros, money_mean, strip_ws, utc_date
 
 ANNUAL_RATE_PCT = 14.0
 
@@ -189,8 +189,7 @@ def completed_years(dob_text: Column, on_date: Column) -> Column:
 def application_age(dob_text: Column, submitted_at: Column, stored_age: Column) -> Column:
     """Age at submission (UTC date); a null or empty date falls back to the stored age."""
     empty = F.coalesce(strip_ws(dob_text) == "", F.lit(True))
-    utc_date = F.date_from_unix_date(F.floor(F.unix_micros(submitted_at) / 86_400_000_000).cast("int"))
-    return F.when(empty, stored_age.cast("int")).otherwise(completed_years(dob_text, utc_date))
+    return F.when(empty, stored_age.cast("int")).otherwise(completed_years(dob_text, utc_date(submitted_at)))
 
 
 FEATURE_COLUMNS = [

@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "applications", "bureau_reports", "bank_months", "obligations", "pan_registry", "kyc_results",
     "otp_sessions", "otp_attempts", "coded_applicants", "retail_loans", "score_requests", "score_log",
+    "rescore_log", "loan_outcomes",
 ]
 
 
