@@ -221,38 +221,3 @@ def exemplar_applicants(labelled: DataFrame, label_col: str = "defaulted") -> Da
         "model_name",
         F.inline(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("r")) for k in kinds])),
     ).select("model_name", "kind", "r.*")
-
-
-@dataclass(frozen=True)
-class Scorecard:
-    """A fixed logistic scorecard: pd = 1 / (1 + exp(-z)) with
-    z = intercept + sum(weight x (feature x scale - centre)). Compiles to one
-    column expression, so scoring a portfolio is a narrow projection."""
-
-    intercept: float
-    terms: tuple[tuple[str, float, float, float], ...]  # (feature, scale, centre, weight)
-
-    @property
-    def features(self) -> list[str]:
-        return [t[0] for t in self.terms]
-
-    def log_odds(self) -> Column:
-        z = F.lit(self.intercept)
-        for feature, scale, centre, weight in self.terms:
-            z = z + F.lit(weight) * (F.col(feature) * F.lit(scale) - F.lit(centre))
-        return z
-
-    def pd(self) -> Column:
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.log_odds()))
-
-
-# Default underwriting scorecard over the application features: bureau score,
-# utilisation (as a percentage) and debt-to-income.
-UNDERWRITING_SCORECARD = Scorecard(
-    intercept=-1.1,
-    terms=(
-        ("credit_score", 1.0, 700.0, -0.014),
-        ("credit_utilization_ratio", 100.0, 53.0, 0.03),
-        ("debt_to_income_ratio", 1.0, 0.28, 3.0),
-    ),
-)

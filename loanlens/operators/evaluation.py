@@ -149,7 +149,7 @@ def auc_from_counts(sc: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """Exact AUC: (pairs ranked right + half the tied pairs) / (P x N), summed as
     whole numbers of half-pairs so the result does not depend on summation order."""
     pos_above = F.col("cum_pos") - F.col("pos")
-    half_pairs = F.col("neg") * (F.lit(2) * pos_above + F.col("pos"))
+    half_pairs = F.col("neg").cast("decimal(19,0)") * (F.lit(2) * pos_above + F.col("pos")).cast("decimal(18,0)")
     agg = sc.groupBy(*group_cols).agg(
         F.first("positives").alias("positives"),
         F.first("negatives").alias("negatives"),
@@ -159,7 +159,7 @@ def auc_from_counts(sc: DataFrame, group_cols: Sequence[str]) -> DataFrame:
         *group_cols,
         "positives",
         "negatives",
-        safe_ratio(F.col("_half"), F.lit(2) * F.col("positives") * F.col("negatives")).alias("auc"),
+        safe_ratio(F.col("_half"), F.lit(2.0) * F.col("positives") * F.col("negatives")).alias("auc"),
     )
 
 

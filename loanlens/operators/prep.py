@@ -1,4 +1,4 @@
-"""Feature preparation for the coded book: stratified split, train-only
+"""Feature preparation for a labelled book: stratified split, train-only
 standardisation and one-hot encoding, and the design matrix.
 
 The fitted preprocessor is a handful of statistics and code vocabularies (model
@@ -22,21 +22,25 @@ SEED = 42
 TEST_SHARE = 0.2
 
 
-def stratified_split(clean: DataFrame, seed: int = SEED, test_share: float = TEST_SHARE, label_col: str = spec.LABEL) -> DataFrame:
+def stratified_split(
+    clean: DataFrame, seed: int = SEED, test_share: float = TEST_SHARE, label_col: str = spec.LABEL, id_col: str = spec.CODED_ID
+) -> DataFrame:
     """Per class of n rows, exactly round(test_share x n) (half-even) rows go to
-    test: those with the smallest seeded hash of record_id. Repeatable for a
+    test: those with the smallest seeded hash of their id. Repeatable for a
     seed, independent of partitioning and row order."""
-    keyed = clean.withColumn("_u", uniform_key(seed, spec.CODED_ID))
-    ranked = exact_rank_by_uniform(keyed, [label_col], "_u", spec.CODED_ID)
+    keyed = clean.withColumn("_u", uniform_key(seed, id_col))
+    ranked = exact_rank_by_uniform(keyed, [label_col], "_u", id_col)
     quota = F.bround(F.col("group_size") * F.lit(test_share), 0)
     return ranked.withColumn("split", F.when(F.col("rank") <= quota, "test").otherwise("train")).drop("_u", "rank", "group_size")
 
 
-def assign_folds(train: DataFrame, k: int = 5, seed: int = SEED, label_col: str = spec.LABEL) -> DataFrame:
+def assign_folds(
+    train: DataFrame, k: int = 5, seed: int = SEED, label_col: str = spec.LABEL, id_col: str = spec.CODED_ID
+) -> DataFrame:
     """Stratified folds 0..k-1: within each class, rows ranked by a seeded hash
     are dealt round-robin, so fold sizes per class differ by at most one."""
-    keyed = train.withColumn("_u", uniform_key(seed + 1, spec.CODED_ID))
-    ranked = exact_rank_by_uniform(keyed, [label_col], "_u", spec.CODED_ID)
+    keyed = train.withColumn("_u", uniform_key(seed + 1, id_col))
+    ranked = exact_rank_by_uniform(keyed, [label_col], "_u", id_col)
     return ranked.withColumn("cv_fold", F.pmod(F.col("rank") - 1, F.lit(k)).cast("int")).drop("_u", "rank", "group_size")
 
 
@@ -81,14 +85,15 @@ class Preprocessor:
     means: dict[str, float]
     stds: dict[str, float]
     vocab: dict[str, list[str]] = field(default_factory=dict)
+    book: spec.BookLayout = spec.CODED_BOOK
 
     @property
     def numeric_names(self) -> list[str]:
-        return list(spec.NUMERIC_FIELDS)
+        return list(self.book.numeric_fields)
 
     @property
     def slot_names(self) -> list[str]:
-        return [f"{f}={c}" for f in spec.CODE_FIELDS for c in self.vocab.get(f, [])]
+        return [f"{f}={c}" for f in self.book.code_fields for c in self.vocab.get(f, [])]
 
     @property
     def feature_names(self) -> list[str]:
@@ -99,12 +104,12 @@ class Preprocessor:
         return len(self.feature_names)
 
     def scaled(self) -> list[Column]:
-        return [((F.col(f) - F.lit(self.means[f])) / F.lit(self.stds[f])) for f in spec.NUMERIC_FIELDS]
+        return [((F.col(f) - F.lit(self.means[f])) / F.lit(self.stds[f])) for f in self.book.numeric_fields]
 
     def indicators(self) -> list[Column]:
         return [
             F.when(F.col(f) == F.lit(c), F.lit(1.0)).otherwise(F.lit(0.0))
-            for f in spec.CODE_FIELDS
+            for f in self.book.code_fields
             for c in self.vocab.get(f, [])
         ]
 
@@ -113,9 +118,9 @@ class Preprocessor:
 
     def sql_statement(self, prefix: str = "f") -> str:
         """The same transform as one SQL statement, one column per feature."""
-        parts = [f"(`{f}` - {self.means[f]!r}) / {self.stds[f]!r} AS {prefix}{i}" for i, f in enumerate(spec.NUMERIC_FIELDS)]
+        parts = [f"(`{f}` - {self.means[f]!r}D) / {self.stds[f]!r}D AS {prefix}{i}" for i, f in enumerate(self.book.numeric_fields)]
         i = len(parts)
-        for f in spec.CODE_FIELDS:
+        for f in self.book.code_fields:
             for c in self.vocab.get(f, []):
                 code = c.replace("'", "''")
                 parts.append(f"CASE WHEN `{f}` = '{code}' THEN 1.0 ELSE 0.0 END AS {prefix}{i}")
@@ -129,35 +134,35 @@ class Preprocessor:
         return [f"{prefix}{i}" for i in range(self.width)]
 
 
-def fit_preprocessor(train: DataFrame) -> Preprocessor:
+def fit_preprocessor(train: DataFrame, book: spec.BookLayout = spec.CODED_BOOK) -> Preprocessor:
     """One aggregate for the numeric statistics and one grouped distinct for the
     vocabularies; both results are model sized."""
     stats = train.agg(
-        *[F.avg(f).alias(f"m_{f}") for f in spec.NUMERIC_FIELDS], *[F.stddev_pop(f).alias(f"s_{f}") for f in spec.NUMERIC_FIELDS]
+        *[F.avg(f).alias(f"m_{f}") for f in book.numeric_fields], *[F.stddev_pop(f).alias(f"s_{f}") for f in book.numeric_fields]
     ).first()
-    means = {f: float(stats[f"m_{f}"]) for f in spec.NUMERIC_FIELDS}
+    means = {f: float(stats[f"m_{f}"]) for f in book.numeric_fields}
     stds = {}
-    for f in spec.NUMERIC_FIELDS:
+    for f in book.numeric_fields:
         s = stats[f"s_{f}"]
         stds[f] = 1.0 if s is None or s == 0 else float(s)
-    pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("code")) for f in spec.CODE_FIELDS])
+    pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("code")) for f in book.code_fields])
     codes = train.select(F.inline(pairs)).filter(F.col("code").isNotNull()).distinct().collect()
-    vocab: dict[str, list[str]] = {f: [] for f in spec.CODE_FIELDS}
+    vocab: dict[str, list[str]] = {f: [] for f in book.code_fields}
     for r in codes:
         vocab[r["field"]].append(r["code"])
     for f in vocab:
         vocab[f].sort(key=lambda s: [ord(ch) for ch in s])
-    return Preprocessor(means, stds, vocab)
+    return Preprocessor(means, stds, vocab, book)
 
 
 def standardize_report(split_rows: DataFrame, prep: Preprocessor) -> DataFrame:
     """Per numeric field and split: fitted mean and deviation, and the mean and
     population deviation of the scaled values in that split."""
-    scaled = split_rows.select("split", *[c.alias(f) for c, f in zip(prep.scaled(), spec.NUMERIC_FIELDS)])
-    long = scaled.unpivot(["split"], list(spec.NUMERIC_FIELDS), "feature", "v")
+    scaled = split_rows.select("split", *[c.alias(f) for c, f in zip(prep.scaled(), prep.book.numeric_fields)])
+    long = scaled.unpivot(["split"], list(prep.book.numeric_fields), "feature", "v")
     g = long.groupBy("feature", "split").agg(F.avg("v").alias("after_mean"), F.stddev_pop("v").alias("after_std"))
-    fitted = F.create_map(*[x for f in spec.NUMERIC_FIELDS for x in (F.lit(f), F.lit(prep.means[f]))])
-    dev = F.create_map(*[x for f in spec.NUMERIC_FIELDS for x in (F.lit(f), F.lit(prep.stds[f]))])
+    fitted = F.create_map(*[x for f in prep.book.numeric_fields for x in (F.lit(f), F.lit(prep.means[f]))])
+    dev = F.create_map(*[x for f in prep.book.numeric_fields for x in (F.lit(f), F.lit(prep.stds[f]))])
     return g.select(
         "feature", "split", fitted[F.col("feature")].alias("fitted_mean"), dev[F.col("feature")].alias("fitted_std"), "after_mean", "after_std"
     )
@@ -165,9 +170,9 @@ def standardize_report(split_rows: DataFrame, prep: Preprocessor) -> DataFrame:
 
 def one_hot_rows(split_rows: DataFrame, prep: Preprocessor) -> DataFrame:
     names = F.array(*[F.lit(n) for n in prep.slot_names]).cast("array<string>")
-    return split_rows.select(spec.CODED_ID, "split", names.alias("slot_names"), F.array(*prep.indicators()).cast("array<double>").alias("indicators"))
+    return split_rows.select(prep.book.id_col, "split", names.alias("slot_names"), F.array(*prep.indicators()).cast("array<double>").alias("indicators"))
 
 
 def design_rows(split_rows: DataFrame, prep: Preprocessor, label_col: str = spec.LABEL) -> DataFrame:
     names = F.array(*[F.lit(n) for n in prep.feature_names])
-    return split_rows.select(spec.CODED_ID, "split", label_col, names.alias("feature_names"), prep.features().alias("features"))
+    return split_rows.select(prep.book.id_col, "split", label_col, names.alias("feature_names"), prep.features().alias("features"))

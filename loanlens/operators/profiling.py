@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanlens.functions.columns import count_if, is_missing, safe_ratio
+from loanlens.functions.columns import count_if, is_finite, is_missing, safe_ratio
 from loanlens.functions.quantiles import exact_quantiles, melt, quantile_columns
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -173,13 +173,12 @@ def numeric_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
-        F.var_pop("value").alias("_var"),
         g1.alias("_g1"),
     )
     quarts = quantile_columns(long, ["column_name"], "value", {"q1": 0.25, "median": 0.5, "q3": 0.75})
     nn = F.col("n").cast("double")
     adjust = F.sqrt(nn * (nn - 1)) / (nn - 2)
-    skew = F.when(F.col("n") < 3, F.lit(None).cast("double")).when(F.col("_var") == 0, F.lit(0.0)).otherwise(F.col("_g1") * adjust)
+    skew = F.when(F.col("n") < 3, F.lit(None).cast("double")).when(F.col("min") == F.col("max"), F.lit(0.0)).otherwise(F.col("_g1") * adjust)
     names = F.array(*[F.lit(c) for c in cols])
     return (
         df.sparkSession.range(1).select(F.explode(names).alias("column_name"))
@@ -241,7 +240,7 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 15) -> DataFrame:
     )
     raw_bin = F.floor((F.col("value") - F.col("_lo")) * F.lit(bins) / (F.col("_hi") - F.col("_lo"))) + 1
     counted = (
-        long.join(bounds, "column_name")
+        long.join(F.broadcast(bounds), "column_name")  # one row per column
         .select("column_name", F.least(F.greatest(raw_bin, F.lit(1)), F.lit(bins)).cast("int").alias("bin"))
         .groupBy("column_name", "bin")
         .agg(F.count(F.lit(1)).alias("count"))
@@ -297,7 +296,7 @@ def density_by_class(df: DataFrame, cols: Sequence[str], label_col: str = "defau
     z = (F.col("x") - F.col("value")) / F.col("_h")
     kernel = F.col("_c") * F.exp(-(z * z) / 2)
     return (
-        distinct.join(grid, keys)
+        distinct.join(F.broadcast(grid), keys)  # one row per column, class and grid point
         .groupBy(*keys, "grid_index", "x", "_n", "_h")
         .agg(F.sum(kernel).alias("_k"))
         .select(
@@ -320,16 +319,14 @@ def box_stats(df: DataFrame, cols: Sequence[str], label_col: str = "defaulted")
     )
     lo, hi = F.col("q1") - 1.5 * F.col("iqr"), F.col("q3") + 1.5 * F.col("iqr")
     v = F.col("value")
-    agg = long.join(q, keys).groupBy(*keys, "q1", "median", "q3", "iqr").agg(
+    # The quartiles are one row per column and class.
+    agg = long.join(F.broadcast(q), keys).groupBy(*keys, "q1", "median", "q3", "iqr").agg(
         F.count(F.lit(1)).alias("n"),
         F.min(F.when(v >= lo, v)).alias("lower_whisker"),
         F.max(F.when(v <= hi, v)).alias("upper_whisker"),
-        F.min(lo).alias("_lo"),
-        F.min(hi).alias("_hi"),
+        count_if((v < lo) | (v > hi)).alias("n_outliers"),
     )
-    # Outliers are the values outside the whiskers, i.e. outside the fences.
-    outl = long.join(q, keys).groupBy(*keys).agg(count_if((v < lo) | (v > hi)).alias("n_outliers"))
-    return agg.join(outl, keys).select(
+    return agg.select(
         "column_name",
         F.col(label_col).cast("int").alias(label_col),
         "n",
@@ -358,8 +355,7 @@ def flag_iqr_outliers(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             continue
         iqr = q3 - q1
         flags.append(F.coalesce((x < F.lit(q1 - 1.5 * iqr)) | (x > F.lit(q3 + 1.5 * iqr)), F.lit(False)).alias(f"{c}_outlier"))
-    out = df
-    return out.select(*df.columns, *flags)
+    return df.select(*df.columns, *flags)
 
 
 def iqr_outliers(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -367,7 +363,7 @@ def iqr_outliers(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     q = quantile_columns(long, ["column_name"], "value", {"q1": 0.25, "q3": 0.75}).withColumn("iqr", F.col("q3") - F.col("q1"))
     q = q.withColumn("lower_fence", F.col("q1") - 1.5 * F.col("iqr")).withColumn("upper_fence", F.col("q3") + 1.5 * F.col("iqr"))
     v = F.col("value")
-    g = long.join(q, "column_name").groupBy("column_name", "q1", "q3", "iqr", "lower_fence", "upper_fence").agg(
+    g = long.join(F.broadcast(q), "column_name").groupBy("column_name", "q1", "q3", "iqr", "lower_fence", "upper_fence").agg(
         count_if(v < F.col("lower_fence")).alias("n_below"),
         count_if(v > F.col("upper_fence")).alias("n_above"),
         F.count(F.lit(1)).alias("_n"),
@@ -379,6 +375,30 @@ def iqr_outliers(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
+def numeric_profile(df: DataFrame, cols: Sequence[str], bins: int = 20) -> DataFrame:
+    """Per column: the measures of ``numeric_summary``, outliers beyond the 1.5 x IQR fences, and the counts of
+    equal-width bins from min to max. Null, NaN and infinite values are ignored; a column without values has counts 0
+    and nulls."""
+    finite = df.select(*[F.when(is_finite(F.col(c).cast("double")), F.col(c).cast("double")).alias(c) for c in cols])
+    summary = numeric_summary(finite, cols).withColumns({
+        "lower_fence": F.col("q1") - 1.5 * F.col("iqr"),
+        "upper_fence": F.col("q3") + 1.5 * F.col("iqr"),
+    })
+    values = melt(finite, cols).where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c"))
+    v, c = F.col("value"), F.col("c")
+    flat = F.col("min") == F.col("max")
+    start, width = F.when(flat, F.col("min") - 0.5).otherwise(F.col("min")), F.when(flat, 1.0).otherwise(F.col("max") - F.col("min"))
+    number = F.least(F.floor((v - start) * bins / width), F.lit(bins - 1))
+    placed = values.join(F.broadcast(summary), "column_name").select(  # one row per column
+        "column_name", "c", number.alias("bin"), ((v < F.col("lower_fence")) | (v > F.col("upper_fence"))).alias("out")
+    )
+    counts = placed.groupBy("column_name").agg(
+        F.sum(F.when(F.col("out"), c).otherwise(0)).alias("n_outliers"),
+        F.array(*[F.sum(F.when(F.col("bin") == b, c).otherwise(0)) for b in range(bins)]).alias("bin_counts"),
+    )
+    return summary.join(counts, "column_name", "left").withColumn("n_outliers", F.coalesce("n_outliers", F.lit(0).cast("long")))
+
+
 def class_feature_comparison(df: DataFrame, cols: Sequence[str], label_col: str = "defaulted") -> DataFrame:
     long = melt(df.filter(F.col(label_col).isNotNull()), cols, keep=[label_col]).filter(
         F.col("value").isNotNull() & ~F.isnan("value")
@@ -436,29 +456,31 @@ def default_rate_by_band(df: DataFrame, bands: dict[str, list[str]] = RETAIL_BAN
     return labelled.agg(*aggs).select(_rows(rows))
 
 
-def correlation_matrix(df: DataFrame, cols: Sequence[str], redundancy: float = 0.80) -> DataFrame:
-    """Pearson correlation of every ordered pair over pairwise-complete rows;
-    null with fewer than two such rows or zero variance on them.
+def pair_correlations(df: DataFrame, cols: Sequence[str], pairs: Sequence[tuple[int, int]]) -> DataFrame:
+    """Pearson correlation r of the named pairs of columns (positions i, j) over pairwise-complete rows; null with
+    fewer than two such rows or zero variance on them.
 
-    Each row emits its (a, b) value pairs for a <= b, and one grouped aggregate
-    per pair finishes the job: constant code size however many columns there are.
+    Each row emits its value pairs, and one grouped aggregate per pair finishes the job: constant code size however
+    many columns there are.
     """
-    cols = list(cols)
     x = [F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in cols]
-    pairs = [
-        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), x[i].alias("a"), x[j].alias("b"))
-        for i in range(len(cols))
-        for j in range(i, len(cols))
-    ]
-    long = df.select(F.inline(F.array(*pairs)))
+    emitted = [F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), x[i].alias("a"), x[j].alias("b")) for i, j in pairs]
+    long = df.select(F.inline(F.array(*emitted)))
     both = F.col("a").isNotNull() & F.col("b").isNotNull()
     a, b = F.when(both, F.col("a")), F.when(both, F.col("b"))
     stats = long.groupBy("i", "j").agg(
         count_if(both).alias("n_pairs"), F.corr(a, b).alias("_r"), F.var_samp(a).alias("_va"), F.var_samp(b).alias("_vb")
     )
     defined = (F.col("n_pairs") >= 2) & (F.col("_va") > 0) & (F.col("_vb") > 0)
+    return stats.select("i", "j", "n_pairs", F.when(defined, F.col("_r")).alias("r"))
+
+
+def correlation_matrix(df: DataFrame, cols: Sequence[str], redundancy: float = 0.80) -> DataFrame:
+    """Pearson correlation of every ordered pair of columns, from one computation per unordered pair."""
+    cols = list(cols)
+    stats = pair_correlations(df, cols, [(i, j) for i in range(len(cols)) for j in range(i, len(cols))])
     diag = F.col("i") == F.col("j")
-    r = F.when(defined, F.when(diag, F.lit(1.0)).otherwise(F.col("_r")))
+    r = F.when(diag & F.col("r").isNotNull(), F.lit(1.0)).otherwise(F.col("r"))
     redundant = F.when(diag, F.lit(False)).otherwise(F.coalesce(F.abs(r) >= redundancy, F.lit(False)))
     names = F.array(*[F.lit(c) for c in cols])
     mirrored = stats.select(
@@ -480,11 +502,11 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], redundancy: float = 0
 
 
 def target_correlation_rank(df: DataFrame, cols: Sequence[str], label_col: str = "defaulted") -> DataFrame:
-    pairs = correlation_matrix(df, list(cols) + [label_col]).filter(
-        (F.col("y") == label_col) & (F.col("x") != label_col)
-    )
-    order = Window.orderBy(F.col("corr").desc_nulls_last(), F.col("x"))
-    return pairs.select(F.col("x").alias("feature"), "corr", F.row_number().over(order).cast("int").alias("rank"))
+    cols = list(cols)
+    pairs = pair_correlations(df, [*cols, label_col], [(i, len(cols)) for i in range(len(cols))])
+    pairs = pairs.select(F.element_at(F.array(*[F.lit(c) for c in cols]), F.col("i") + 1).alias("feature"), F.col("r").alias("corr"))
+    order = Window.orderBy(F.col("corr").desc_nulls_last(), F.col("feature"))
+    return pairs.select("feature", "corr", F.row_number().over(order).cast("int").alias("rank"))
 
 
 # Sanity rules of the retail book: (column, rule text, predicate builder).

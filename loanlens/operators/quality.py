@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlens import spec
-from loanlens.functions.columns import count_if, is_probability
+from loanlens.functions.columns import count_if, is_missing, is_probability
 from loanlens.operators.decisions import DECISIONS, TIERS
+from loanlens.operators.profiling import RETAIL_RULES
 
 _INF = float("inf")
 
@@ -90,6 +91,17 @@ def clean_coded_rows(coded: DataFrame) -> DataFrame:
     return valid_coded_rows(coded).filter(F.col(spec.LABEL).isNotNull())
 
 
+def clean_retail_rows(retail: DataFrame) -> DataFrame:
+    """The retail training book: copies once, label 0 or 1, no field missing or against a sanity rule."""
+    floating = {f.name for f in retail.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
+    ok = F.col(spec.LABEL).isin(0, 1)
+    for column in (spec.RETAIL_ID, *spec.RETAIL_BOOK.fields):
+        ok = ok & ~is_missing(column, column in floating)
+    for _, rule in RETAIL_RULES:
+        ok = ok & ~F.expr(rule)
+    return retail.filter(ok).dropDuplicates([spec.RETAIL_ID])
+
+
 def _gates(agg: DataFrame, names: list[str]) -> DataFrame:
     rows = [
         F.struct(F.lit(n).alias("gate"), F.col(n).cast("long").alias("violations"), (F.col(n) == 0).alias("passed"))

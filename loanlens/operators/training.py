@@ -20,12 +20,12 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens import spec
 from loanlens.operators.decisions import apply_risk_policy
-from loanlens.operators.prep import SEED, Preprocessor
+from loanlens.operators.prep import SEED, Preprocessor, fit_preprocessor
 
 LOGISTIC, FOREST, BOOSTED = "logistic_regression", "random_forest", "boosted_trees"
 SCORE_FORMULA = "risk_score = round((1 - pd) * 100, 4)"
@@ -59,6 +59,29 @@ def fit_logistic(train_vec: DataFrame, C: float = 1.0, max_iter: int = 1000) ->
     return logistic_estimator(n, C, max_iter).fit(train_vec.withColumn(spec.LABEL, F.col(spec.LABEL).cast("double")))
 
 
+@dataclass
+class LogisticScorer:
+    """A fitted logistic model with its preprocessing, applied as one column expression."""
+
+    prep: Preprocessor
+    model: LogisticRegressionModel
+
+    def pd(self) -> Column:
+        """Null where a numeric input is null."""
+        log_odds = F.lit(float(self.model.intercept))
+        for weight, value in zip(self.model.coefficients.toArray(), [*self.prep.scaled(), *self.prep.indicators()]):
+            log_odds = log_odds + F.lit(float(weight)) * value
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-log_odds))
+
+
+def fit_scorer(train: DataFrame, book: spec.BookLayout) -> LogisticScorer | None:
+    """Preprocessing and logistic model of the train rows; none where they lack a class."""
+    if train.select(spec.LABEL).distinct().count() < 2:
+        return None
+    prep = fit_preprocessor(train, book)
+    return LogisticScorer(prep, fit_logistic(train.select(spec.LABEL, array_to_vector(prep.features()).alias("vec"))))
+
+
 def balanced_weights(train: DataFrame, label_col: str = spec.LABEL) -> DataFrame:
     """Adds weight n / (2 x class count) per row."""
     counts = {r[label_col]: r["n"] for r in train.groupBy(label_col).agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -69,24 +92,39 @@ def balanced_weights(train: DataFrame, label_col: str = spec.LABEL) -> DataFrame
     return train.withColumn("weight", w)
 
 
-def in_steady_order(rows: DataFrame, rows_per_part: int = 50_000) -> DataFrame:
-    """Rows dealt by record id into a number of parts that follows only their count, in order of id. Tree fits
+def in_steady_order(rows: DataFrame, id_col: str = spec.CODED_ID, rows_per_part: int = 50_000) -> DataFrame:
+    """Rows dealt by id into a number of parts that follows only their count, in order of id. Tree fits
     draw samples by part and position, so the same rows and seed then give the same model on any cluster."""
     parts = max(1, -(-rows.count() // rows_per_part))
-    return rows.repartition(parts, spec.CODED_ID).sortWithinPartitions(spec.CODED_ID)
+    return rows.repartition(parts, id_col).sortWithinPartitions(id_col)
 
 
-def fit_forest(train_vec: DataFrame, trees: int = 100, depth: int = 6, seed: int = SEED) -> RandomForestClassificationModel:
+def fit_forest(
+    train_vec: DataFrame, trees: int = 100, depth: int = 6, seed: int = SEED, id_col: str = spec.CODED_ID
+) -> RandomForestClassificationModel:
     rf = RandomForestClassifier(
         featuresCol="vec", labelCol=spec.LABEL, weightCol="weight", numTrees=trees, maxDepth=depth,
         featureSubsetStrategy="sqrt", seed=seed,
     )
-    return rf.fit(balanced_weights(in_steady_order(train_vec)).withColumn(spec.LABEL, F.col(spec.LABEL).cast("double")))
-
-
-def fit_boosted(train_vec: DataFrame, rounds: int = 100, depth: int = 4, rate: float = 0.1, seed: int = SEED) -> GBTClassificationModel:
-    gbt = GBTClassifier(featuresCol="vec", labelCol=spec.LABEL, maxIter=rounds, maxDepth=depth, stepSize=rate, seed=seed)
-    return gbt.fit(in_steady_order(train_vec).withColumn(spec.LABEL, F.col(spec.LABEL).cast("double")))
+    return rf.fit(balanced_weights(in_steady_order(train_vec, id_col)).withColumn(spec.LABEL, F.col(spec.LABEL).cast("double")))
+
+
+def fit_boosted(
+    train_vec: DataFrame,
+    rounds: int = 100,
+    depth: int = 4,
+    rate: float = 0.1,
+    seed: int = SEED,
+    id_col: str = spec.CODED_ID,
+    row_share: float = 1.0,
+    feature_share: float = 1.0,
+) -> GBTClassificationModel:
+    """``row_share`` and ``feature_share`` are the parts of rows and of features that each tree may use."""
+    gbt = GBTClassifier(
+        featuresCol="vec", labelCol=spec.LABEL, maxIter=rounds, maxDepth=depth, stepSize=rate, seed=seed,
+        subsamplingRate=row_share, featureSubsetStrategy="all" if feature_share == 1 else str(feature_share),
+    )
+    return gbt.fit(in_steady_order(train_vec, id_col).withColumn(spec.LABEL, F.col(spec.LABEL).cast("double")))
 
 
 def predict_pd(model, rows_vec: DataFrame, keep: list[str]) -> DataFrame:
@@ -128,7 +166,7 @@ class ScoringBundle:
         card = {
             "model_name": LOGISTIC,
             "model_version": "1.0.0",
-            "dataset": "coded",
+            "dataset": prep.book.name,
             "n_train": n,
             "n_features": prep.width,
             "feature_names": prep.feature_names,

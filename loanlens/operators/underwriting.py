@@ -10,11 +10,13 @@ large share of statement rows is reduced in every task before the shuffle.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.functions.columns import count_if, micros, money_mean, strip_ws, utc_date
+from loanlens.functions.columns import count_if, is_missing, micros, money_mean, safe_ratio, strip_ws, utc_date
+from loanlens.spec import BookLayout
 
 ANNUAL_RATE_PCT = 14.0
 
@@ -28,23 +30,24 @@ APPLICATION_COLUMNS = [
 ]
 
 
-def bank_statement_summary(bank_months: DataFrame) -> DataFrame:
-    """13 cash-flow measures per applicant (money to 2 decimals, ratios to 4)."""
-    rows = bank_months.dropDuplicates()
+def _statement_totals() -> list[Column]:
     c, d, b = F.col("credits"), F.col("debits"), F.col("balance")
-    g = rows.groupBy("applicant_id").agg(
+    return [
         F.count(c).alias("_nc"),
         F.count(d).alias("_nd"),
         F.count(b).alias("_nb"),
         F.sum(micros(c)).alias("_sc_u"),
         F.sum(micros(d)).alias("_sd_u"),
         F.sum(micros(b)).alias("_sb_u"),
-        F.stddev_samp(c).alias("_sc"),
         F.min(b).alias("_minb"),
         count_if(c > 0).alias("_pos"),
         count_if(b < 0).alias("_neg"),
         F.sum("bounces").alias("bounce_count"),
-    )
+    ]
+
+
+def _statement_measures() -> dict[str, Column]:
+    """The measures of a row of statement totals; ``_sc`` is the sample deviation of its credits."""
     # Means are exact (summed in micros) and rounded half-even to cents.
     mc, md = money_mean(F.col("_sc_u"), F.col("_nc")), money_mean(F.col("_sd_u"), F.col("_nd"))
     has_c, has_d, has_b = F.col("_nc") > 0, F.col("_nd") > 0, F.col("_nb") > 0
@@ -54,24 +57,30 @@ def bank_statement_summary(bank_months: DataFrame) -> DataFrame:
             F.bround(F.greatest(F.lit(0.0), F.lit(1.0) - F.col("_sc") / mc), 4)
         ),
     )
-    ratio = F.when(has_c & has_d & (mc != 0) & (md != 0), F.bround(md / mc, 4))
     cashflow = money_mean(F.col("_sc_u") - F.col("_sd_u"), F.col("_nc"))
-    return g.select(
-        "applicant_id",
-        F.greatest("_nc", "_nd", "_nb").cast("int").alias("analysis_period_months"),
-        F.when(has_c, mc).alias("avg_monthly_credits"),
-        F.when(has_c, mc).alias("avg_salary_credit"),
-        F.when(has_c, F.col("_pos")).cast("int").alias("salary_months_detected"),
-        stability.alias("income_stability_score"),
-        F.when(has_d, md).alias("avg_monthly_debits"),
-        F.when(has_d, md).alias("avg_monthly_expenses"),
-        F.when(has_c & (F.col("_nc") == F.col("_nd")), cashflow).alias("avg_monthly_cashflow"),
-        ratio.alias("expense_to_income_ratio"),
-        F.when(has_b, money_mean(F.col("_sb_u"), F.col("_nb"))).alias("avg_monthly_balance"),
-        F.when(has_b, F.bround("_minb", 2)).alias("min_monthly_balance"),
-        F.when(has_b, F.col("_neg")).cast("int").alias("negative_balance_frequency"),
-        F.col("bounce_count").cast("long").alias("bounce_count"),
+    return {
+        "analysis_period_months": F.greatest("_nc", "_nd", "_nb").cast("int"),
+        "avg_monthly_credits": F.when(has_c, mc),
+        "avg_salary_credit": F.when(has_c, mc),
+        "salary_months_detected": F.when(has_c, F.col("_pos")).cast("int"),
+        "income_stability_score": stability,
+        "avg_monthly_debits": F.when(has_d, md),
+        "avg_monthly_expenses": F.when(has_d, md),
+        "avg_monthly_cashflow": F.when(has_c & (F.col("_nc") == F.col("_nd")), cashflow),
+        "expense_to_income_ratio": F.when(has_c & has_d & (mc != 0) & (md != 0), F.bround(md / mc, 4)),
+        "avg_monthly_balance": F.when(has_b, money_mean(F.col("_sb_u"), F.col("_nb"))),
+        "min_monthly_balance": F.when(has_b, F.bround("_minb", 2)),
+        "negative_balance_frequency": F.when(has_b, F.col("_neg")).cast("int"),
+        "bounce_count": F.col("bounce_count").cast("long"),
+    }
+
+
+def bank_statement_summary(bank_months: DataFrame) -> DataFrame:
+    """13 cash-flow measures per applicant (money to 2 decimals, ratios to 4)."""
+    totals = bank_months.dropDuplicates().groupBy("applicant_id").agg(
+        *_statement_totals(), F.stddev_samp("credits").alias("_sc")
     )
+    return totals.select("applicant_id", *[c.alias(name) for name, c in _statement_measures().items()])
 
 
 def income_check(declared: Column, detected: Column) -> tuple[Column, Column]:
@@ -192,6 +201,7 @@ def application_age(dob_text: Column, submitted_at: Column, stored_age: Column)
     return F.when(empty, stored_age.cast("int")).otherwise(completed_years(dob_text, utc_date(submitted_at)))
 
 
+# The model input, in its fixed order.
 FEATURE_COLUMNS = [
     "age", "employment_type", "employment_length_years", "monthly_income", "income_stability_score",
     "declared_vs_detected_income_diff_pct", "existing_emi_monthly", "debt_to_income_ratio", "loan_to_income_ratio",
@@ -201,48 +211,95 @@ FEATURE_COLUMNS = [
 ]
 
 
-def credit_feature_table(apps: DataFrame, bureau: DataFrame, bank_months: DataFrame, obligations: DataFrame) -> DataFrame:
-    """The 22 model features per distinct application. Each source is reduced to
-    one row per applicant, then left-joined once; income and debt measures are
-    computed in place from the joined row. No name, id, phone or verification
-    flag is carried into the features."""
-    a = apps.dropDuplicates(["application_id"])
-    summary = bank_statement_summary(bank_months)
-    j = (
-        a.join(summary, "applicant_id", "left")
+APPLICATION_BOOK = BookLayout(
+    "applications",
+    "application_id",
+    tuple(c for c in FEATURE_COLUMNS if c != "employment_type"),
+    ("employment_type",),
+)
+
+
+def with_all_features() -> Column:
+    """Whether no feature is null or NaN."""
+    numbers = [~is_missing(F.col(c).cast("double"), True) for c in APPLICATION_BOOK.numeric_fields]
+    return reduce(lambda a, b: a & b, numbers, F.col("employment_type").isNotNull())
+
+
+def assessed(rows: DataFrame) -> DataFrame:
+    """Adds age, income and debt measures to applications that carry their applicant's statement measures, obligation
+    total and latest bureau report, with the features under their final names."""
+    declared = F.col("monthly_income_declared")
+    diff, income_status = income_check(declared, F.col("avg_monthly_credits"))
+    debt = debt_measures(
+        declared, F.col("loan_amount_requested"), F.col("loan_tenure_months"), F.coalesce("existing_emi_total", F.lit(0.0))
+    )
+    return rows.withColumns({
+        "age": application_age(F.col("date_of_birth"), F.col("submitted_at"), F.col("age")),
+        "monthly_income": declared,
+        "declared_vs_detected_income_diff_pct": diff,
+        "income_status": income_status,
+        "debt_to_income_ratio": debt["dti"],
+        "loan_to_income_ratio": debt["lti"],
+        "projected_dti": debt["projected_dti"],
+        "debt_band": debt["band"],
+        "debt_error": debt["error"],
+    })
+
+
+def assessed_applications(apps: DataFrame, bureau: DataFrame, bank_months: DataFrame, obligations: DataFrame) -> DataFrame:
+    """Distinct applications, assessed on all that is known of the applicant today. Each source is reduced to one row
+    per applicant, then left-joined once."""
+    return assessed(
+        apps.dropDuplicates(["application_id"])
+        .join(bank_statement_summary(bank_months), "applicant_id", "left")
         .join(obligation_totals(obligations), "applicant_id", "left")
         .join(latest_bureau_report(bureau), "applicant_id", "left")
     )
-    diff, _ = income_check(F.col("monthly_income_declared"), F.col("avg_monthly_credits"))
-    debt = debt_measures(
-        F.col("monthly_income_declared"), F.col("loan_amount_requested"), F.col("loan_tenure_months"),
-        F.coalesce(F.col("existing_emi_total"), F.lit(0.0)),
+
+
+def credit_feature_table(apps: DataFrame, bureau: DataFrame, bank_months: DataFrame, obligations: DataFrame) -> DataFrame:
+    """The 22 model features per distinct application. No name, id, phone or verification flag is among them."""
+    return assessed_applications(apps, bureau, bank_months, obligations).select("application_id", *FEATURE_COLUMNS)
+
+
+def assessed_at_submission(apps: DataFrame, bureau: DataFrame, bank_months: DataFrame, obligations: DataFrame) -> DataFrame:
+    """Distinct applications, assessed only on what was dated up to their own submission.
+
+    Statement months (totals per applicant and month), obligations, bureau pulls and applications form one time line
+    per applicant. Running totals along it give every application its past in a single shuffle, and an applicant's
+    applications are never paired with all of their records.
+    """
+    c = F.col("credits")
+    months = bank_months.dropDuplicates().groupBy("applicant_id", "month").agg(
+        *_statement_totals(), F.sum(c).alias("_sum"), F.sum(c * c).alias("_squares")
     )
-    return j.select(
-        "application_id",
-        application_age(F.col("date_of_birth"), F.col("submitted_at"), F.col("age")).alias("age"),
-        "employment_type",
-        "employment_length_years",
-        F.col("monthly_income_declared").alias("monthly_income"),
-        "income_stability_score",
-        diff.alias("declared_vs_detected_income_diff_pct"),
-        "existing_emi_monthly",
-        debt["dti"].alias("debt_to_income_ratio"),
-        debt["lti"].alias("loan_to_income_ratio"),
-        "existing_loan_count",
-        "loan_amount_requested",
-        "credit_score",
-        "credit_utilization_ratio",
-        "late_payment_count",
-        "previous_defaults",
-        "credit_history_length_months",
-        "recent_credit_enquiries",
-        "avg_monthly_balance",
-        "avg_monthly_cashflow",
-        "expense_to_income_ratio",
-        "negative_balance_frequency",
-        "bounce_count",
+    months = months.withColumn("_at", F.unix_date("month").cast("long") * 86_400_000_000).drop("month")
+    report = F.struct(*BUREAU_MEASURES).alias("_report")
+    pulls = bureau.select("applicant_id", F.unix_micros("pulled_at").alias("_at"), F.col("report_id").alias("_tie"), report)
+    emis = obligations.dropDuplicates(["obligation_id"]).select(
+        "applicant_id", F.unix_micros("reported_at").alias("_at"), F.col("emi").alias("_emi")
+    )
+    own = F.struct(*apps.columns).alias("_own")
+    submitted = apps.dropDuplicates(["application_id"]).select("applicant_id", F.unix_micros("submitted_at").alias("_at"), own)
+    line = submitted.unionByName(months, True).unionByName(pulls, True).unionByName(emis, True)
+    # At equal times the records come before the application.
+    past = (
+        Window.partitionBy("applicant_id")
+        .orderBy("_at", F.col("_own").isNotNull(), "_tie")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    sums = ["_nc", "_nd", "_nb", "_sc_u", "_sd_u", "_sb_u", "_pos", "_neg", "bounce_count", "_sum", "_squares"]
+    known = line.select(
+        "_own",
+        *[F.sum(name).over(past).alias(name) for name in sums],
+        F.min("_minb").over(past).alias("_minb"),
+        F.sum("_emi").over(past).alias("existing_emi_total"),
+        F.last("_report", ignorenulls=True).over(past).alias("_report"),
+    ).where(F.col("_own").isNotNull())
+    spread = F.greatest(F.col("_squares") - safe_ratio(F.col("_sum") * F.col("_sum"), F.col("_nc")), F.lit(0.0))
+    known = known.withColumn("_sc", F.sqrt(safe_ratio(spread, F.col("_nc") - 1)))
+    measures = [m.alias(name) for name, m in _statement_measures().items()]
+    return assessed(known.select("_own.*", "existing_emi_total", "_report.*", *measures))
 
 
 class CurrentApplications:

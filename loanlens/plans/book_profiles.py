@@ -148,6 +148,26 @@ def _summary_part(c: str) -> str:
 NUMERIC_SUMMARY_SQL = _union([_summary_part(c) for c in _RN])
 
 
+def run_coded_numeric_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary, outliers and distribution of the coded book's numeric fields in one report."""
+    return P.numeric_profile(Tables(spark, tables_dir).coded_applicants, spec.NUMERIC_FIELDS)
+
+
+def _profile_part(c: str) -> str:
+    return f"""SELECT '{c}' AS column_name, n, mean, std, mn AS min, q1, median, q3, mx AS max, q3 - q1 AS iqr,
+       CASE WHEN n >= 3 THEN CASE WHEN mn = mx THEN 0 ELSE skew END END AS skewness,
+       q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence,
+       len(list_filter(vs, lambda v: v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1))) AS n_outliers,
+       [len(list_filter(vs, lambda v: least(floor((v - lo) * 20 / w), 19) = b)) FOR b IN range(20)] AS bin_counts
+FROM (SELECT *, CASE WHEN mn = mx THEN mn - 0.5 ELSE mn END AS lo, CASE WHEN mn = mx THEN 1 ELSE mx - mn END AS w
+      FROM (SELECT count(*) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS mn, max(x) AS mx, quantile_cont(x, 0.25) AS q1,
+                   quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, skewness(x) AS skew, list(x) AS vs
+            FROM (SELECT {c}::DOUBLE AS x FROM coded_applicants WHERE isfinite({c}::DOUBLE))))"""
+
+
+CODED_NUMERIC_PROFILE_SQL = _union([_profile_part(c) for c in spec.NUMERIC_FIELDS])
+
+
 def run_category_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.category_frequencies(Tables(spark, tables_dir).coded_applicants, _CODES)
 

@@ -3,21 +3,23 @@ requests, split, preprocess, train, cross-validate, publish, score, explain."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens import spec
+from loanlens.functions.columns import count_if
 from loanlens.operators import evaluation as E
 from loanlens.operators import explain as X
 from loanlens.operators import prep as PR
 from loanlens.operators import quality as Q
 from loanlens.operators import training as TR
-from loanlens.operators.decisions import apply_risk_policy
-from loanlens.session import new_output_path
+from loanlens.operators.decisions import RiskPolicy, apply_risk_policy
+from loanlens.session import new_output_path, stored
 from loanlens.sources import loan_book as LB
 from loanlens.sources import requests as RQ
 from loanlens.sources.tables import Tables, table_path
@@ -61,9 +63,9 @@ def run_validate_applications(spark: SparkSession, tables_dir: str) -> DataFrame
 
 @dataclass
 class PreparedBook:
-    rows: DataFrame  # clean coded rows with split
+    rows: DataFrame  # clean rows with split
     prep: PR.Preprocessor
-    design: DataFrame  # record_id, split, defaulted, feature_names, features
+    design: DataFrame  # id, split, defaulted, feature_names, features
 
     @property
     def train(self) -> DataFrame:
@@ -75,15 +77,24 @@ class PreparedBook:
 
 
 def split_book(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = Q.clean_coded_rows(Tables(spark, tables_dir).coded_applicants)
-    return PR.stratified_split(clean).persist(StorageLevel.MEMORY_AND_DISK)
+    """Clean coded rows, each in train or test."""
+    return PR.stratified_split(Q.clean_coded_rows(Tables(spark, tables_dir).coded_applicants))
+
+
+def split_retail_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean retail rows, each in train or test."""
+    return PR.stratified_split(Q.clean_retail_rows(Tables(spark, tables_dir).retail_loans), id_col=spec.RETAIL_ID)
+
+
+def prepared(split_rows: DataFrame, book: spec.BookLayout) -> PreparedBook:
+    """Fit the preprocessing on the train rows and apply it to all; fits then read the stored rows."""
+    rows = stored(split_rows, f"{book.name}_split")
+    prep = PR.fit_preprocessor(rows.filter(F.col("split") == "train"), book)
+    return PreparedBook(rows, prep, PR.design_rows(rows, prep))
 
 
 def prepare_book(spark: SparkSession, tables_dir: str) -> PreparedBook:
-    rows = split_book(spark, tables_dir)
-    prep = PR.fit_preprocessor(rows.filter(F.col("split") == "train"))
-    design = PR.design_rows(rows, prep).persist(StorageLevel.MEMORY_AND_DISK)
-    return PreparedBook(rows, prep, design)
+    return prepared(split_book(spark, tables_dir), spec.CODED_BOOK)
 
 
 def run_stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,41 +153,44 @@ def run_train_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
 CV_METRICS = ["accuracy", "precision", "recall", "f1", "roc_auc"]
 
 
-def run_stratified_cross_validation(spark: SparkSession, tables_dir: str, k: int = 5, parallelism: int = 8) -> DataFrame:
-    """For each fold, refit preprocessing and all three models on the other
-    folds and score the held-out fold; report mean and population deviation."""
-    rows = split_book(spark, tables_dir)
-    folded = PR.assign_folds(rows.filter(F.col("split") == "train"), k).persist(StorageLevel.MEMORY_AND_DISK)
+FITS = {TR.LOGISTIC: TR.fit_logistic, TR.FOREST: TR.fit_forest, TR.BOOSTED: TR.fit_boosted}
+
+
+def held_out_scores(
+    train_rows: DataFrame, book: spec.BookLayout, fits: dict[str, Callable], k: int = 5, parallelism: int = 8
+) -> DataFrame:
+    """PD of every train row from each model, fitted with its preprocessing on the folds that do not hold the row."""
+    folded = stored(PR.assign_folds(train_rows, k, id_col=book.id_col), f"{book.name}_folds")
+    keep = [book.id_col, spec.LABEL]
 
     def fold_inputs(fold: int) -> tuple[DataFrame, DataFrame]:
         fit_rows = folded.filter(F.col("cv_fold") != fold)
+        prep = PR.fit_preprocessor(fit_rows, book)
         held = folded.filter(F.col("cv_fold") == fold)
-        prep = PR.fit_preprocessor(fit_rows)
-        fit_vec = TR.with_vector(PR.design_rows(fit_rows, prep)).persist(StorageLevel.MEMORY_AND_DISK)
-        return fit_vec, TR.with_vector(PR.design_rows(held, prep))
-
-    fits = {TR.LOGISTIC: TR.fit_logistic, TR.FOREST: TR.fit_forest, TR.BOOSTED: TR.fit_boosted}
+        return TR.with_vector(PR.design_rows(fit_rows, prep)), TR.with_vector(PR.design_rows(held, prep))
 
-    def fold_model(task: tuple[int, str]) -> DataFrame:
+    def fold_scores(task: tuple[int, str]) -> DataFrame:
         fold, name = task
         fit_vec, held_vec = inputs[fold]
-        p = TR.predict_pd(fits[name](fit_vec), held_vec, [spec.CODED_ID, spec.LABEL])
-        return p.select(F.lit(name).alias("model_name"), F.lit(fold).alias("fold"), spec.CODED_ID, spec.LABEL, "pd")
+        scores = TR.predict_pd(fits[name](fit_vec), held_vec, keep)
+        return scores.select(F.lit(name).alias("model_name"), F.lit(fold).alias("fold"), *keep, "pd")
 
     # Every (fold, model) fit is independent; like CrossValidator's parallelism,
     # they are submitted as concurrent Spark jobs from a small thread pool.
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         inputs = dict(zip(range(k), pool.map(fold_inputs, range(k))))
-        preds = list(pool.map(fold_model, [(fold, name) for fold in range(k) for name in fits]))
-    allp = preds[0]
-    for p in preds[1:]:
-        allp = allp.unionByName(p)
-    allp = allp.checkpoint()
-    for cached in (rows, folded, *(fit_vec for fit_vec, _ in inputs.values())):
-        cached.unpersist()
+        scores = list(pool.map(fold_scores, [(fold, name) for fold in range(k) for name in fits]))
+    return stored(reduce(DataFrame.unionByName, scores), f"{book.name}_held_out")
+
+
+def run_stratified_cross_validation(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """For each fold, refit preprocessing and all three models on the other
+    folds and score the held-out fold; report mean and population deviation."""
+    train = split_book(spark, tables_dir).filter(F.col("split") == "train")
+    scores = held_out_scores(train, spec.CODED_BOOK, FITS, k)
     keys = ["model_name", "fold"]
-    mets = E.classification_metrics(allp, keys, spec.LABEL, "pd").join(
-        E.roc_auc(allp, keys, spec.LABEL, "pd").select(*keys, F.col("auc").alias("roc_auc")), keys
+    mets = E.classification_metrics(scores, keys, spec.LABEL, "pd").join(
+        E.roc_auc(scores, keys, spec.LABEL, "pd").select(*keys, F.col("auc").alias("roc_auc")), keys
     )
     long = mets.unpivot(keys, CV_METRICS, "metric", "value")
     return long.groupBy("model_name", "metric").agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"))
@@ -217,6 +231,87 @@ def run_train_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+RETAIL_POLICY = RiskPolicy(low_cutoff=0.15, medium_cutoff=0.40)
+
+
+def run_retail_credit_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and save the retail default model, then score and decide every clean loan of the retail book."""
+    book = prepared(split_retail_book(spark, tables_dir), spec.RETAIL_BOOK)
+    bundle = TR.ScoringBundle.fit(book.rows.filter(F.col("split") == "train"), book.prep)
+    bundle.save(spark, new_output_path(spark, "retail_bundle"))
+    scored = TR.positive_probability(bundle.pipeline.transform(book.rows))
+    return apply_risk_policy(scored, "pd", RETAIL_POLICY, score_digits=2).select(
+        spec.RETAIL_ID,
+        "split",
+        F.col(spec.LABEL).cast("int").alias(spec.LABEL),
+        F.bround("pd", 4).alias("estimated_pd"),
+        "risk_score",
+        "risk_tier",
+        "decision",
+    )
+
+
+RETAIL_FITS = {
+    TR.LOGISTIC: TR.fit_logistic,
+    TR.FOREST: partial(TR.fit_forest, trees=200, depth=4, id_col=spec.RETAIL_ID),
+    TR.BOOSTED: partial(
+        TR.fit_boosted, depth=3, rate=0.05, row_share=0.8, feature_share=0.8, id_col=spec.RETAIL_ID
+    ),
+}
+
+
+def compare_models(split_rows: DataFrame, layout: spec.BookLayout, fits: dict[str, Callable]) -> DataFrame:
+    """One row per model of a book: cross-validated AUC on the train rows, and metrics on the test rows."""
+    book = prepared(split_rows, layout)
+    train_vec, test_vec = TR.with_vector(book.train), TR.with_vector(book.test)
+    keep = [layout.id_col, spec.LABEL]
+    with ThreadPoolExecutor(max_workers=len(fits)) as pool:
+        models = dict(zip(fits, pool.map(lambda fit: fit(train_vec), fits.values())))
+    tested = stored(
+        reduce(
+            DataFrame.unionByName,
+            [TR.predict_pd(m, test_vec, keep).withColumn("model_name", F.lit(name)) for name, m in models.items()],
+        ),
+        f"{layout.name}_test_scores",
+    )
+    folds = held_out_scores(book.rows.filter(F.col("split") == "train"), layout, fits)
+    board = E.model_leaderboard(tested.withColumn("fold", F.lit(0)), score_col="pd").drop("cv_auc_mean", "cv_auc_std")
+    cv = E.roc_auc(folds, ["model_name", "fold"], score_col="pd").groupBy("model_name").agg(
+        F.avg("auc").alias("cv_auc_mean"), F.stddev_pop("auc").alias("cv_auc_std")
+    )
+    sizes = book.rows.agg(
+        count_if(F.col("split") == "train").alias("n_train"), count_if(F.col("split") == "test").alias("n_test")
+    ).first()
+    return board.join(cv, "model_name").join(E.average_precision(tested, score_col="pd"), "model_name").select(
+        F.lit(layout.name).alias("dataset"),
+        "model_name",
+        F.lit(sizes.n_train).cast("long").alias("n_train"),
+        F.lit(sizes.n_test).cast("long").alias("n_test"),
+        F.lit(book.prep.width).alias("n_features"),
+        "cv_auc_mean",
+        "cv_auc_std",
+        "accuracy",
+        "precision",
+        "recall",
+        "f1",
+        F.col("auc").alias("roc_auc"),
+        "average_precision",
+        "brier",
+        "auc_rank",
+    )
+
+
+def run_model_comparison_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three default models on each labelled book, side by side; the books' rows are never pooled."""
+    books = [
+        (split_book(spark, tables_dir), spec.CODED_BOOK, FITS),
+        (split_retail_book(spark, tables_dir), spec.RETAIL_BOOK, RETAIL_FITS),
+    ]
+    with ThreadPoolExecutor(max_workers=len(books)) as pool:
+        coded, retail = pool.map(lambda book: compare_models(*book), books)
+    return coded.unionByName(retail)
+
+
 def run_model_bundle_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every valid book record with the in-memory bundle and with the
     bundle reloaded (and verified) from storage."""

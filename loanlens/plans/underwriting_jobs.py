@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loanlens.functions.columns import count_if, utc_date
 from loanlens.operators import underwriting as U
+from loanlens.operators.decisions import SERVED_POLICY, apply_risk_policy
+from loanlens.operators.evaluation import roc_auc
+from loanlens.operators.identity import identity_checks
+from loanlens.operators.training import fit_scorer
 from loanlens.plans.sql_text import DISTINCT_APPS, strip
-from loanlens.session import new_output_path
+from loanlens.session import new_output_path, stored
 from loanlens.sources.tables import Tables
 
 
@@ -183,54 +193,86 @@ WHERE rn = 1
 """
 
 
-def run_underwrite_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct application through the whole flow: identity gate, bank,
-    income and debt analysis, features, PD and decision.
+def granted_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applications with a known outcome and all features, as they stood at submission: the underwriting model's book."""
+    t = Tables(spark, tables_dir)
+    outcomes = t.loan_outcomes.where(F.col("defaulted").isin(0, 1)).select("application_id", "observed_at", "defaulted")
+    apps = t.applications.join(outcomes, "application_id")
+    known = U.assessed_at_submission(apps, t.bureau_reports, t.bank_months, t.obligations).select(
+        "application_id", "submitted_at", "observed_at", "defaulted", *U.FEATURE_COLUMNS
+    )
+    return stored(known, "granted_applications").where(U.with_all_features())
 
-    Identity FAIL halts (REJECT, no PD); identity MANUAL_REVIEW queues (no PD);
-    an application missing a scorecard input goes to manual review (no PD);
-    the rest get a PD from the scorecard and the served risk policy.
-    """
-    from pyspark.sql import functions as F
 
-    from loanlens.operators import identity as I
-    from loanlens.operators.decisions import UNDERWRITING_SCORECARD, apply_risk_policy
+def run_underwriting_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each quarter, fit the underwriting model on the outcomes known before it and compare its scores of the
+    quarter's applications with what became of them."""
+    return walk_forward(granted_applications(spark, tables_dir))
 
-    t = Tables(spark, tables_dir)
-    apps = t.applications
-    ident = I.identity_checks(apps, t.pan_registry, t.kyc_results, t.bank_months, t.otp_sessions, t.otp_attempts)
-    features = U.credit_feature_table(apps, t.bureau_reports, t.bank_months, t.obligations)
-    income = U.income_verification(apps, U.bank_statement_summary(t.bank_months)).select(
-        "application_id", F.col("status").alias("income_status")
+
+def walk_forward(book: DataFrame) -> DataFrame:
+    """One row per UTC quarter with submissions: sizes, mean PD, AUC, and what the approved loans did. The four
+    measures are null where the rows known by then lack a class."""
+    submitted, observed = utc_date("submitted_at"), utc_date("observed_at")
+    book = book.withColumn("quarter", F.trunc(submitted, "quarter"))
+    sizes = book.groupBy("quarter").agg(
+        F.count(F.lit(1)).alias("n_test"), count_if(F.col("defaulted") == 1).alias("test_defaults")
+    )
+
+    def quarter_scores(quarter: date) -> tuple[int, DataFrame]:
+        train = book.where((submitted < F.lit(quarter)) & (observed < F.lit(quarter)))
+        scorer = fit_scorer(train, U.APPLICATION_BOOK)
+        pd = scorer.pd() if scorer else F.lit(None).cast("double")
+        return train.count(), book.where(F.col("quarter") == F.lit(quarter)).select("quarter", "defaulted", pd.alias("pd"))
+
+    # One fit per calendar quarter: their number follows the years covered, not the rows.
+    quarters = [r.quarter for r in sizes.select("quarter").sort("quarter").collect()]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        fitted = list(pool.map(quarter_scores, quarters))
+    known = book.sparkSession.createDataFrame(
+        [(q, n) for q, (n, _) in zip(quarters, fitted)], "quarter date, n_train long"
     )
-    debt = U.debt_analysis(apps, t.obligations).select(
-        "application_id", "projected_dti", F.col("band").alias("debt_band"), F.col("error").alias("debt_error")
+    scores = reduce(DataFrame.unionByName, [s for _, s in fitted], book.select("quarter", "defaulted", F.lit(0.0).alias("pd")).limit(0))
+    scores = scores.where(F.col("pd").isNotNull())
+    approved = F.col("pd") < SERVED_POLICY.low_cutoff
+    results = scores.groupBy("quarter").agg(
+        F.avg("pd").alias("mean_pd"),
+        count_if(approved).alias("approved"),
+        F.avg(F.when(approved, F.col("defaulted"))).alias("approved_default_rate"),
     )
-    card = UNDERWRITING_SCORECARD
-    j = (
-        ident.select("application_id", F.col("status").alias("identity_status"), F.col("issues").alias("identity_issues"))
-        .join(features, "application_id")
-        .join(income, "application_id")
-        .join(debt, "application_id")
+    auc = roc_auc(scores, ["quarter"], score_col="pd").select("quarter", F.col("auc").alias("roc_auc"))
+    return sizes.join(known, "quarter").join(results, "quarter", "left").join(auc, "quarter", "left").select(
+        "quarter", "n_train", "n_test", "test_defaults", "mean_pd", "roc_auc", "approved", "approved_default_rate"
     )
-    has_inputs = F.lit(True)
-    for f in card.features:
-        has_inputs = has_inputs & F.col(f).isNotNull()
+
+
+def run_underwrite_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct application through the whole flow: identity gate, bank,
+    income and debt analysis, features, PD and decision.
+
+    The PD comes from a logistic model fitted on all granted loans with a known outcome. Identity FAIL halts
+    (REJECT, no PD); identity MANUAL_REVIEW queues (no PD); an application that lacks a feature, or any while no
+    model can be fitted, goes to manual review (no PD); the rest follow the served risk policy.
+    """
+    t = Tables(spark, tables_dir)
+    scorer = fit_scorer(granted_applications(spark, tables_dir), U.APPLICATION_BOOK)
+    pd = scorer.pd() if scorer else F.lit(None).cast("double")
+    identity = identity_checks(
+        t.applications, t.pan_registry, t.kyc_results, t.bank_months, t.otp_sessions, t.otp_attempts
+    ).select("application_id", F.col("status").alias("identity_status"), F.col("issues").alias("identity_issues"))
+    assessed = U.assessed_applications(t.applications, t.bureau_reports, t.bank_months, t.obligations)
+    assessed = assessed.select("application_id", "income_status", "debt_band", "debt_error", "projected_dti", *U.FEATURE_COLUMNS)
+    # Stored first, so that the model's terms read finished columns instead of repeating how each is computed.
+    files = stored(identity.join(assessed, "application_id"), "assessed_applications")
     outcome = (
         F.when(F.col("identity_status") == "FAIL", "IDENTITY_FAIL")
         .when(F.col("identity_status") == "MANUAL_REVIEW", "IDENTITY_REVIEW")
-        .when(~has_inputs, "MISSING_INPUT")
-        .otherwise("SCORED")
-    )
-    staged = j.withColumn("outcome", outcome).withColumn(
-        "estimated_pd", F.when(F.col("outcome") == "SCORED", card.pd())
-    )
-    decided = apply_risk_policy(staged)
-    decision = (
-        F.when(F.col("outcome") == "IDENTITY_FAIL", "REJECT")
-        .when(F.col("outcome") == "SCORED", F.col("decision"))
-        .otherwise("MANUAL REVIEW")
+        .when(~U.with_all_features(), "MISSING_INPUT")
+        .otherwise("SCORED" if scorer else "NO_MODEL")
     )
+    staged = files.withColumn("outcome", outcome)
+    scored = F.col("outcome") == "SCORED"
+    decided = apply_risk_policy(staged.withColumn("estimated_pd", F.when(scored, pd)))
     return decided.select(
         "application_id",
         "outcome",
@@ -240,9 +282,9 @@ def run_underwrite_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
         "debt_band",
         "debt_error",
         "projected_dti",
-        *[c for c in U.FEATURE_COLUMNS],
-        F.when(F.col("outcome") == "SCORED", F.bround("estimated_pd", 6)).alias("estimated_pd"),
-        F.when(F.col("outcome") == "SCORED", F.col("risk_score")).alias("risk_score"),
-        F.when(F.col("outcome") == "SCORED", F.col("risk_tier")).alias("risk_tier"),
-        decision.alias("decision"),
+        *U.FEATURE_COLUMNS,
+        F.bround("estimated_pd", 6).alias("estimated_pd"),
+        "risk_score",
+        "risk_tier",
+        F.when(F.col("outcome") == "IDENTITY_FAIL", "REJECT").when(scored, F.col("decision")).otherwise("MANUAL REVIEW").alias("decision"),
     )

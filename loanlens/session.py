@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(
@@ -49,6 +49,13 @@ def new_output_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/loanlens/{name}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The frame written to the work folder and read back: later steps start from its files, also after lost executors."""
+    path = new_output_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path is a folder, on whatever file system it names."""
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

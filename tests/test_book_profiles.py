@@ -14,6 +14,7 @@ CASES = [
     (BP.run_class_balance, BP.CLASS_BALANCE_SQL),
     (BP.run_dataset_comparison, BP.DATASET_COMPARISON_SQL),
     (BP.run_numeric_summary, BP.NUMERIC_SUMMARY_SQL),
+    (BP.run_coded_numeric_profile, BP.CODED_NUMERIC_PROFILE_SQL),
     (BP.run_category_frequencies, BP.CATEGORY_FREQUENCIES_SQL),
     (BP.run_default_rate_by_category, BP.DEFAULT_RATE_BY_CATEGORY_SQL),
     (BP.run_histogram, BP.HISTOGRAM_SQL),
