@@ -51,6 +51,14 @@ def test_compression_bands_reject_what_the_base_rules_miss(spark):
     assert not row.base_failed and row.compression > 6 and not row.kept
 
 
+def test_clean_texts_stay_whatever_is_left_for_their_last_chunk(spark):
+    draw = random.Random(5)
+    prose = " ".join(draw.choices([a + b for a in ("re", "un", "inter", "over") for b in ("stand", "view", "act", "look", "turn", "call")], k=3000))
+    lengths = [4096 * n + rest for n in (1, 2, 3) for rest in (-1, 0, 1, 7, 20, 21, 300, 1023, 1024, 1025)]
+    docs = spark.createDataFrame([(n, prose[:n]) for n in lengths], "doc_id long, text string")
+    assert {r.doc_id for r in quality_statistics(docs).collect() if r.kept} == set(lengths)
+
+
 def targets_by_resharing(sizes: list[int]) -> list[float]:
     weights = [(3, 1, 2)[i % 3] for i in range(len(sizes))]
     fixed: dict[int, float] = {}
