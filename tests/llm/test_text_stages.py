@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 import re
@@ -37,7 +38,7 @@ def test_quality_statistics_match_the_rules(spark):
         want = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), repeats, failed)
         assert tuple(got[i])[1:7] == want
         assert not (failed and got[i].kept)
-    assert got[5].kept and not got[6].kept
+    assert got[5].kept and not got[6].kept and not got[texts.index(noise)].kept
     kept = good_documents(docs)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {i for i, r in got.items() if r.kept}
@@ -51,6 +52,29 @@ def test_compression_bands_reject_what_the_base_rules_miss(spark):
     assert not row.base_failed and row.compression > 6 and not row.kept
 
 
+def test_encoded_noise_goes_and_prose_of_its_length_stays(spark):
+    draw = random.Random(7)
+    # Made up: random bytes as base64 and hexadecimal text, cut into words.
+    coded = {"base64": base64.b64encode(draw.randbytes(40_000)).decode(), "hex": draw.randbytes(40_000).hex()}
+    noise = {kind: " ".join(text[i : i + 12] for i in range(0, len(text), 12)) for kind, text in coded.items()}
+    # The introduction of the GNU General Public License, as ordinary prose.
+    prose = (
+        "The licenses for most software and other practical works are designed to take away your freedom to share and change the works. "
+        "By contrast, the General Public License is intended to guarantee your freedom to share and change all versions of a program, "
+        "to make sure it remains free software for all its users. When we speak of free software, we are referring to freedom, not price. "
+        "Our licenses are designed to make sure that you have the freedom to distribute copies of free software (and charge for them if "
+        "you wish), that you receive source code or can get it if you want it, that you can change the software or use pieces of it in new "
+        "free programs, and that you know you can do these things. To protect your rights, we need to prevent others from denying you these "
+        "rights or asking you to surrender the rights. Therefore, you have certain responsibilities if you distribute copies of the software, "
+        "or if you modify it: responsibilities to respect the freedom of others."
+    )
+    lengths = (300, 500, 866, 1024, 2166, 4096, 5000, 40_000)
+    rows = [(f"{kind} {n}", text[:n], False) for kind, text in noise.items() for n in lengths]
+    rows += [(f"prose {n}", prose[:n], True) for n in (150, 300, 500, 866)]
+    got = quality_statistics(spark.createDataFrame(rows, "doc_id string, text string, wanted boolean")).collect()
+    assert {r.doc_id: r.kept for r in got} == {name: wanted for name, _, wanted in rows}
+
+
 def test_clean_texts_stay_whatever_is_left_for_their_last_chunk(spark):
     draw = random.Random(5)
     prose = " ".join(draw.choices([a + b for a in ("re", "un", "inter", "over") for b in ("stand", "view", "act", "look", "turn", "call")], k=3000))
