@@ -1,13 +1,15 @@
-"""Licence notices in texts, found by comparing passages with licence templates.
+"""Licence notices in texts, found by comparing runs of words with licence templates.
 
-A passage and a template are alike by the Dice coefficient of their word bigrams. Two sets of very different size
-can't reach the limit, so each passage meets only the templates of its own size.
+A run and a template are alike by the Dice coefficient of their word bigrams. Runs may begin and end anywhere, so
+line ends, comment marks and the rest of a sentence don't hide a notice. The best ones begin and end with a bigram
+of the template, and only those are compared.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -60,8 +62,9 @@ TEMPLATES = (
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
-# Notices are sentences or lines; licence texts run over several lines up to an empty one.
-SENTENCE_END, PARAGRAPH_END = r"\n|(?<=[.!?])\x20+", r"\n\s*\n"
+# A word with what stands between it and the next one.
+WORD = "[A-Za-z0-9]+[^A-Za-z0-9]*"
+RUNS = "array<struct<dice: double, first: int, last: int>>"
 NOTICES = "array<struct<dice: double, licence: string, passage: string>>"
 
 
@@ -93,44 +96,78 @@ def _template(name: str, text: str) -> Column:
     return F.struct(F.lit(name).alias("licence"), F.array(*map(F.lit, pairs)).alias("pairs"), F.lit(len(pairs)).alias("size"))
 
 
-def _words(passage: Column) -> Column:
-    """Lower-cased words; punctuation counts as a space."""
-    return F.split(F.trim(F.regexp_replace(F.lower(passage), "[^a-z0-9]+", " ")), " ")
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, also where ``use`` repeats it or loops over it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _has_any(text: Column, words: list[str]) -> Column:
-    """Whether the lower-cased text contains any of the words; as an array's element it is lower-cased once."""
-    return F.exists(F.array(F.lower(text)), lambda lowered: reduce(Column.__or__, (lowered.contains(w) for w in words), F.lit(False)))
+    """Whether the lower-cased text contains any of the words."""
+    return _with(F.lower(text), lambda lowered: reduce(Column.__or__, (lowered.contains(w) for w in words), F.lit(False)))
 
 
-def _notices(passages: Column, templates: tuple[tuple[str, str], ...]) -> Column:
-    """Templates that passages resemble, as an array of ``NOTICES``."""
+def _runs(hits: Column, template: Column) -> Column:
+    """Runs that resemble the template, as an array of ``RUNS``; of overlapping ones only the best.
+
+    ``hits`` are the text's bigrams that the template has, in order, with their places in the text.
+    """
+    size = template["size"]
+    least = F.ceil(size * NARROWEST).cast("int")
+
+    def from_hit(first: Column, index: Column) -> Column:
+        def to_hit(last: Column, more: Column) -> Column:
+            both = size + last["at"] - first["at"] + 1
+            shared = lambda: F.size(F.array_distinct(F.slice(hits, index + 1, least + more)["pair"]))
+            dice = F.when(2 * (least + more) >= MIN_DICE * both, 2 * shared() / both)
+            return F.struct(dice.alias("dice"), first["at"].alias("first"), last["at"].alias("last"))
+
+        # More hits than this lie in no run that is short enough.
+        lasts = F.slice(hits, index + least, F.ceil(size / NARROWEST).cast("int") - least + 1)
+        return F.array_max(F.filter(F.transform(lasts, to_hit), lambda run: run["dice"] >= MIN_DICE))
+
+    def add(chosen: Column, run: Column) -> Column:
+        apart = F.forall(chosen, lambda other: (other["last"] < run["first"]) | (run["last"] < other["first"]))
+        return F.when(apart, F.concat(chosen, F.array(run))).otherwise(chosen)
+
+    found = F.sort_array(F.filter(F.transform(hits, from_hit), lambda run: run.isNotNull()).cast(RUNS), asc=False)
+    return F.when(F.size(hits) >= least, F.aggregate(found, F.array().cast(RUNS), add)).otherwise(F.array().cast(RUNS))
+
+
+def _notices(text: Column, templates: tuple[tuple[str, str], ...]) -> Column:
+    """Templates that runs of the text's words resemble, as an array of ``NOTICES``."""
     table = F.array(*(_template(*t) for t in templates))
+    every_pair = sorted({pair for _, template in templates for pair in _pairs(template)})
+
+    def passage(parts: Column, run: Column) -> Column:
+        # A bigram's last word is one further on; marks after the last word go, save those that touch it.
+        return F.regexp_replace(F.array_join(F.slice(parts, run["first"] + 1, run["last"] - run["first"] + 2), ""), r"\s[^A-Za-z0-9]*$", "")
+
+    def compared(parts: Column, hits: Column) -> Column:
+        def of_template(t: Column) -> Column:
+            own = F.filter(hits, lambda hit: F.array_contains(t["pairs"], hit["pair"]))
+            notice = lambda run: F.struct(run["dice"].alias("dice"), t["licence"].alias("licence"), passage(parts, run).alias("passage"))
+            return F.transform(_with(own, lambda own: _runs(own, t)), notice)
+
+        return F.flatten(F.transform(table, of_template))
 
-    def compared(passage: Column) -> Column:
-        words, text = passage["words"], passage["text"]
-        size = F.size(words) - 1
-        pairs = F.zip_with(F.slice(words, 1, size), F.slice(words, 2, size), lambda a, b: F.concat_ws(" ", a, b))
-        fitting = F.filter(table, lambda t: (size >= t["size"] * NARROWEST) & (t["size"] >= size * NARROWEST))
-        dice = lambda t: 2 * F.size(F.array_intersect(t["pairs"], pairs)) / (size + t["size"])
-        scored = F.transform(fitting, lambda t: F.struct(dice(t).alias("dice"), t["licence"].alias("licence"), text.alias("passage")))
-        return F.when(size > 0, F.filter(scored, lambda n: n["dice"] >= MIN_DICE)).otherwise(F.array().cast(NOTICES))
+    def hits(parts: Column) -> Column:
+        words = F.transform(parts, lambda part: F.lower(F.regexp_replace(part, "[^A-Za-z0-9]+", "")))
+        pairs = _with(words, lambda w: F.zip_with(w, F.slice(w, 2, F.greatest(F.size(w), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b)))
+        return F.filter(F.transform(pairs, lambda pair, at: F.struct(pair.alias("pair"), at.alias("at"))), lambda hit: hit["pair"].isin(every_pair))
 
-    return F.flatten(F.transform(F.transform(passages, lambda p: F.struct(_words(p).alias("words"), p.alias("text"))), compared))
+    parts = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+    return _with(parts, lambda parts: _with(hits(parts), lambda found: compared(parts, found)))
 
 
 def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
     """``(doc_id, licence, dice, notices)`` for every row, in one pass without a shuffle.
 
-    ``notices`` lists every template that a sentence, a line or a paragraph of several lines resembles by 0.75 or
-    more, best first; ``licence`` and ``dice`` are those of the best one, null where there is none. Ties go to the
+    ``notices`` lists every template that some run of words resembles by 0.75 or more, with that passage, best first; ``licence`` and ``dice`` are those of the best one, null where there is none. Ties go to the
     later name. A search for a few long words spares most texts the comparison and loses none. Null counts as empty. Other columns of ``docs`` play no part.
     """
     needed = needed_words(templates)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    several_lines = F.filter(F.split("text", PARAGRAPH_END), lambda p: p.contains("\n"))
-    passages = F.filter(F.concat(F.split("text", SENTENCE_END), several_lines), lambda p: _has_any(p, needed))
-    notices = F.when(_has_any(F.col("text"), needed), F.sort_array(_notices(passages, templates), asc=False)).otherwise(F.array().cast(NOTICES))
+    notices = F.when(_has_any(F.col("text"), needed), F.sort_array(_notices(F.col("text"), templates), asc=False)).otherwise(F.array().cast(NOTICES))
     found = rows.select("doc_id", notices.alias("notices"))
     best = F.get("notices", F.lit(0))
     return found.select("doc_id", best["licence"].alias("licence"), best["dice"].alias("dice"), "notices")
