@@ -21,8 +21,10 @@ RULES = (
 )
 # Levels of a path that get nodes of their own; what lies deeper is one segment.
 LEVELS = 4
-# A node with more different segments below it than this has a variable there.
+# A node with more different segments below it than this has a variable there. Those without a verdict then share
+# a wildcard of their own, which no path contains.
 MAX_BRANCHES = 12
+UNJUDGED = "?"
 # Branches differ if their blocked shares lie further apart than this many standard deviations.
 DEVIATIONS = 2.0
 # A template counts as if it had this many more addresses, half of them blocked; without evidence it is allowed.
@@ -59,9 +61,9 @@ def path_shape(path: Column) -> Column:
 def path_templates(shapes: DataFrame) -> DataFrame:
     """``(host, shape, template)`` from ``(host, shape, judged, blocked)``, one row per host and shape.
 
-    Going down from the host, a segment becomes ``*`` where its node has too many different ones, or where its
-    branch is blocked about as often as all judged branches of the node together. Branches without a verdict say
-    nothing about likeness and keep their name.
+    Going down from the host, a segment becomes ``*`` where its branch is blocked about as often as all judged
+    branches of the node together. Branches without a verdict say nothing about likeness: they never join judged
+    ones, however many there are. They keep their name, or become ``?`` where the node has too many branches.
     """
     tree = shapes.withColumn("template", F.lit(""))
     for level in range(LEVELS):
@@ -74,8 +76,9 @@ def path_templates(shapes: DataFrame) -> DataFrame:
         share = F.try_divide("all_blocked", "all_judged")
         distance = F.abs(F.try_divide("blocked", "judged") - share)
         alike = (F.col("judged") > 0) & (distance <= DEVIATIONS * F.sqrt(F.try_divide(share * (1 - share), "judged")))
-        wild = F.coalesce((F.col("branches") > MAX_BRANCHES) | ((F.col("branches") > 1) & alike), F.lit(False))
-        named = branches.join(nodes, ["host", "template"], "left").withColumn("next", F.concat("template", F.lit("/"), F.when(wild, "*").otherwise(F.col("segment"))))
+        unjudged = (F.col("judged") == 0) & (F.col("branches") > MAX_BRANCHES)
+        general = F.when((F.col("branches") > 1) & alike, "*").when(unjudged, UNJUDGED).otherwise(F.col("segment"))
+        named = branches.join(nodes, ["host", "template"], "left").withColumn("next", F.concat("template", F.lit("/"), general))
         named = named.select("host", "template", "segment", "next")
         tree = tree.withColumn("segment", segment).join(named, ["host", "template", "segment"], "left")
         tree = tree.select("host", "shape", "judged", "blocked", F.coalesce("next", "template").alias("template")).checkpoint()
