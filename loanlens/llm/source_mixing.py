@@ -57,14 +57,27 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
     return ranked.select("source", "source_size", "place", target.alias("target"))
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``(row, doc)``: every row of ``docs`` whole, with a number that is written down and so stays the same."""
+    return docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[docs[c] for c in docs.columns]).alias("doc")).checkpoint()
+
+
 def mixing_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = SEED) -> DataFrame:
-    """``(doc_id, source, size, source_size, place, target, start, draws)`` for every row of ``docs``.
+    """``(doc_id, source, size, source_size, place, target, start, draws)`` for every row of ``docs``; see ``row_plan``."""
+    rows = docs.select(F.lit(0).alias("row"), F.struct(id_col, text_col, source_col).alias("doc"))
+    return row_plan(rows, id_col, text_col, source_col, seed).drop("row")
+
+
+def row_plan(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = SEED) -> DataFrame:
+    """``(row, doc_id, source, size, source_size, place, target, start, draws)`` for every row of ``(row, doc)``.
 
     ``draws`` says how often the mix takes the document: whenever its middle word lies before the target on
     its source's line. So each source misses its target by half a document at most.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
-    rows = rows.withColumn("key", F.xxhash64(F.lit(seed), "doc_id")).checkpoint()
+    doc_id, source, text = (F.col("doc")[c] for c in (id_col, source_col, text_col))
+    # The text is part of the key, so that rows without an id or with the same one are spread and ordered too.
+    key = F.xxhash64(F.lit(seed), doc_id, text)
+    rows = rows.select("row", doc_id.alias("doc_id"), source.alias("source"), word_count(text).alias("size"), key.alias("key")).checkpoint()
     stretches = max(1, -(-rows.count() // STRETCH_ROWS))
     rows = rows.withColumn("stretch", F.pmod(F.shiftrightunsigned("key", 20), F.lit(stretches)))
     totals = rows.groupBy("source", "stretch").agg(F.sum("size").alias("words")).checkpoint()
@@ -78,7 +91,7 @@ def mixing_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     placed = placed.withColumn("start", F.col("offset") + F.coalesce(F.sum("size").over(inside), F.lit(0)))
     middle = F.col("start") + F.col("size") / 2
     draws = sum(((middle + F.col("source_size") * k < F.col("target")).cast("int") for k in range(MAX_REPEATS)), F.lit(0))
-    return placed.select("doc_id", "source", "size", "source_size", "place", "target", "start", draws.alias("draws"))
+    return placed.select("row", "doc_id", "source", "size", "source_size", "place", "target", "start", draws.alias("draws"))
 
 
 @lru_cache(maxsize=100_000)
@@ -109,10 +122,15 @@ def deal_blocks(places: np.ndarray, blocks: np.ndarray, quota: tuple[int, ...],
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = SEED) -> DataFrame:
     """``docs`` as the mix takes them: a row for each time, all columns unchanged, shuffled within shards.
 
-    Documents that the mix leaves out are absent, those above their source's size appear twice. A row without an
-    id can't be told from others like it and is left out.
+    Documents that the mix leaves out are absent, those above their source's size appear twice.
     """
-    plan = mixing_plan(docs, id_col, text_col, source_col, seed).where("draws > 0 and doc_id is not null").dropDuplicates(["doc_id"]).checkpoint()
+    rows = numbered(docs)
+    return mixed_rows(rows, row_plan(rows, id_col, text_col, source_col, seed).checkpoint(), seed).select("doc.*")
+
+
+def mixed_rows(rows: DataFrame, plan: DataFrame, seed: int = SEED) -> DataFrame:
+    """``(row, doc)`` as the mix takes them, from all such rows and their checkpointed ``row_plan``."""
+    plan = plan.where("draws > 0")
     quotas = {r.place: -(-int(r.target) // BLOCK_WORDS) + 1 for r in plan.groupBy("place").agg(F.max("target").alias("target")).collect()}
     quota = tuple(quotas.get(place, 0) for place in range(max(quotas, default=0) + 1))
     shards = max(1, round(sum(quota) * BLOCK_WORDS / SHARD_WORDS))
@@ -120,13 +138,13 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def run(parts: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             blocks = np.minimum(part.middle.to_numpy() // BLOCK_WORDS, np.array(quota)[part.place] - 1)
-            yield part[["taken_id"]].assign(shard=deal_blocks(part.place.to_numpy(), blocks, quota, shards, seed), turn=part.turn)
+            yield part[["taken", "order"]].assign(shard=deal_blocks(part.place.to_numpy(), blocks, quota, shards, seed))[["taken", "shard", "order"]]
 
     turn = F.explode(F.sequence(F.lit(0), F.col("draws") - 1)).alias("turn")
-    draws = plan.select(F.col("doc_id").alias("taken_id"), "place", "start", "size", "source_size", turn)
+    draws = plan.select(F.col("row").alias("taken"), "doc_id", "place", "start", "size", "source_size", turn)
     draws = draws.withColumn("middle", (F.col("start") + F.col("size") / 2 + F.col("turn") * F.col("source_size")).cast("long"))
-    id_type = docs.schema[id_col].dataType.simpleString()
-    dealt = draws.mapInPandas(run, f"taken_id {id_type}, shard long, turn int")
-    taken = docs.join(dealt, docs[id_col] == dealt["taken_id"])
-    order = F.xxhash64(F.lit(seed + 1), dealt["taken_id"], dealt["turn"])
-    return taken.repartition(shards, dealt["shard"]).sortWithinPartitions(dealt["shard"], order).select(*[docs[c] for c in docs.columns])
+    # Row numbers may differ between runs; places on the line don't.
+    draws = draws.withColumn("order", F.xxhash64(F.lit(seed + 1), "doc_id", "place", "middle"))
+    dealt = draws.mapInPandas(run, "taken long, shard long, order long")
+    mixed = rows.join(dealt, F.col("row") == F.col("taken"))
+    return mixed.repartition(shards, "shard").sortWithinPartitions("shard", "order").select("row", "doc")

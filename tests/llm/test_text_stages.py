@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from loanlens.llm.byte_pair_encoding import encoded
 from loanlens.llm.quality_rules import good_documents, quality_statistics
+from loanlens.llm.queries import run_source_mix
 from loanlens.llm.source_mixing import deal_blocks, mixed_documents, mixing_plan
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -118,6 +119,18 @@ def test_mix_meets_its_targets_and_repeats_itself(spark):
     assert mixing_plan(docs.limit(0)).count() == mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_mix_takes_rows_without_an_id_and_rows_that_share_one(spark, tmp_path):
+    rows = [(None if i % 3 == 0 else i % 3, f"text{i} " * (1 + i % 5), "abc"[i % 7 % 3]) for i in range(600)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    plan = mixing_plan(docs).toPandas()
+    mixed = mixed_documents(docs).toPandas()
+    assert len(mixed) == plan.draws.sum() and mixed.doc_id.isna().sum() == plan.draws[plan.doc_id.isna()].sum() > 0
+    assert mixed.text.nunique() == (plan.draws > 0).sum()
+    report = run_source_mix(spark, str(tmp_path)).toPandas()
+    assert len(report) == len(rows) and report.taken.sum() == mixed.text.str.split().str.len().sum()
+
+
 def test_shards_share_every_source_and_all_blocks_once():
     quota = (500, 30, 0, 270)
     places = np.repeat(np.arange(4), quota)
