@@ -14,7 +14,7 @@ from loanlens.llm.licence_scan import licence_notices
 from loanlens.llm.near_duplicates import near_duplicates
 from loanlens.llm.quality_rules import quality_statistics
 from loanlens.llm.secret_scan import KINDS, secret_spans
-from loanlens.llm.source_mixing import mixing_plan
+from loanlens.llm.source_mixing import mixed_rows, numbered, row_plan, word_count
 from loanlens.llm.toxicity import toxicity_scores, train
 from loanlens.llm.url_filter import url_verdicts
 from loanlens.sources.tables import read_table
@@ -28,9 +28,13 @@ def vocabulary_path(folder: str | None = None) -> str:
 
 
 def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per document: its words, its source's words and target, and the words that the mix takes of it."""
-    plan = mixing_plan(read_table(spark, tables_dir, "documents"))
-    return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("draws")).alias("taken"), "source", "draws")
+    """Per document: its words, its source's words and target, and the words of it that are in the mix."""
+    rows = numbered(read_table(spark, tables_dir, "documents").select("doc_id", "source", "text"))
+    plan = row_plan(rows).checkpoint()
+    mixed = mixed_rows(rows, plan).select("row", word_count(F.col("doc.text")).alias("words"))
+    taken = mixed.groupBy("row").agg(F.sum("words").alias("taken"), F.count("*").cast("int").alias("times"))
+    found = plan.drop("draws").join(taken, "row", "left").na.fill(0, ["taken", "times"])
+    return found.select("doc_id", "size", "source_size", "target", "taken", "source", F.col("times").alias("draws"))
 
 
 def run_quality_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
