@@ -44,7 +44,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take each source's documents up to its target, some of them twice, shuffled within shards."""
-    return mixed_documents(docs)
+    return mixed_documents(docs, stored=True)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def vocabulary_path(folder: str | None = None) -> str:
 
 def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its words, its source's words and target, and the words of it that are in the mix."""
-    rows = numbered(read_table(spark, tables_dir, "documents").select("doc_id", "source", "text"))
+    rows = numbered(read_table(spark, tables_dir, "documents").select("doc_id", "source", "text"), stored=True)
     plan = row_plan(rows).checkpoint()
     mixed = mixed_rows(rows, plan).select("row", word_count(F.col("doc.text")).alias("words"))
     taken = mixed.groupBy("row").agg(F.sum("words").alias("taken"), F.count("*").cast("int").alias("times"))

@@ -57,9 +57,16 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
     return ranked.select("source", "source_size", "place", target.alias("target"))
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``(row, doc)``: every row of ``docs`` whole, with a number that is written down and so stays the same."""
-    return docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[docs[c] for c in docs.columns]).alias("doc")).checkpoint()
+def numbered(docs: DataFrame, stored: bool = False) -> DataFrame:
+    """``(row, doc)``: every row of ``docs`` whole, with a number that stays the same.
+
+    ``stored`` says that ``docs`` are the rows of Parquet files as they were read; their places there are the
+    numbers. Other rows are written down with theirs.
+    """
+    doc = F.struct(*[docs[c] for c in docs.columns]).alias("doc")
+    if stored:
+        return docs.select(F.xxhash64("_metadata.file_path").bitwiseXOR(F.col("_metadata.row_index")).alias("row"), doc)
+    return docs.select(F.monotonically_increasing_id().alias("row"), doc).checkpoint()
 
 
 def mixing_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = SEED) -> DataFrame:
@@ -119,12 +126,15 @@ def deal_blocks(places: np.ndarray, blocks: np.ndarray, quota: tuple[int, ...],
     return shard
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = SEED) -> DataFrame:
+def mixed_documents(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = SEED, stored: bool = False
+) -> DataFrame:
     """``docs`` as the mix takes them: a row for each time, all columns unchanged, shuffled within shards.
 
     Documents that the mix leaves out are absent, those above their source's size appear twice.
+    ``stored`` is that of ``numbered``.
     """
-    rows = numbered(docs)
+    rows = numbered(docs, stored)
     return mixed_rows(rows, row_plan(rows, id_col, text_col, source_col, seed).checkpoint(), seed).select("doc.*")
 
 

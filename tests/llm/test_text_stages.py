@@ -127,6 +127,7 @@ def test_mix_takes_rows_without_an_id_and_rows_that_share_one(spark, tmp_path):
     mixed = mixed_documents(docs).toPandas()
     assert len(mixed) == plan.draws.sum() and mixed.doc_id.isna().sum() == plan.draws[plan.doc_id.isna()].sum() > 0
     assert mixed.text.nunique() == (plan.draws > 0).sum()
+    assert len(mixed_documents(docs, stored=True).toPandas()) == len(mixed)
     report = run_source_mix(spark, str(tmp_path)).toPandas()
     assert len(report) == len(rows) and report.taken.sum() == mixed.text.str.split().str.len().sum()
 
