@@ -11,12 +11,14 @@ from loanlens.llm.byte_pair_encoding import encoded
 from loanlens.llm.chat_format import formatted_conversations, read_loss_text, read_turns
 from loanlens.llm.exact_duplicates import exact_duplicates
 from loanlens.llm.licence_scan import licence_notices
+from loanlens.llm.main_text import extracted_pages
 from loanlens.llm.near_duplicates import near_duplicates
 from loanlens.llm.quality_rules import quality_statistics
 from loanlens.llm.secret_scan import KINDS, secret_spans
 from loanlens.llm.source_mixing import mixed_rows, numbered, row_plan, word_count
 from loanlens.llm.toxicity import toxicity_scores, train
 from loanlens.llm.url_filter import url_verdicts
+from loanlens.llm.whitening import whitened_vectors
 from loanlens.sources.tables import read_table
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -90,6 +92,17 @@ def run_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted", "worst_sentence", "worst_score")
 
 
+def run_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: its article as plain text."""
+    return extracted_pages(read_table(spark, tables_dir, "pages"))
+
+
+def run_whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector and component: its whitened value. A deviation that 64 bits don't hold is null."""
+    out = whitened_vectors(read_table(spark, tables_dir, "embeddings"))
+    return out.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Per conversation: what can be read back from its formatted text, as counts and digests."""
     told = formatted_conversations(turns)
