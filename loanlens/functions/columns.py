@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters stripped from text ends: ASCII white space plus the no-break space.
-_WS = r"[\t\n\x{0B}\f\r \x{A0}]"
-STRIP_PATTERN = rf"^{_WS}+|{_WS}+$"
+WHITE_SPACE = r"[\t\n\x{0B}\f\r \x{A0}]"
+STRIP_PATTERN = rf"^{WHITE_SPACE}+|{WHITE_SPACE}+$"
 
 
 def strip_ws(col: Column | str) -> Column:

@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 JOB_MODULES = [
     "loanlens.plans.decision_reports",
     "loanlens.plans.model_evaluation",
+    "loanlens.plans.calibration_jobs",
     "loanlens.plans.score_monitoring",
     "loanlens.plans.book_profiles",
     "loanlens.plans.identity_jobs",
     "loanlens.plans.underwriting_jobs",
     "loanlens.plans.modelling",
     "loanlens.streaming.otp_stream",
+    "loanlens.streaming.otp_bursts",
     "loanlens.streaming.score_stream",
 ]
 

@@ -116,11 +116,16 @@ def obligation_totals(obligations: DataFrame) -> DataFrame:
     return o.groupBy("applicant_id").agg(F.sum("emi").alias("existing_emi_total"), F.count(F.lit(1)).alias("obligation_count"))
 
 
-def instalment(principal: Column, months: Column, annual_rate_pct: float = ANNUAL_RATE_PCT) -> Column:
-    """Level monthly instalment of an amortising loan, to 2 decimals."""
+def level_instalment(principal: Column, months: Column, annual_rate_pct: float = ANNUAL_RATE_PCT) -> Column:
+    """Level monthly instalment of an amortising loan, not rounded."""
     r = annual_rate_pct / 12 / 100
     growth = F.pow(F.lit(1.0 + r), months.cast("double"))
-    return F.bround(principal * F.lit(r) * growth / (growth - 1), 2)
+    return principal * F.lit(r) * growth / (growth - 1)
+
+
+def instalment(principal: Column, months: Column, annual_rate_pct: float = ANNUAL_RATE_PCT) -> Column:
+    """Level monthly instalment of an amortising loan, to 2 decimals."""
+    return F.bround(level_instalment(principal, months, annual_rate_pct), 2)
 
 
 def debt_measures(income: Column, principal: Column, months: Column, total: Column, annual_rate_pct: float = ANNUAL_RATE_PCT) -> dict[str, Column]:
@@ -183,12 +188,16 @@ def latest_application(apps: DataFrame) -> DataFrame:
     ).select("applicant_id", "_a.*")
 
 
-def completed_years(dob_text: Column, on_date: Column) -> Column:
-    """Completed years from a Y-M-D text date (1- or 2-digit month and day,
-    surrounding white space ignored) to ``on_date``; null when unparseable."""
+def birth_date(dob_text: Column) -> Column:
+    """The date of a Y-M-D text (1- or 2-digit month and day, surrounding white space ignored); null when unreadable."""
     t = strip_ws(dob_text)
     m = F.regexp_extract(t, r"^(\d{4})-(\d{1,2})-(\d{1,2})$", 0)
-    born = F.when(m != "", F.try_to_date(t, "yyyy-M-d"))
+    return F.when(m != "", F.try_to_date(t, "yyyy-M-d"))
+
+
+def completed_years(dob_text: Column, on_date: Column) -> Column:
+    """Completed years from a Y-M-D text date to ``on_date``; null when unreadable."""
+    born = birth_date(dob_text)
     before_birthday = (F.month(on_date) < F.month(born)) | (
         (F.month(on_date) == F.month(born)) & (F.dayofmonth(on_date) < F.dayofmonth(born))
     )

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens import spec
 from loanlens.operators import profiling as P
+from loanlens.operators.quality import clean_retail_rows
+from loanlens.operators.risk_bands import optimal_risk_bands
 from loanlens.session import new_output_path
 from loanlens.sources.tables import Tables
 
@@ -371,3 +373,8 @@ STATEMENT_PROBS = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
 def run_approx_statement_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.approx_quantiles(Tables(spark, tables_dir).bank_months, ["credits", "debits", "balance"], STATEMENT_PROBS)
+
+
+def run_optimal_risk_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bands of each numeric retail field whose default rates rise or fall steadily."""
+    return optimal_risk_bands(clean_retail_rows(Tables(spark, tables_dir).retail_loans), spec.RETAIL_NUMERIC)

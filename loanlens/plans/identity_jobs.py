@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.operators import identity as I
+from loanlens.operators.linkage import linked_applicants
 from loanlens.plans.sql_text import DISTINCT_APPS, LATEST_BANK_NAME, LATEST_KYC, OTP_AUDIT, consistent, norm, strip
 from loanlens.sources.tables import Tables
 
@@ -151,3 +152,8 @@ SELECT application_id,
        checks_run, issues, len(issues)::INTEGER AS n_issues
 FROM c
 """
+
+
+def run_linked_applicants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applicant ids that share identity details with others, in groups, for fraud review."""
+    return linked_applicants(Tables(spark, tables_dir).applications)

@@ -18,6 +18,7 @@ from loanlens.operators import explain as X
 from loanlens.operators import prep as PR
 from loanlens.operators import quality as Q
 from loanlens.operators import training as TR
+from loanlens.operators.approval_paths import approval_paths
 from loanlens.operators.decisions import RiskPolicy, apply_risk_policy
 from loanlens.session import new_output_path, stored
 from loanlens.sources import loan_book as LB
@@ -429,6 +430,15 @@ def run_reason_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.reason_codes(run_linear_shap(spark, tables_dir))
 
 
+def run_approval_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every applicant of the coded book that the logistic model rejects, the fewest changes that lead to approval."""
+    rows = stored(split_book(spark, tables_dir), "coded_split")
+    scorer = TR.fit_scorer(rows.where("split = 'train'"), spec.CODED_BOOK)
+    if scorer is None:
+        raise ValueError("the coded book needs clean rows of both classes")
+    return approval_paths(rows, scorer)
+
+
 def _label_case(field: str) -> str:
     whens = " ".join(
         f"WHEN '{code}' THEN '{label.replace(chr(39), chr(39) * 2)}'" for code, label in spec.CODE_LABELS[field].items()

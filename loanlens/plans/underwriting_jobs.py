@@ -14,6 +14,7 @@ from loanlens.operators import underwriting as U
 from loanlens.operators.decisions import SERVED_POLICY, apply_risk_policy
 from loanlens.operators.evaluation import roc_auc
 from loanlens.operators.identity import identity_checks
+from loanlens.operators.lending_value import expected_loss, loss_by_tier
 from loanlens.operators.training import fit_scorer
 from loanlens.plans.sql_text import DISTINCT_APPS, strip
 from loanlens.session import new_output_path, stored
@@ -288,3 +289,21 @@ def run_underwrite_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
         "risk_tier",
         F.when(F.col("outcome") == "IDENTITY_FAIL", "REJECT").when(scored, F.col("decision")).otherwise("MANUAL REVIEW").alias("decision"),
     )
+
+
+def run_expected_credit_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PD, exposure and expected loss of every loan that is still running; the totals per risk tier are written beside them.
+
+    The PD is that of the underwriting model. A loan that lacks a feature gets the default rate of all loans with a
+    known outcome.
+    """
+    t = Tables(spark, tables_dir)
+    scorer = fit_scorer(granted_applications(spark, tables_dir), U.APPLICATION_BOOK)
+    pd = scorer.pd() if scorer else F.lit(None).cast("double")
+    ended = t.loan_outcomes.where(F.col("defaulted").isin(0, 1)).join(t.applications.select("application_id").distinct(), "application_id")
+    book_rate = ended.agg(F.avg("defaulted")).first()[0]
+    open_loans = t.loan_outcomes.where(F.col("defaulted").isNull()).select("application_id")
+    features = U.credit_feature_table(t.applications.join(open_loans, "application_id", "left_semi"), t.bureau_reports, t.bank_months, t.obligations)
+    losses = stored(expected_loss(stored(features, "running_loans"), pd, U.with_all_features(), book_rate), "expected_losses")
+    loss_by_tier(losses).write.parquet(new_output_path(spark, "loss_by_tier"))
+    return losses

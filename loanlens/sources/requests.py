@@ -3,6 +3,8 @@
 Each of the 20 fields is parsed as VARIANT, so its JSON kind (string, number, null,
 object...) is known exactly. Spark's reader takes the bare tokens ``NaN`` and
 ``Infinity`` as numbers, skips other keys and keeps the last of repeated ones.
+It also stops at the end of the first value, whatever follows. So a body is read
+inside an object and inside an array: only if it is one value do both end well.
 """
 
 from __future__ import annotations
@@ -12,7 +14,8 @@ from pyspark.sql import functions as F
 
 from loanlens import spec
 
-_BODY_SCHEMA = ", ".join([*(f"{f} variant" for f in spec.CODED_FIELDS), "_unreadable string"])
+_BODY_SCHEMA = f"body struct<{', '.join(f'{f}: variant' for f in spec.CODED_FIELDS)}>, closed int, _unreadable string"
+_READING = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unreadable", "allowSingleQuotes": "false"}
 _NUMERIC_TEXT = r"^\s*[+-]?(\d+\.?\d*([eE][+-]?\d+)?|\.\d+([eE][+-]?\d+)?)\s*$"
 _NAN_TEXT = r"(?i)^\s*[+-]?nan\s*$"
 _INF_TEXT = r"(?i)^\s*\+?inf(inity)?\s*$"
@@ -53,13 +56,14 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     """One row per distinct request_id: body_ok, the 20 typed fields, and
     ``_missing``, per field whether it was absent or JSON null."""
     r = requests.dropDuplicates(["request_id"])
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unreadable"}
-    parsed = r.select("request_id", "received_at", "body", F.from_json("body", _BODY_SCHEMA, options).alias("_v"))
-    is_object = F.col("body").rlike(r"^\s*\{")
-    body_ok = F.coalesce(is_object & F.col("_v").isNotNull() & F.col("_v._unreadable").isNull(), F.lit(False))
+    in_object = F.from_json(F.concat(F.lit('{"body":'), "body", F.lit(',"closed":1}')), _BODY_SCHEMA, _READING)
+    in_array = F.from_json(F.concat(F.lit("["), "body", F.lit(",1]")), "array<string>", _READING)
+    parsed = r.select("request_id", "received_at", "body", in_object.alias("_v"), F.size(in_array).alias("_values"))
+    readable = F.col("_v._unreadable").isNull() & F.col("_v.closed").isNotNull() & (F.col("_values") == 2)
+    body_ok = F.coalesce(F.col("body").rlike(r"^\s*\{") & readable, F.lit(False))
     fields, missing = [], []
     for f in spec.CODED_FIELDS:
-        x = F.col(f"_v.{f}")
+        x = F.col(f"_v.body.{f}")
         value = _numeric_value(x) if f in spec.NUMERIC_RANGES else _code_value(x)
         fields.append(F.when(body_ok, value).alias(f))
         missing.append(F.when(body_ok, x.isNull() | F.is_variant_null(x)).alias(f))

@@ -39,12 +39,12 @@ CASES = {
     2: (_with(age_years=_DROP), ["age_years:missing"]),
     3: (_with(credit_amount=_DROP), ["credit_amount:missing"]),
     4: ("", ["body:malformed"]),
-    5: (_with(credit_history="INVALID_CODE"), ["credit_history:not_allowed"]),
-    6: (_with(status_existing_checking_account="A99"), ["status_existing_checking_account:not_allowed"]),
-    7: (_with(housing="RENT"), ["housing:not_allowed"]),
-    8: (_with(credit_amount=-1000), ["credit_amount:range"]),
-    9: (_with(age_years=10), ["age_years:range"]),
-    10: (_with(duration_in_months=500), ["duration_in_months:range"]),
+    5: (_with(credit_history="A35"), ["credit_history:not_allowed"]),
+    6: (_with(status_existing_checking_account="a11"), ["status_existing_checking_account:not_allowed"]),
+    7: (_with(housing="A1511"), ["housing:not_allowed"]),
+    8: (_with(credit_amount=99.5), ["credit_amount:range"]),
+    9: (_with(age_years=100.25), ["age_years:range"]),
+    10: (_with(duration_in_months=0), ["duration_in_months:range"]),
     11: (_with(duration_in_months=None), ["duration_in_months:missing"]),
     12: (_with(credit_amount="nan"), ["credit_amount:nan"]),
     13: (json.dumps(ROW_A).replace('"credit_amount": 250', '"credit_amount": NaN'), ["credit_amount:nan"]),
@@ -62,6 +62,14 @@ CASES = {
     26: (_with()[:-1] + ', "extra": 1, "extra": 2}', []),
     27: ("   ", ["body:malformed"]),
     28: ('"text"', ["body:malformed"]),
+    29: (json.dumps(ROW_A).replace('"', "'"), ["body:malformed"]),
+    30: (json.dumps(ROW_A) + " trailing words", ["body:malformed"]),
+    31: (json.dumps(ROW_A) * 2, ["body:malformed"]),
+    32: (f"{json.dumps(ROW_A)}, {json.dumps(ROW_A)}", ["body:malformed"]),
+    33: (json.dumps(ROW_A) + ',"closed":1} more', ["body:malformed"]),
+    34: (json.dumps(ROW_A) + "}", ["body:malformed"]),
+    35: (json.dumps(ROW_A)[:-1] + ",}", ["body:malformed"]),
+    36: (f" \n{json.dumps(ROW_A)}\t ", []),
     24: (_with(credit_amount="Infinity", housing=None), ["credit_amount:infinite", "housing:missing"]),
 }
 
