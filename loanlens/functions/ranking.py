@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 ROWS_PER_BUCKET = 250_000
 MIN_BUCKETS = 8
 MAX_BUCKETS = 4096
+# Edges between two that are looked at first.
+EDGE_STEP = 64
 
 
 def bucket_count(df: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET, max_buckets: int = MAX_BUCKETS) -> int:
@@ -50,9 +52,14 @@ def running_totals(
         n_buckets = bucket_count(df)
     probs = [i / n_buckets for i in range(1, n_buckets)]
     edges = df.groupBy(*group_cols).agg(F.percentile_approx(order_col, probs, 10000).alias("_edges"))
-    below = F.size(F.filter(F.col("_edges"), lambda e: e < F.col(order_col)))
+    # Two short looks instead of one at every edge: first at each EDGE_STEP-th, then between two of them.
+    coarse = F.filter(F.col("_edges"), lambda e, i: F.pmod(i + 1, F.lit(EDGE_STEP)) == 0)
+    edges = edges.withColumn("_coarse", coarse)
+    steps = F.size(F.filter(F.col("_coarse"), lambda e: e < F.col(order_col)))
+    near = F.slice("_edges", steps * EDGE_STEP + 1, F.lit(EDGE_STEP))
+    below = steps * EDGE_STEP + F.size(F.filter(near, lambda e: e < F.col(order_col)))
     bucket = (F.lit(n_buckets - 1) - below) if descending else below
-    keyed = df.join(edges, group_cols).withColumn("_bucket", bucket).drop("_edges")
+    keyed = df.join(edges, group_cols).withColumn("_bucket", bucket).drop("_edges", "_coarse")
     totals = keyed.groupBy(*group_cols, "_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
     before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

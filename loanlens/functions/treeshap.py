@@ -97,43 +97,69 @@ def shapley_weights(d: int) -> np.ndarray:
     return np.array([math.factorial(s) * math.factorial(d - s - 1) / math.factorial(d) for s in range(d)])
 
 
+def _follows(x: np.ndarray, g: LeafPaths) -> np.ndarray:
+    """[rows, L, d]: 1 where the row follows the leaf's path at every node of the slot's feature, else 0."""
+    o = np.ones((x.shape[0], g.value.shape[0], g.d))
+    for k in range(g.node_slot.shape[1]):
+        slot = g.node_slot[:, k]
+        leaves = np.nonzero(slot >= 0)[0]
+        if not len(leaves):
+            continue
+        goes_left = x[:, g.node_feature[leaves, k]] <= g.node_threshold[leaves, k]
+        o[:, leaves, slot[leaves]] *= (goes_left == g.node_left[leaves, k]).astype(float)
+    return o
+
+
+def _coalitions(g: LeafPaths, o: np.ndarray, left_out: tuple[int, ...]) -> np.ndarray:
+    """[rows, L, d + 1 - len(left_out)]: coefficients of prod (z_j + o_j t) over the slots that are not left out."""
+    poly = np.zeros((*o.shape[:2], g.d + 1 - len(left_out)))
+    poly[:, :, 0] = 1.0
+    for j in range(g.d):
+        if j in left_out:
+            continue
+        shifted = np.zeros_like(poly)
+        shifted[:, :, 1:] = poly[:, :, :-1]
+        poly = poly * g.z[None, :, j, None] + shifted * o[:, :, j, None]
+    return poly
+
+
 def tree_shap(x: np.ndarray, groups: list[LeafPaths], n_features: int) -> np.ndarray:
     """Shapley values [rows, n_features] of the ensemble for the rows of x."""
-    rows = x.shape[0]
-    phi = np.zeros((rows, n_features))
+    phi = np.zeros((x.shape[0], n_features))
     for g in groups:
         if g.d == 0:
             continue
-        n_leaves, d = g.value.shape[0], g.d
-        o = np.ones((rows, n_leaves, d))
-        for k in range(g.node_slot.shape[1]):
-            slot = g.node_slot[:, k]
-            real = slot >= 0
-            if not real.any():
-                continue
-            leaves = np.nonzero(real)[0]
-            xv = x[:, g.node_feature[leaves, k]]
-            goes_left = xv <= g.node_threshold[leaves, k]
-            follows = (goes_left == g.node_left[leaves, k]).astype(float)
-            o[:, leaves, slot[leaves]] *= follows
-        w = shapley_weights(d)
-        for i in range(d):
-            poly = np.zeros((rows, n_leaves, d))
-            poly[:, :, 0] = 1.0
-            for j in range(d):
-                if j == i:
-                    continue
-                shifted = np.zeros_like(poly)
-                shifted[:, :, 1:] = poly[:, :, :-1]
-                poly = poly * g.z[None, :, j, None] + shifted * o[:, :, j, None]
-            weighted = poly @ w
-            contrib = g.value[None, :] * (o[:, :, i] - g.z[None, :, i]) * weighted
-            onehot = np.zeros((n_leaves, n_features))
-            onehot[np.arange(n_leaves), g.feature[:, i]] = 1.0
+        o, w = _follows(x, g), shapley_weights(g.d)
+        for i in range(g.d):
+            contrib = g.value[None, :] * (o[:, :, i] - g.z[None, :, i]) * (_coalitions(g, o, (i,)) @ w)
+            onehot = np.zeros((len(g.value), n_features))
+            onehot[np.arange(len(g.value)), g.feature[:, i]] = 1.0
             phi += contrib @ onehot
     return phi
 
 
+def tree_interactions(x: np.ndarray, groups: list[LeafPaths], n_features: int) -> np.ndarray:
+    """Shapley interaction values [rows, n_features, n_features] of the ensemble, upper triangle only.
+
+    The value of a pair is what its features do together beyond what each does alone, averaged over all
+    coalitions of the others: in a leaf, v (o_i - z_i) (o_j - z_j) sum_s w(s, d - 1) e_s without i and j.
+    """
+    out = np.zeros((x.shape[0], n_features * n_features))
+    for g in groups:
+        if g.d < 2:
+            continue
+        o, w = _follows(x, g), shapley_weights(g.d - 1)
+        for i in range(g.d):
+            for j in range(i):
+                contrib = g.value * (o[:, :, i] - g.z[:, i]) * (o[:, :, j] - g.z[:, j]) * (_coalitions(g, o, (i, j)) @ w)
+                first, second = np.sort(g.feature[:, [i, j]], axis=1).T
+                pair = first * n_features + second
+                order = np.argsort(pair, kind="stable")
+                pairs, starts = np.unique(pair[order], return_index=True)
+                out[:, pairs] += np.add.reduceat(contrib[:, order], starts, axis=1)
+    return out.reshape(-1, n_features, n_features)
+
+
 def ensemble_output(x: np.ndarray, trees, scale: float = 1.0) -> np.ndarray:
     """Direct prediction (sum of leaf values x scale), for checking attributions."""
     out = np.zeros(x.shape[0])

@@ -14,12 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlens import spec
-from loanlens.functions.treeshap import compile_leaves, tree_shap
+from loanlens.functions.treeshap import compile_leaves, tree_interactions, tree_shap
 from loanlens.operators.training import TreeNodes
 
 
@@ -69,11 +69,9 @@ def feature_means(train_design: DataFrame, width: int) -> list[float]:
     return [float(row[f"m{i}"]) for i in range(width)]
 
 
-def linear_shap(test_design: DataFrame, names: list[str], coefficients: list[float], intercept: float, means: list[float]) -> DataFrame:
-    """coefficient x (value - train mean) per record and feature, with the base
-    value intercept + sum(coefficient x mean); base + sum = log-odds."""
-    base = float(intercept) + math.fsum(c * m for c, m in zip(coefficients, means))
-    items = F.array(
+def _linear_attributions(names: list[str], coefficients: list[float], means: list[float]) -> Column:
+    """Array of (feature, value, shap) in the order of the features: coefficient x (value - train mean)."""
+    return F.array(
         *[
             F.struct(
                 F.lit(n).alias("feature"),
@@ -83,7 +81,28 @@ def linear_shap(test_design: DataFrame, names: list[str], coefficients: list[flo
             for i, (n, c, m) in enumerate(zip(names, coefficients, means))
         ]
     )
-    return test_design.select(spec.CODED_ID, F.inline(items)).withColumn("base_value", F.lit(base))
+
+
+def linear_shap(test_design: DataFrame, names: list[str], coefficients: list[float], intercept: float, means: list[float]) -> DataFrame:
+    """The attributions of each record, one row per feature, with the base value
+    intercept + sum(coefficient x mean); base + sum = log-odds."""
+    base = float(intercept) + math.fsum(c * m for c, m in zip(coefficients, means))
+    return test_design.select(spec.CODED_ID, F.inline(_linear_attributions(names, coefficients, means))).withColumn("base_value", F.lit(base))
+
+
+def reason_codes(test_design: DataFrame, names: list[str], coefficients: list[float], means: list[float], k: int = 3) -> DataFrame:
+    """Per record: up to k risk-raising (largest positive) and k risk-lowering (most negative) features of the
+    linear model; ties go by feature name, and zero attributions are never listed. Sorted within each row, so
+    nothing is shuffled."""
+    shap = F.col("_shap")
+
+    def first(direction: str, sign: int) -> Column:
+        sized = F.transform(F.filter(shap, lambda a: a["shap"] * sign > 0), lambda a: F.struct((-sign * a["shap"]).alias("order"), a["feature"].alias("feature"), a["shap"].alias("shap")))
+        listed = F.slice(F.sort_array(sized), 1, k)
+        return F.transform(listed, lambda a, i: F.struct(F.lit(direction).alias("direction"), (i + 1).cast("int").alias("rank"), a["feature"].alias("feature"), a["shap"].alias("shap")))
+
+    rows = test_design.select(spec.CODED_ID, _linear_attributions(names, coefficients, means).alias("_shap"))
+    return rows.select(spec.CODED_ID, F.inline(F.concat(first("raises", 1), first("lowers", -1))))
 
 
 SHAP_SCHEMA = T.StructType(
@@ -124,13 +143,38 @@ def tree_shap_table(test_design: DataFrame, model_name: str, trees: list[TreeNod
                     }
                 )
 
-    rows = test_design.select(spec.CODED_ID, "features")
-    # The attribution is CPU-bound per row: spread rows over all cores when
-    # they arrive in fewer partitions (a small test split is often one).
+    return _over_all_cores(test_design.select(spec.CODED_ID, "features")).mapInPandas(explain, SHAP_SCHEMA)
+
+
+def _over_all_cores(rows: DataFrame) -> DataFrame:
+    """Attribution is CPU-bound per row: rows that arrive in fewer parts (a small test split is often one) are spread."""
     parallelism = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < parallelism:
-        rows = rows.repartition(parallelism)
-    return rows.mapInPandas(explain, SHAP_SCHEMA)
+    return rows.repartition(parallelism) if rows.rdd.getNumPartitions() < parallelism else rows
+
+
+def interaction_effects(design: DataFrame, trees: list[TreeNodes], names: list[str], k: int = 20, chunk: int = 64) -> DataFrame:
+    """The k pairs of features that do most together beyond what each does alone: mean absolute Shapley interaction
+    value over the rows, and the mean with its sign. Pairs that never share a path have none and are left out."""
+    groups, _ = compile_leaves(trees)
+    width = len(names)
+
+    def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total, absolute = np.zeros((width, width)), np.zeros((width, width))
+        for batch in batches:
+            x = np.vstack(batch["features"].to_numpy()).astype(float) if len(batch) else np.zeros((0, width))
+            for start in range(0, len(x), chunk):
+                values = tree_interactions(x[start : start + chunk], groups, width)
+                total += values.sum(axis=0)
+                absolute += np.abs(values).sum(axis=0)
+        first, second = np.nonzero(absolute)
+        yield pd.DataFrame({"first": first, "second": second, "total": total[first, second], "absolute": absolute[first, second]})
+
+    parts = _over_all_cores(design.select("features")).mapInPandas(explain, "first int, second int, total double, absolute double")
+    count = design.count()
+    name = lambda place: F.get(F.array(*[F.lit(n) for n in names]), F.col(place))
+    pairs = parts.groupBy("first", "second").agg((F.sum("absolute") / count).alias("mean_abs_interaction"), (F.sum("total") / count).alias("mean_interaction"))
+    pairs = pairs.select(name("first").alias("feature"), name("second").alias("other_feature"), "mean_abs_interaction", "mean_interaction")
+    return _ranked(pairs, [F.col("mean_abs_interaction").desc(), F.col("feature"), F.col("other_feature")], k).select("rank", *pairs.columns)
 
 
 def global_importance(attributions: DataFrame, k: int = 15) -> DataFrame:
@@ -138,16 +182,3 @@ def global_importance(attributions: DataFrame, k: int = 15) -> DataFrame:
     return _ranked(g, [F.col("mean_abs_shap").desc(), F.col("feature")], k, ["model_name"]).select(
         "model_name", "rank", "feature", "mean_abs_shap"
     )
-
-
-def reason_codes(attributions: DataFrame, k: int = 3) -> DataFrame:
-    """Per record: up to k risk-raising (largest positive) and k risk-lowering
-    (most negative) features; zero attributions are never listed."""
-    a = attributions.filter(F.col("shap") != 0).withColumn(
-        "direction", F.when(F.col("shap") > 0, "raises").otherwise("lowers")
-    )
-    order = F.when(F.col("direction") == "raises", -F.col("shap")).otherwise(F.col("shap"))
-    w = Window.partitionBy(spec.CODED_ID, "direction").orderBy(order, F.col("feature"))
-    return a.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k).select(
-        spec.CODED_ID, "direction", "rank", "feature", "shap"
-    )

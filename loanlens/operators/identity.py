@@ -24,18 +24,16 @@ def distinct_applications(apps: DataFrame) -> DataFrame:
     return apps.dropDuplicates(["application_id"])
 
 
-def pan_reconciliation(apps: DataFrame, registry: DataFrame) -> DataFrame:
-    a = distinct_applications(apps).select(
-        "application_id", strip_ws("pan_number").alias("pan_clean"), "full_name", "date_of_birth"
-    )
-    reg = registry.select(
-        F.col("pan_number").alias("_reg_pan"), F.col("name").alias("_reg_name"), F.col("dob").alias("_reg_dob"), F.lit(True).alias("_in_reg")
-    )
-    j = a.join(reg, a.pan_clean == reg._reg_pan, "left")
+def registered_ids(registry: DataFrame) -> DataFrame:
+    return registry.select(F.col("pan_number").alias("pan_clean"), F.col("name").alias("pan_name"), F.col("dob").alias("pan_dob"), F.lit(True).alias("_in_reg"))
+
+
+def _pan_checks() -> dict[str, Column]:
+    """Tax-id checks of a row with the declared details and those of the register."""
     valid = F.coalesce(F.col("pan_clean").rlike(PAN_PATTERN), F.lit(False))
     found = valid & F.col("_in_reg").isNotNull()
-    name_ok = F.coalesce(norm_name("full_name") == norm_name("_reg_name"), F.lit(False))
-    dob_ok = F.coalesce(F.col("date_of_birth") == F.col("_reg_dob"), F.lit(False))
+    name_ok = F.coalesce(norm_name("full_name") == norm_name("pan_name"), F.lit(False))
+    dob_ok = F.coalesce(F.col("date_of_birth") == F.col("pan_dob"), F.lit(False))
     status = (
         F.when(~valid, "FAILED")
         .when(~found, "MANUAL_REVIEW")
@@ -48,15 +46,21 @@ def pan_reconciliation(apps: DataFrame, registry: DataFrame) -> DataFrame:
         .when(~name_ok, "NAME_MISMATCH")
         .when(~dob_ok, "DOB_MISMATCH")
     )
-    return j.select(
-        "application_id",
-        "pan_clean",
-        status.alias("status"),
-        F.when(found, name_ok).alias("name_match"),
-        F.when(found, dob_ok).alias("dob_match"),
-        reason.alias("reason"),
-        (status == "VERIFIED").alias("pan_verified"),
+    return {
+        "status": status,
+        "name_match": F.when(found, name_ok),
+        "dob_match": F.when(found, dob_ok),
+        "reason": reason,
+        "pan_verified": status == "VERIFIED",
+    }
+
+
+def pan_reconciliation(apps: DataFrame, registry: DataFrame) -> DataFrame:
+    a = distinct_applications(apps).select(
+        "application_id", strip_ws("pan_number").alias("pan_clean"), "full_name", "date_of_birth"
     )
+    checked = a.join(registered_ids(registry), "pan_clean", "left")
+    return checked.select("application_id", "pan_clean", *[c.alias(name) for name, c in _pan_checks().items()])
 
 
 def latest_kyc(kyc: DataFrame) -> DataFrame:
@@ -126,10 +130,14 @@ def otp_verified_applicants(sessions: DataFrame, audit: DataFrame) -> DataFrame:
     )
 
 
+def _is_mobile(column: str) -> Column:
+    return F.coalesce(F.col(column).rlike(MOBILE_PATTERN), F.lit(False))
+
+
 def mobile_verification(apps: DataFrame, sessions: DataFrame, attempts: DataFrame) -> DataFrame:
     a = distinct_applications(apps).select("application_id", "applicant_id", strip_ws("mobile_number").alias("mobile_clean"))
     otp = otp_verified_applicants(sessions, otp_attempt_audit(sessions, attempts))
-    valid = F.coalesce(F.col("mobile_clean").rlike(MOBILE_PATTERN), F.lit(False))
+    valid = _is_mobile("mobile_clean")
     verified = F.coalesce(F.col("otp_verified"), F.lit(False))
     return a.join(otp, "applicant_id", "left").select(
         "application_id", "mobile_clean", valid.alias("mobile_valid"), verified.alias("otp_verified"), (valid & verified).alias("mobile_verified")
@@ -155,11 +163,11 @@ def latest_bank_name(bank_months: DataFrame) -> DataFrame:
 def identity_sources(apps: DataFrame, registry: DataFrame, kyc: DataFrame, bank_months: DataFrame) -> DataFrame:
     """Distinct applications with each source's name and date of birth attached."""
     a = distinct_applications(apps).select(
-        "application_id", "applicant_id", "full_name", "date_of_birth", strip_ws("pan_number").alias("_pan")
+        "application_id", "applicant_id", "full_name", "date_of_birth", "mobile_number", strip_ws("pan_number").alias("pan_clean")
     )
-    reg = registry.select(F.col("pan_number").alias("_pan"), F.col("name").alias("pan_name"), F.col("dob").alias("pan_dob"))
-    k = latest_kyc(kyc).select("applicant_id", "kyc_name", "kyc_dob")
-    return a.join(reg, "_pan", "left").join(k, "applicant_id", "left").join(latest_bank_name(bank_months), "applicant_id", "left")
+    k = latest_kyc(kyc).select("applicant_id", "kyc_name", "kyc_dob", "kyc_status")
+    rows = a.join(registered_ids(registry), "pan_clean", "left").join(k, "applicant_id", "left")
+    return rows.join(latest_bank_name(bank_months), "applicant_id", "left")
 
 
 def name_reconciliation(apps: DataFrame, registry: DataFrame, kyc: DataFrame, bank_months: DataFrame) -> DataFrame:
@@ -211,9 +219,12 @@ def identity_verdict(
 def identity_checks(
     apps: DataFrame, registry: DataFrame, kyc: DataFrame, bank_months: DataFrame, sessions: DataFrame, attempts: DataFrame
 ) -> DataFrame:
-    src = identity_sources(apps, registry, kyc, bank_months)
-    pan = pan_reconciliation(apps, registry).select("application_id", "pan_verified")
-    kyc_flags = kyc_reconciliation(apps, kyc).select("applicant_id", "kyc_verified")
-    mobile = mobile_verification(apps, sessions, attempts).select("application_id", "mobile_verified")
-    joined = src.join(pan, "application_id", "left").join(mobile, "application_id", "left").join(kyc_flags, "applicant_id", "left")
-    return identity_verdict(joined)
+    """Every check on one row per application: each source is reduced and joined once."""
+    otp = otp_verified_applicants(sessions, otp_attempt_audit(sessions, attempts))
+    rows = identity_sources(apps, registry, kyc, bank_months).join(otp, "applicant_id", "left")
+    checked = rows.withColumns({
+        "pan_verified": _pan_checks()["pan_verified"],
+        "kyc_verified": F.col("kyc_status") == "VERIFIED",
+        "mobile_clean": strip_ws("mobile_number"),
+    })
+    return identity_verdict(checked.withColumn("mobile_verified", _is_mobile("mobile_clean") & F.coalesce("otp_verified", F.lit(False))))

@@ -20,6 +20,8 @@ from loanlens.functions.ranking import exact_rank_by_uniform, uniform_key
 
 SEED = 42
 TEST_SHARE = 0.2
+# Codes of all fields together, each of which becomes a feature.
+MOST_CODES = 10_000
 
 
 def stratified_split(
@@ -146,7 +148,9 @@ def fit_preprocessor(train: DataFrame, book: spec.BookLayout = spec.CODED_BOOK)
         s = stats[f"s_{f}"]
         stds[f] = 1.0 if s is None or s == 0 else float(s)
     pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("code")) for f in book.code_fields])
-    codes = train.select(F.inline(pairs)).filter(F.col("code").isNotNull()).distinct().collect()
+    codes = train.select(F.inline(pairs)).filter(F.col("code").isNotNull()).distinct().limit(MOST_CODES + 1).collect()
+    if len(codes) > MOST_CODES:
+        raise ValueError(f"{', '.join(book.code_fields)} hold over {MOST_CODES} values: free text can't be encoded value by value")
     vocab: dict[str, list[str]] = {f: [] for f in book.code_fields}
     for r in codes:
         vocab[r["field"]].append(r["code"])

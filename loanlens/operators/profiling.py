@@ -342,7 +342,7 @@ def box_stats(df: DataFrame, cols: Sequence[str], label_col: str = "defaulted")
 
 def flag_iqr_outliers(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """The input rows, all kept, with ``<col>_outlier`` flags (strictly beyond
-    the 1.5 x IQR fences; null values are not flagged)."""
+    the 1.5 x IQR fences; null and NaN are not flagged)."""
     long = melt(df, cols)
     # The fences are 2 numbers per column: small enough to inline as literals.
     fences = {r["column_name"]: (r["q1"], r["q3"]) for r in quantile_columns(long, ["column_name"], "value", {"q1": 0.25, "q3": 0.75}).collect()}
@@ -354,7 +354,8 @@ def flag_iqr_outliers(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             flags.append(F.lit(False).alias(f"{c}_outlier"))
             continue
         iqr = q3 - q1
-        flags.append(F.coalesce((x < F.lit(q1 - 1.5 * iqr)) | (x > F.lit(q3 + 1.5 * iqr)), F.lit(False)).alias(f"{c}_outlier"))
+        beyond = ~F.isnan(x) & ((x < F.lit(q1 - 1.5 * iqr)) | (x > F.lit(q3 + 1.5 * iqr)))
+        flags.append(F.coalesce(beyond, F.lit(False)).alias(f"{c}_outlier"))
     return df.select(*df.columns, *flags)
 
 
@@ -456,23 +457,37 @@ def default_rate_by_band(df: DataFrame, bands: dict[str, list[str]] = RETAIL_BAN
     return labelled.agg(*aggs).select(_rows(rows))
 
 
+# Pairs of columns whose correlations one row of intermediate values serves.
+PAIRS_AT_ONCE = 15
+
+
 def pair_correlations(df: DataFrame, cols: Sequence[str], pairs: Sequence[tuple[int, int]]) -> DataFrame:
     """Pearson correlation r of the named pairs of columns (positions i, j) over pairwise-complete rows; null with
     fewer than two such rows or zero variance on them.
 
-    Each row emits its value pairs, and one grouped aggregate per pair finishes the job: constant code size however
-    many columns there are.
+    A row emits its value pairs ``PAIRS_AT_ONCE`` at a time, so it is repeated a few times only and the size of the
+    generated code does not follow the number of columns.
     """
     x = [F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in cols]
-    emitted = [F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), x[i].alias("a"), x[j].alias("b")) for i, j in pairs]
+    none = F.lit(None).cast("double")
+    emitted = []
+    for start in range(0, len(pairs), PAIRS_AT_ONCE):
+        values = [(x[i], x[j]) for i, j in pairs[start : start + PAIRS_AT_ONCE]]
+        values += [(none, none)] * (PAIRS_AT_ONCE - len(values))
+        emitted.append(F.struct(F.lit(start).alias("start"), *[v.alias(f"{side}{k}") for k, both in enumerate(values) for side, v in zip("ab", both)]))
     long = df.select(F.inline(F.array(*emitted)))
-    both = F.col("a").isNotNull() & F.col("b").isNotNull()
-    a, b = F.when(both, F.col("a")), F.when(both, F.col("b"))
-    stats = long.groupBy("i", "j").agg(
-        count_if(both).alias("n_pairs"), F.corr(a, b).alias("_r"), F.var_samp(a).alias("_va"), F.var_samp(b).alias("_vb")
-    )
-    defined = (F.col("n_pairs") >= 2) & (F.col("_va") > 0) & (F.col("_vb") > 0)
-    return stats.select("i", "j", "n_pairs", F.when(defined, F.col("_r")).alias("r"))
+    stats = []
+    for k in range(PAIRS_AT_ONCE):
+        both = F.col(f"a{k}").isNotNull() & F.col(f"b{k}").isNotNull()
+        a, b = F.when(both, F.col(f"a{k}")), F.when(both, F.col(f"b{k}"))
+        stats += [count_if(both).alias(f"n{k}"), F.corr(a, b).alias(f"r{k}"), F.var_samp(a).alias(f"va{k}"), F.var_samp(b).alias(f"vb{k}")]
+    found = []
+    for k in range(PAIRS_AT_ONCE):
+        defined = (F.col(f"n{k}") >= 2) & (F.col(f"va{k}") > 0) & (F.col(f"vb{k}") > 0)
+        found.append(F.struct((F.col("start") + k).alias("pair"), F.col(f"n{k}").alias("n_pairs"), F.when(defined, F.col(f"r{k}")).alias("r")))
+    named = F.get(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in pairs]), F.col("pair"))
+    rows = long.groupBy("start").agg(*stats).select(F.inline(F.array(*found))).where(F.col("pair") < len(pairs))
+    return rows.select(named["i"].alias("i"), named["j"].alias("j"), "n_pairs", "r")
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str], redundancy: float = 0.80) -> DataFrame:

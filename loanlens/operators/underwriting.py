@@ -314,44 +314,49 @@ def assessed_at_submission(apps: DataFrame, bureau: DataFrame, bank_months: Data
 class CurrentApplications:
     """A table of the latest application per applicant, kept in Parquet folders under ``root``.
 
-    Applicants are dealt by hash into ``parts``. A merge rewrites only the parts that incoming rows touch and then
+    Applicants are dealt by hash into parts, as many as the first merge needs at ``rows_per_part``; the manifest
+    keeps their number. A merge rewrites only the parts that incoming rows touch and then
     writes a manifest that names the folder of every part; readers follow the newest complete manifest. A later
     job on the same ``root`` goes on from there. The latest application is an order-free maximum, so merging in
     any split, or a batch again, gives the same table. One job may merge at a time.
     """
 
-    def __init__(self, spark, root: str, parts: int = 64):
-        self.spark, self.root, self.parts = spark, root.rstrip("/"), parts
+    # Rows of the first merge for each part, with room for the table to grow.
+    ROWS_PER_PART = 250_000
 
-    def _manifest(self) -> tuple[int, dict[int, str]]:
-        """Newest version and the folder of each part; version 0 has none."""
+    def __init__(self, spark, root: str, rows_per_part: int = ROWS_PER_PART):
+        self.spark, self.root, self.rows_per_part = spark, root.rstrip("/"), rows_per_part
+
+    def _manifest(self) -> tuple[int, int, dict[int, str]]:
+        """Newest version, number of parts and the folder of each part; version 0 has none."""
         place = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/manifest=*/_SUCCESS")
         found = place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(place) or []
         versions = [int(f.getPath().getParent().getName().partition("=")[2]) for f in found]
         if not versions:
-            return 0, {}
+            return 0, 0, {}
         rows = self.spark.read.parquet(f"{self.root}/manifest={max(versions)}").collect()
-        return max(versions), {r.part: r.folder for r in rows}
+        return max(versions), rows[0].parts, {r.part: r.folder for r in rows}
 
     def read(self) -> DataFrame:
-        version, folders = self._manifest()
+        version, _, folders = self._manifest()
         if not version:
             raise ValueError("the current table has no version yet")
         return self.spark.read.parquet(*sorted(folders.values()))
 
     def merge(self, incoming: DataFrame) -> int:
         """Merge rows and return the new version; without rows the table stays as it is."""
-        version, folders = self._manifest()
+        version, parts, folders = self._manifest()
         rows = incoming.select(*APPLICATION_COLUMNS)
-        part = F.pmod(F.xxhash64("applicant_id"), F.lit(self.parts)).cast("int")
+        parts = parts or max(1, -(-rows.count() // self.rows_per_part))
+        part = F.pmod(F.xxhash64("applicant_id"), F.lit(parts)).cast("int")
         touched = [r.part for r in rows.select(part.alias("part")).distinct().collect()]
         if not touched:
             return version
         if old := {p: folders[p] for p in touched if p in folders}:
             rows = self.spark.read.parquet(*sorted(old.values())).unionByName(rows)
         data = f"{self.root}/data-{uuid.uuid4().hex}"
-        latest_application(rows).withColumn("part", part).repartition("part").write.partitionBy("part").parquet(data)
+        latest_application(rows).withColumn("part", part).repartition(len(touched), "part").write.partitionBy("part").parquet(data)
         folders |= {p: f"{data}/part={p}" for p in touched}
-        manifest = self.spark.createDataFrame(sorted(folders.items()), "part int, folder string")
+        manifest = self.spark.createDataFrame([(p, f, parts) for p, f in sorted(folders.items())], "part int, folder string, parts int")
         manifest.coalesce(1).write.parquet(f"{self.root}/manifest={version + 1}")
         return version + 1

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanlens import spec
+from loanlens.functions.columns import utc_date
 from loanlens.operators import profiling as P
+from loanlens.operators.incremental import ProfileStore
 from loanlens.operators.quality import clean_retail_rows
+from loanlens.operators.redundancy import feature_redundancy
 from loanlens.operators.risk_bands import optimal_risk_bands
 from loanlens.session import new_output_path
 from loanlens.sources.tables import Tables
@@ -378,3 +382,26 @@ def run_approx_statement_quantiles(spark: SparkSession, tables_dir: str) -> Data
 def run_optimal_risk_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bands of each numeric retail field whose default rates rise or fall steadily."""
     return optimal_risk_bands(clean_retail_rows(Tables(spark, tables_dir).retail_loans), spec.RETAIL_NUMERIC)
+
+
+def run_feature_redundancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each numeric retail field can be told from the others."""
+    return feature_redundancy(clean_retail_rows(Tables(spark, tables_dir).retail_loans), spec.RETAIL_NUMERIC)
+
+
+APPLICATION_NUMBERS = [
+    "age", "employment_length_years", "monthly_income_declared", "loan_amount_requested", "loan_tenure_months",
+    "existing_emi_monthly", "existing_loan_count",
+]
+
+
+def run_incremental_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile of the applications' numbers, merged from sketches per day of submission that are written first.
+
+    This is a first load. To go on with the sketches of earlier jobs, add new applications to ``ProfileStore`` on
+    its folder.
+    """
+    apps = Tables(spark, tables_dir).applications.dropDuplicates(["application_id"])
+    store = ProfileStore(spark, new_output_path(spark, "application_profile"))
+    store.add("first", apps, utc_date("submitted_at"), APPLICATION_NUMBERS)
+    return store.profile()

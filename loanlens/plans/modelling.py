@@ -180,7 +180,9 @@ def held_out_scores(
     # they are submitted as concurrent Spark jobs from a small thread pool.
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         inputs = dict(zip(range(k), pool.map(fold_inputs, range(k))))
-        scores = list(pool.map(fold_scores, [(fold, name) for fold in range(k) for name in fits]))
+        # The boosted models take longest, so they start first and the short fits fill the gaps.
+        names = sorted(fits, key=lambda name: name != TR.BOOSTED)
+        scores = list(pool.map(fold_scores, [(fold, name) for name in names for fold in range(k)]))
     return stored(reduce(DataFrame.unionByName, scores), f"{book.name}_held_out")
 
 
@@ -384,7 +386,9 @@ def run_coefficient_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _trees(spark: SparkSession, book: PreparedBook):
     train_vec = TR.with_vector(book.train)
-    forest, boosted = TR.fit_forest(train_vec), TR.fit_boosted(train_vec)
+    # The boosted fit takes longest and leaves cores idle between its rounds.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        boosted, forest = (fit.result() for fit in (pool.submit(TR.fit_boosted, train_vec), pool.submit(TR.fit_forest, train_vec)))
     f_nodes = TR.read_trees(spark, forest, new_output_path(spark, "forest"), "forest")
     b_nodes = TR.read_trees(spark, boosted, new_output_path(spark, "boosted"), "boosted")
     return forest, boosted, f_nodes, b_nodes
@@ -427,7 +431,17 @@ def run_global_shap_importance(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_reason_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.reason_codes(run_linear_shap(spark, tables_dir))
+    book = prepare_book(spark, tables_dir)
+    lr = _logistic(book)
+    return X.reason_codes(book.test, book.prep.feature_names, lr.coefficients.toArray().tolist(), X.feature_means(book.train, book.prep.width))
+
+
+def run_interaction_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of features whose joint effect in the boosted model goes furthest beyond their own, over the test rows."""
+    book = prepare_book(spark, tables_dir)
+    model = TR.fit_boosted(TR.with_vector(book.train))
+    trees = TR.read_trees(spark, model, new_output_path(spark, "boosted"), "boosted")
+    return X.interaction_effects(book.test, trees, book.prep.feature_names)
 
 
 def run_approval_paths(spark: SparkSession, tables_dir: str) -> DataFrame:

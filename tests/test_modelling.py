@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanlens import spec
-from loanlens.functions.treeshap import compile_leaves, ensemble_output, tree_shap
+from loanlens.functions.treeshap import compile_leaves, ensemble_output, tree_interactions, tree_shap
 from loanlens.operators import explain as X
 from loanlens.operators import prep as PR
 from loanlens.operators import quality as Q
@@ -196,8 +196,40 @@ def test_linear_shap_adds_up(spark, book):
     logit = book.test.select(spec.CODED_ID, (F.aggregate(F.zip_with("features", F.array(*[F.lit(c) for c in coefs]), lambda a, b: a * b), F.lit(lr.intercept), lambda acc, v: acc + v)).alias("z"))
     j = totals.join(logit, spec.CODED_ID).collect()
     assert j and all(abs(r.t - r.z) <= 1e-9 * max(1.0, abs(r.z)) for r in j)
-    codes = X.reason_codes(shap).collect()
-    assert all((r.direction == "raises") == (r.shap > 0) and 1 <= r.rank <= 3 for r in codes)
+    codes = {(r[spec.CODED_ID], r.direction, r["rank"]): (r.feature, r.shap) for r in X.reason_codes(book.test, book.prep.feature_names, coefs, means).collect()}
+    want = {}
+    for record, rows in itertools.groupby(sorted(shap.collect(), key=lambda r: r[spec.CODED_ID]), key=lambda r: r[spec.CODED_ID]):
+        rows = sorted(rows, key=lambda r: (-abs(r.shap), r.feature))
+        for direction, chosen in (("raises", [r for r in rows if r.shap > 0]), ("lowers", [r for r in rows if r.shap < 0])):
+            want |= {(record, direction, k): (r.feature, r.shap) for k, r in enumerate(chosen[:3], 1)}
+    assert codes == want
+
+
+def test_tree_interactions_match_brute_force():
+    tree = _tiny_tree()
+    groups, _ = compile_leaves([tree])
+    x = np.random.default_rng(2).random((20, 4))
+    got = tree_interactions(x, groups, 4)
+    for row, values in zip(x, got):
+        for i, j in itertools.combinations(range(4), 2):
+            others = [k for k in range(4) if k not in (i, j)]
+            want = 0.0
+            for size in range(3):
+                for s in map(set, itertools.combinations(others, size)):
+                    both = _expect(tree, row, s | {i, j}) - _expect(tree, row, s | {i}) - _expect(tree, row, s | {j}) + _expect(tree, row, s)
+                    want += math.factorial(size) * math.factorial(2 - size) / math.factorial(3) * both
+            assert values[i, j] == pytest.approx(want, abs=1e-12)
+
+
+def test_interaction_effects_average_over_all_rows(spark):
+    x = np.random.default_rng(3).random((50, 4))
+    design = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(x)], f"{spec.CODED_ID} long, features array<double>")
+    values = tree_interactions(x, compile_leaves([_tiny_tree()])[0], 4)
+    got = X.interaction_effects(design, [_tiny_tree()], list("abcd")).collect()
+    assert [(r.feature, r.other_feature) for r in got] == sorted([("a", "b"), ("a", "c")], key=lambda p: -np.abs(values[:, 0, "abcd".index(p[1])]).mean())
+    for r in got:
+        pair = values[:, "abcd".index(r.feature), "abcd".index(r.other_feature)]
+        assert r.mean_abs_interaction == pytest.approx(np.abs(pair).mean()) and r.mean_interaction == pytest.approx(pair.mean())
 
 
 def test_tree_fits_do_not_depend_on_row_layout(spark, book):

@@ -220,16 +220,18 @@ def test_current_applications_merge_across_jobs(spark, odd_dir, tmp_path):
 
     apps = Tables(spark, odd_dir).applications
     first, second = apps.filter("application_id % 3 = 0"), apps.filter("application_id % 3 != 0")
-    U.CurrentApplications(spark, str(tmp_path), parts=5).merge(first)
-    later = U.CurrentApplications(spark, str(tmp_path), parts=5)
+    U.CurrentApplications(spark, str(tmp_path), rows_per_part=150).merge(first)
+    # A later job follows the number of parts on file, whatever its own setting.
+    later = U.CurrentApplications(spark, str(tmp_path))
+    assert later._manifest()[1] == -(-first.count() // 150)
     later.merge(second)
     want = sorted(map(str, U.latest_application(apps.select(*U.APPLICATION_COLUMNS)).collect()))
     assert sorted(map(str, later.read().collect())) == want
-    before = later._manifest()[1]
+    before = later._manifest()[2]
     one = first.limit(1)
-    U.CurrentApplications(spark, str(tmp_path), parts=5).merge(one)
+    U.CurrentApplications(spark, str(tmp_path)).merge(one)
     assert sorted(map(str, later.read().collect())) == want
-    assert sum(before[p] != folder for p, folder in later._manifest()[1].items()) == 1
+    assert sum(before[p] != folder for p, folder in later._manifest()[2].items()) == 1
 
 
 def test_age_follows_the_utc_date(spark):
