@@ -23,12 +23,12 @@ def feature_redundancy(df: DataFrame, cols: Sequence[str], most_inflation: float
     """
     rows = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
     vectors = VectorAssembler(inputCols=list(cols), outputCol="_values", handleInvalid="skip").transform(rows).select("_values")
-    matrix = np.full((len(cols), len(cols)), np.nan)
+    varying, matrix = [], None
     if len(vectors.take(2)) == 2:
         matrix = Correlation.corr(vectors, "_values").first()[0].toArray()
-    # A column without variance correlates with nothing, not even itself as far as rounding tells.
-    constant = {c for c, low, high in zip(cols, *_extremes(vectors, len(cols)), strict=True) if low == high}
-    varying = [i for i, c in enumerate(cols) if c not in constant and np.isfinite(matrix[i, i])]
+        low, high = vectors.select(Summarizer.metrics("min", "max").summary(vectors["_values"]).alias("s")).select("s.min", "s.max").first()
+        # Rounding can make a column that does not vary seem to correlate with others.
+        varying = [i for i in range(len(cols)) if low[i] < high[i]]
     out = []
     for i, name in enumerate(cols):
         others = [j for j in varying if j != i]
@@ -43,8 +43,3 @@ def feature_redundancy(df: DataFrame, cols: Sequence[str], most_inflation: float
         out.append((name, explained, inflation, cols[closest], float(matrix[i, closest]), inflation > most_inflation))
     kinds = "feature string, r_squared double, variance_inflation double, closest_feature string, closest_correlation double, redundant boolean"
     return df.sparkSession.createDataFrame(out, kinds)
-
-
-def _extremes(vectors: DataFrame, width: int) -> tuple[list, list]:
-    found = vectors.select(Summarizer.metrics("min", "max").summary(vectors["_values"]).alias("s")).select("s.min", "s.max").first()
-    return tuple([*side, *[0.0] * width][:width] for side in found)
