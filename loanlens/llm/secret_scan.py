@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.llm.arrays import bound, running
 from loanlens.llm.batches import sent_whole_if_small
 
 ASSIGNED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -33,16 +34,15 @@ def located(text: Column, pattern: str, group: int = 0) -> Column:
     """``array<struct<start, end, value>>`` of all matches from left to right; ``value`` is the given group."""
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    gaps = F.split(text, pattern, -1)
-    steps = F.arrays_zip(F.transform(gaps, F.length).alias("gap"), F.transform(whole, F.length).alias("size"), values.alias("value"))
-    begun = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, end: int, value: string>>").alias("found"))
+    # What lies between the matches; the text behind the last one is cut off.
+    gaps = F.transform(F.split(text, pattern, -1), F.length)
+    matches = F.filter(F.arrays_zip(gaps.alias("gap"), F.transform(whole, F.length).alias("size"), values.alias("value")), lambda m: m["size"].isNotNull())
 
-    def step(state: Column, s: Column) -> Column:
-        start = state["at"] + s["gap"]
-        match = F.struct(start.alias("start"), (start + s["size"]).alias("end"), s["value"].alias("value"))
-        return F.struct((start + s["size"]).alias("at"), F.concat(state["found"], F.array(match)).alias("found"))
+    def placed(matches: Column) -> Column:
+        ends = running(F.transform(matches, lambda m: m["gap"] + m["size"]), lambda a, b: a + b)
+        return F.zip_with(matches, ends, lambda m, end: F.struct((end - m["size"]).alias("start"), end.alias("end"), m["value"].alias("value")))
 
-    return F.aggregate(F.slice(steps, 1, F.greatest(F.size(whole), F.lit(0))), begun, step, lambda state: state["found"])
+    return bound(matches, placed)
 
 
 def _ranked(text: Column, pattern: str, rank: int, found: Column) -> Column:
@@ -104,6 +104,26 @@ def random_spans(text: Column, ratios: list[float]) -> Column:
     return _ranked(text, CANDIDATE, KINDS.index("random"), F.filter(located(text, CANDIDATE), likely))
 
 
+def _without_touching(spans: Column) -> Column:
+    """Sorted ``SPANS`` without the random ones that touch a known one.
+
+    A known span that begins earlier touches if any such one ends behind the random span's start. One that begins
+    inside comes right behind it, since random spans are apart from each other.
+    """
+    random = KINDS.index("random")
+    known_ends = running(F.transform(spans, lambda s: F.when(s["rank"] == random, 0).otherwise(s["end"])), F.greatest)
+
+    def apart(both: Column) -> Column:
+        def stays(s: Column, i: Column) -> Column:
+            following = F.get(both["spans"], i + 1)
+            inside = F.coalesce((following["rank"] != random) & (following["start"] < s["end"]), F.lit(False))
+            return (s["rank"] != random) | ((F.get(both["ends"], i) <= s["start"]) & ~inside)
+
+        return F.filter(both["spans"], stays)
+
+    return bound(F.struct(spans.alias("spans"), known_ends.alias("ends")), apart)
+
+
 def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, secrets)`` for every row, in one pass after the models are trained.
 
@@ -114,8 +134,8 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     ratios = transition_ratios(rows)
     found = rows.select("doc_id", pattern_spans(F.col("text")).alias("known"), random_spans(F.col("text"), ratios).alias("random"))
-    apart = lambda r: ~F.exists("known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"]))
-    spans = F.sort_array(F.concat("known", F.filter("random", apart)))
+    every = F.sort_array(F.concat("known", "random"))
+    spans = bound(every, lambda spans: F.when(F.size("random") > 0, _without_touching(spans)).otherwise(spans))
     kinds = F.array(*map(F.lit, KINDS))
     told = lambda s: F.struct(s["start"], s["end"], F.get(kinds, s["rank"]).alias("kind"), s["value"])
     return found.select("doc_id", F.transform(spans, told).alias("secrets"))
