@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.llm.arrays import bound, part
+
 MIN_DICE = 0.75
 # Smaller over larger number of bigrams below which the coefficient can't reach the limit.
 NARROWEST = MIN_DICE / (2 - MIN_DICE)
@@ -96,14 +97,9 @@ def _template(name: str, text: str) -> Column:
     return F.struct(F.lit(name).alias("licence"), F.array(*map(F.lit, pairs)).alias("pairs"), F.lit(len(pairs)).alias("size"))
 
 
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, also where ``use`` repeats it or loops over it."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def _has_any(text: Column, words: list[str]) -> Column:
     """Whether the lower-cased text contains any of the words."""
-    return _with(F.lower(text), lambda lowered: reduce(Column.__or__, (lowered.contains(w) for w in words), F.lit(False)))
+    return bound(F.lower(text), lambda lowered: reduce(Column.__or__, (lowered.contains(w) for w in words), F.lit(False)))
 
 
 def _runs(hits: Column, template: Column) -> Column:
@@ -117,12 +113,12 @@ def _runs(hits: Column, template: Column) -> Column:
     def from_hit(first: Column, index: Column) -> Column:
         def to_hit(last: Column, more: Column) -> Column:
             both = size + last["at"] - first["at"] + 1
-            shared = lambda: F.size(F.array_distinct(F.slice(hits, index + 1, least + more)["pair"]))
+            shared = lambda: F.size(F.array_distinct(part(hits, index, least + more)["pair"]))
             dice = F.when(2 * (least + more) >= MIN_DICE * both, 2 * shared() / both)
             return F.struct(dice.alias("dice"), first["at"].alias("first"), last["at"].alias("last"))
 
         # More hits than this lie in no run that is short enough.
-        lasts = F.slice(hits, index + least, F.ceil(size / NARROWEST).cast("int") - least + 1)
+        lasts = part(hits, index + least - 1, F.ceil(size / NARROWEST).cast("int") - least + 1)
         return F.array_max(F.filter(F.transform(lasts, to_hit), lambda run: run["dice"] >= MIN_DICE))
 
     def add(chosen: Column, run: Column) -> Column:
@@ -146,17 +142,17 @@ def _notices(text: Column, templates: tuple[tuple[str, str], ...]) -> Column:
         def of_template(t: Column) -> Column:
             own = F.filter(hits, lambda hit: F.array_contains(t["pairs"], hit["pair"]))
             notice = lambda run: F.struct(run["dice"].alias("dice"), t["licence"].alias("licence"), passage(parts, run).alias("passage"))
-            return F.transform(_with(own, lambda own: _runs(own, t)), notice)
+            return F.transform(bound(own, lambda own: _runs(own, t)), notice)
 
         return F.flatten(F.transform(table, of_template))
 
     def hits(parts: Column) -> Column:
         words = F.transform(parts, lambda part: F.lower(F.regexp_replace(part, "[^A-Za-z0-9]+", "")))
-        pairs = _with(words, lambda w: F.zip_with(w, F.slice(w, 2, F.greatest(F.size(w), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b)))
+        pairs = bound(words, lambda w: F.zip_with(w, F.slice(w, 2, F.greatest(F.size(w), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b)))
         return F.filter(F.transform(pairs, lambda pair, at: F.struct(pair.alias("pair"), at.alias("at"))), lambda hit: hit["pair"].isin(every_pair))
 
     parts = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
-    return _with(parts, lambda parts: _with(hits(parts), lambda found: compared(parts, found)))
+    return bound(parts, lambda parts: bound(hits(parts), lambda found: compared(parts, found)))
 
 
 def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
