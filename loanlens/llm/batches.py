@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows handled at once inside a task, so that memory follows a few texts, not a whole Arrow batch.
@@ -51,3 +51,22 @@ def sent_whole_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     Counting runs ``df``, so pass a checkpointed or written one.
     """
     return F.broadcast(df) if df.count() <= rows else df
+
+
+# Bits of a row's number that hold its place in its file; the rest number the file.
+PLACE_BITS = 36
+
+
+def numbered(docs: DataFrame, stored: bool = False) -> DataFrame:
+    """``(row, doc)``: every row of ``docs`` whole, with a number of its own that stays the same.
+
+    ``stored`` says that ``docs`` are the rows of Parquet files as they were read: the files are numbered by name
+    and the rows by their places in them. Other rows are written down with their numbers.
+    """
+    doc = F.struct(*[docs[c] for c in docs.columns]).alias("doc")
+    if not stored:
+        return docs.select(F.monotonically_increasing_id().alias("row"), doc).checkpoint()
+    files = docs.select(F.col("_metadata.file_path").alias("file")).distinct()
+    files = files.withColumn("number", F.row_number().over(Window.orderBy("file")).cast("long")).checkpoint()
+    rows = docs.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"), doc)
+    return rows.join(sent_whole_if_small(files), "file").select((F.shiftleft("number", PLACE_BITS) + F.col("place")).alias("row"), "doc")

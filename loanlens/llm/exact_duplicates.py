@@ -22,11 +22,15 @@ def text_digest(text: Column) -> Column:
     return F.sha2(_normalised(text), 256)
 
 
-def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(text_sha256, keep_id, group_size)`` for every text that occurs at least twice.
+# Groups of equal texts up to which all of them are sent to every executor, at about 200 bytes each.
+BROADCAST_GROUPS = 100_000
+
+
+def _suspects(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``(id, text_sha256)`` of the rows that share their text's length and beginning with another row.
 
     Only small keys are shuffled: lengths are counted first, then beginnings among the lengths that occur
-    twice. The whole text is hashed only where both are shared. Of equal texts the largest id is kept.
+    twice. The whole text is hashed only where both are shared.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(
@@ -39,8 +43,27 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     lengths = beginnings.groupBy("length").agg(F.sum("n").alias("n")).where("n > 1").select("length")
     shared = beginnings.where("n > 1").join(lengths, "length", "left_semi").select("length", "beginning").checkpoint()
     same_start = rows.join(sent_whole_if_small(shared), ["length", "beginning"], "left_semi")
-    groups = same_start.groupBy(text_digest(F.col("text")).alias("text_sha256"))
-    return groups.agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1")
+    return same_start.select("id", text_digest(F.col("text")).alias("text_sha256"))
+
+
+def _groups(suspects: DataFrame) -> DataFrame:
+    groups = suspects.groupBy("text_sha256").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+    return sent_whole_if_small(groups.where("group_size > 1").checkpoint(), BROADCAST_GROUPS)
+
+
+def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(text_sha256, keep_id, group_size)`` for every text that occurs at least twice.
+
+    Of equal texts the largest id is kept. The groups are sent whole where they are few, so a text with a third of
+    all rows does not gather them in one task.
+    """
+    return _groups(_suspects(docs, id_col, text_col))
+
+
+def surplus_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(id)`` of every row whose text is kept by another row with a larger id. Ids must differ; a struct will do."""
+    suspects = _suspects(docs, id_col, text_col).checkpoint()
+    return suspects.join(_groups(suspects), "text_sha256").where("id != keep_id").select("id")
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -7,15 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.llm.batches import numbered
 from loanlens.llm.byte_pair_encoding import encoded
 from loanlens.llm.chat_format import formatted_conversations, read_loss_text, read_turns
 from loanlens.llm.exact_duplicates import exact_duplicates
 from loanlens.llm.licence_scan import licence_notices
 from loanlens.llm.main_text import extracted_pages
 from loanlens.llm.near_duplicates import near_duplicates
-from loanlens.llm.quality_rules import quality_statistics
+from loanlens.llm.quality_rules import prose_limits, quality_statistics
 from loanlens.llm.secret_scan import KINDS, secret_spans
-from loanlens.llm.source_mixing import mixed_rows, numbered, row_plan, word_count
+from loanlens.llm.source_mixing import mixed_rows, row_plan, word_count
 from loanlens.llm.toxicity import toxicity_scores, train
 from loanlens.llm.url_filter import url_verdicts
 from loanlens.llm.whitening import whitened_vectors
@@ -41,7 +42,8 @@ def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_quality_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: repetition counts, compression and whether it is kept."""
-    return quality_statistics(read_table(spark, tables_dir, "documents"))
+    docs = read_table(spark, tables_dir, "documents")
+    return quality_statistics(docs, limits=prose_limits(docs, read_table(spark, tables_dir, "labels")))
 
 
 def run_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.llm.batches import WORD_PATTERN
+from loanlens.llm.batches import WORD_PATTERN, numbered, sent_whole_if_small
 
 WEIGHTS = (3, 1, 2)
 SHARE_PERCENT = 150
@@ -57,18 +57,6 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
     return ranked.select("source", "source_size", "place", target.alias("target"))
 
 
-def numbered(docs: DataFrame, stored: bool = False) -> DataFrame:
-    """``(row, doc)``: every row of ``docs`` whole, with a number that stays the same.
-
-    ``stored`` says that ``docs`` are the rows of Parquet files as they were read; their places there are the
-    numbers. Other rows are written down with theirs.
-    """
-    doc = F.struct(*[docs[c] for c in docs.columns]).alias("doc")
-    if stored:
-        return docs.select(F.xxhash64("_metadata.file_path").bitwiseXOR(F.col("_metadata.row_index")).alias("row"), doc)
-    return docs.select(F.monotonically_increasing_id().alias("row"), doc).checkpoint()
-
-
 def mixing_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = SEED) -> DataFrame:
     """``(doc_id, source, size, source_size, place, target, start, draws)`` for every row of ``docs``; see ``row_plan``."""
     rows = docs.select(F.lit(0).alias("row"), F.struct(id_col, text_col, source_col).alias("doc"))
@@ -155,6 +143,7 @@ def mixed_rows(rows: DataFrame, plan: DataFrame, seed: int = SEED) -> DataFrame:
     draws = draws.withColumn("middle", (F.col("start") + F.col("size") / 2 + F.col("turn") * F.col("source_size")).cast("long"))
     # Row numbers may differ between runs; places on the line don't.
     draws = draws.withColumn("order", F.xxhash64(F.lit(seed + 1), "doc_id", "place", "middle"))
-    dealt = draws.mapInPandas(run, "taken long, shard long, order long")
-    mixed = rows.join(dealt, F.col("row") == F.col("taken"))
-    return mixed.repartition(shards, "shard").sortWithinPartitions("shard", "order").select("row", "doc")
+    dealt = draws.mapInPandas(run, "taken long, shard long, order long").checkpoint()
+    # The narrow table goes to the texts where it is small, so that they move only once: to the task of their shard.
+    mixed = rows.join(sent_whole_if_small(dealt), F.col("row") == F.col("taken"))
+    return mixed.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("order").select("row", "doc")
