@@ -27,8 +27,8 @@ from loanlens.llm.batches import slices
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Scripts whose letters don't change between Unicode versions; other texts are split by the tokenizers library.
 SETTLED = regex.compile(r"[\u0000-\u0557\u2000-\u206F\u3000-\u9FFF\uAC00-\uD7A3]*+")
-CACHED_WORDS, CACHED_BYTES = 200_000, 48
-CACHED_PAIRS = 200_000
+CACHED_WORDS, CACHED_BYTES = 100_000, 48
+CACHED_PAIRS = 100_000
 
 
 def _byte_letters() -> dict[str, int]:
