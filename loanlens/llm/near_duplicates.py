@@ -29,7 +29,8 @@ MANTISSA_BITS = 4
 CHANCE = 1 / 3 / (1 << MANTISSA_BITS)
 # An estimate from 252 registers has a deviation of 0.027 at 0.75; pairs up to 4.5 of them below go on.
 SLACK = 4.5 * 0.027
-# Texts compared with each other in one piece of work; larger groups are dealt out as pairs of blocks.
+# Texts compared with each other in one piece of work. Larger groups are dealt into blocks first; sketches alone then
+# tell which documents of different blocks are still to be compared.
 BLOCK_ROWS = 256
 
 
@@ -96,44 +97,101 @@ def _meetings(classes: DataFrame) -> DataFrame:
     return met.select("leader", "doc_id").distinct()
 
 
-def _dealt(met: DataFrame) -> DataFrame:
-    """Deal each leader's group into pairs of blocks, so that no piece of work holds over two blocks."""
+def _block_sizes(met: DataFrame) -> DataFrame:
+    """``(leader, blocks)`` of the groups that take more than one block."""
     sizes = met.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    rows = met.join(sizes, "leader").withColumn("block", block).withColumn("other", other)
-    return rows.select("doc_id", "block", F.xxhash64("leader", F.least("block", "other"), F.greatest("block", "other")).alias("work"))
+    return sent_whole_if_small(sizes.where("blocks > 1").checkpoint())
 
 
-def _confirmed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links among the rows of each piece of work, which arrive together; those implied by others are left out."""
-    rows = (row for part in slices(batches) for row in zip(*(part[c].to_pylist() for c in ("work", "doc_id", "block", "sketch", "text")), strict=True))
-    for _, group in groupby(rows, key=lambda row: row[0]):
-        _, ids, blocks, prints, texts = zip(*group, strict=True)
-        links = list(_links(ids, np.array(blocks), prints, texts))
-        if links:
-            yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*links, strict=True)], ["a", "b"])
+def _first_work(met: DataFrame, large: DataFrame) -> DataFrame:
+    """Deal each leader's group into blocks, each with the leader in it, so that what resembles it is linked at once."""
+    blocks = F.coalesce("blocks", F.lit(1))
+    own = F.array(F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+    block = F.explode(F.when(F.col("doc_id") == F.col("leader"), F.sequence(F.lit(0), blocks - 1)).otherwise(own))
+    rows = met.join(large, "leader", "left").select("leader", "doc_id", block.alias("block"))
+    return rows.select("doc_id", F.col("doc_id").alias("component"), F.lit(0).alias("block"), F.xxhash64("leader", "block").alias("work"))
+
 
+def _remaining_work(met: DataFrame, large: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs of blocks for what the first blocks left apart in large groups.
+
+    Documents of a group's largest component are not compared with each other again. A group that has become one
+    component is done.
+    """
+    rows = met.join(large.select("leader"), "leader").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    rows = rows.select("leader", "doc_id", F.coalesce("component", "doc_id").alias("component")).checkpoint()
+    parts = rows.groupBy("leader", "component").agg(F.count("*").alias("n"))
+    groups = parts.groupBy("leader").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n")).where("n > main.n")
+    blocks = lambda n: F.ceil(n / BLOCK_ROWS).cast("int")
+    groups = groups.select(
+        "leader", F.col("main.component").alias("main"), blocks(F.col("main.n")).alias("of_main"), blocks(F.col("n") - F.col("main.n")).alias("of_rest")
+    )
+    in_main, place = F.col("component") == F.col("main"), F.xxhash64("doc_id")
+    block = F.when(in_main, F.col("of_rest") + F.pmod(place, "of_main")).otherwise(F.pmod(place, "of_rest")).cast("int")
+    last = F.when(in_main, F.col("of_rest")).otherwise(F.col("of_rest") + F.col("of_main")) - 1
+    rows = rows.join(sent_whole_if_small(groups.checkpoint()), "leader").withColumn("block", block)
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    return rows.select("doc_id", "component", "block", F.xxhash64("leader", F.least("block", "other"), F.greatest("block", "other")).alias("work"))
 
-def _links(ids: tuple, blocks: np.ndarray, prints: tuple, texts: tuple) -> Iterator[tuple[int, int]]:
-    table = np.frombuffer(b"".join(prints), np.uint8).reshape(len(ids), REGISTERS)
-    sets: dict[int, np.ndarray] = {}
-    cluster = np.arange(len(ids))
+
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple]]]:
+    """Each piece of work with its columns, whose rows arrive together."""
+    rows = (row for part in slices(batches) for row in zip(*(column.to_pylist() for column in part.columns), strict=True))
+    for work, group in groupby(rows, key=lambda row: row[0]):
+        yield work, list(zip(*group, strict=True))[1:]
+
+
+def _alike(components: np.ndarray, blocks: np.ndarray, prints: tuple) -> Iterator[tuple[int, int]]:
+    """Places of the pairs whose sketches are alike. ``components`` may change between pairs; equal ones are left out.
+
+    Documents of one block are compared only where the piece has no other block.
+    """
+    table = np.frombuffer(b"".join(prints), np.uint8).reshape(len(prints), REGISTERS)
     two_blocks = blocks.min() != blocks.max()
-    for i in range(len(ids) - 1):
-        alike = estimated_similarity(table[i + 1 :], table[i]) >= MIN_SIMILARITY_PERCENT / 100 - SLACK
+    for i in range(len(prints) - 1):
+        apart = components[i + 1 :] != components[i]
         if two_blocks:
-            alike &= blocks[i + 1 :] != blocks[i]
-        for j in np.flatnonzero(alike) + i + 1:
-            if cluster[i] == cluster[j]:
-                continue
+            apart &= blocks[i + 1 :] != blocks[i]
+        others = np.flatnonzero(apart) + i + 1
+        for j in others[estimated_similarity(table[others], table[i]) >= MIN_SIMILARITY_PERCENT / 100 - SLACK]:
+            if components[i] != components[j]:
+                yield i, int(j)
+
+
+def _with_likeness(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each piece whose sketch is like that of a document in another component."""
+    for work, (ids, components, blocks, prints) in _pieces(batches):
+        places = sorted({place for pair in _alike(np.array(components), np.array(blocks), prints) for place in pair})
+        if places:
+            columns = [[work] * len(places), *([column[k] for k in places] for column in (ids, components, blocks))]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.int32()))], ["work", "doc_id", "component", "block"])
+
+
+def _confirmed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links among the rows of each piece of work; those implied by others are left out."""
+    for _, (ids, components, blocks, prints, texts) in _pieces(batches):
+        cluster, sets, links = np.array(components), {}, []
+        for i, j in _alike(cluster, np.array(blocks), prints):
             for k in (i, j):
                 if k not in sets:
                     sets[k] = shingle_set(texts[k])
             common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
             if 100 * common >= MIN_SIMILARITY_PERCENT * (len(sets[i]) + len(sets[j]) - common):
                 cluster[cluster == cluster[j]] = cluster[i]
-                yield ids[i], ids[j]
+                links.append((ids[i], ids[j]))
+        if links:
+            yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*links, strict=True)], ["a", "b"])
+
+
+def _together(work: DataFrame, columns: list[str]) -> DataFrame:
+    return work.repartition("work").sortWithinPartitions("work").select("work", "doc_id", "component", "block", *columns)
+
+
+def _links(work: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """Confirmed links within the pieces of ``work``. Only texts that take part are sent."""
+    involved = sent_whole_if_small(work.select("doc_id").distinct().checkpoint())
+    rows = work.join(texts.join(involved, "doc_id", "left_semi").join(classes, "doc_id"), "doc_id")
+    return _together(rows, ["sketch", "text"]).mapInArrow(_confirmed, "a long, b long").checkpoint()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -151,13 +209,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"))
         .checkpoint()
     )
-    work = _dealt(_meetings(classes)).checkpoint()
+    met = _meetings(classes).checkpoint()
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    involved = sent_whole_if_small(work.select("doc_id").distinct().checkpoint())
-    texts = texts.join(involved, "doc_id", "left_semi").join(classes, "doc_id")
-    pieces = work.join(texts, "doc_id").repartition("work").sortWithinPartitions("work")
-    links = pieces.select("work", "doc_id", "block", "sketch", "text").mapInArrow(_confirmed, "a long, b long")
-    found = connected_components(links).withColumnRenamed("node", "class_id")
+    large = _block_sizes(met)
+    links = _links(_first_work(met, large).checkpoint(), texts, classes)
+    found = connected_components(links)
+    if not large.isEmpty():
+        compared = _together(_remaining_work(met, large, found).join(classes, "doc_id"), ["sketch"])
+        alike = compared.mapInArrow(_with_likeness, "work long, doc_id long, component long, block int").checkpoint()
+        more = _links(alike, texts, classes)
+        found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(more))
+    found = found.withColumnRenamed("node", "class_id")
     members = classes.select("set_key", F.col("doc_id").alias("class_id"))
     members = members.join(found, "class_id", "left").select("set_key", F.coalesce("component", "class_id").alias("component"))
     component = F.coalesce("component", "doc_id")
