@@ -15,7 +15,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,8 @@ from loanlens.llm.batches import sent_whole_if_small, slices
 
 # Documents that the model is fitted on, at most; chosen by a hash of their ids.
 TRAINING_DOCUMENTS = 4_000
+# Bytes of all their texts together, and of the longest one that takes part.
+TRAINING_BYTES, LONGEST_TRAINING_TEXT = 40_000_000, 400_000
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")
 WORD_EDGES = ".,;:!?\"'()[]{}<>*#$%&|-_"
 BEGINNINGS = (3, 4, 5)
@@ -124,12 +126,19 @@ def fitted_model(texts: list[str | None], toxic: np.ndarray) -> SentenceModel:
     return SentenceModel({f: float(values[i]) for f, i in telling.items()}, float(values[-1]))
 
 
-def train(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> SentenceModel:
-    """Fit on at most ``documents`` rows of ``docs(doc_id, text)`` that ``labels(doc_id, toxic)`` marks 0 or 1."""
+def training_rows(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS, most_bytes: int = TRAINING_BYTES) -> pd.DataFrame:
+    """``(doc_id, text, toxic)`` of labelled documents, bounded in number and in bytes whatever the length of texts."""
     marked = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents).checkpoint()
-    rows: pd.DataFrame = docs.join(sent_whole_if_small(chosen), "doc_id").select("doc_id", "text", "toxic").limit(documents).toPandas()
-    rows = rows.sort_values(["doc_id", "text"], na_position="first")
+    size = F.coalesce(F.octet_length("text"), F.lit(0))
+    rows = docs.join(sent_whole_if_small(chosen), "doc_id").where(size <= LONGEST_TRAINING_TEXT).select("doc_id", "text", "toxic").limit(documents)
+    total = F.sum(size).over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    return rows.withColumn("total", total).where(F.col("total") <= most_bytes).drop("total").toPandas()
+
+
+def train(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> SentenceModel:
+    """Fit on at most ``documents`` rows of ``docs(doc_id, text)`` that ``labels(doc_id, toxic)`` marks 0 or 1."""
+    rows = training_rows(docs, labels, documents).sort_values(["doc_id", "text"], na_position="first")
     return fitted_model(list(rows.text), rows.toxic.to_numpy())
 
 

@@ -85,17 +85,23 @@ def path_templates(shapes: DataFrame) -> DataFrame:
     return tree
 
 
-def url_verdicts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+def url_verdicts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", labelled: DataFrame | None = None) -> DataFrame:
     """``(page_id, host, path, rule, verdict, template, blocked_share)`` for every row of ``pages``.
 
     Where no rule fits, the template decides. Templates are built from counts per host and path shape, so a host
     with any number of pages is reduced before rows meet. Other columns of ``pages`` play no part.
+
+    ``labelled(page_id, blocked)`` names pages that were judged by other means, such as by reading them. They count as
+    evidence where no rule fits; a page marked both ways counts as blocked, rows with a null are left out.
     """
     host, path = host_and_path(F.col(url_col))
     rows = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
     rows = rows.select("*", rule_verdict(F.col("host"), F.col("path")).alias("found"), path_shape(F.col("path")).alias("shape"))
-    blocked = (F.col("found.verdict") == "block").cast("long")
-    shapes = rows.groupBy("host", "shape").agg(F.count("found").alias("judged"), F.coalesce(F.sum(blocked), F.lit(0)).alias("blocked"))
+    evidence, blocked = rows, F.col("found.verdict") == "block"
+    if labelled is not None:
+        marks = labelled.where("page_id is not null and blocked is not null").groupBy("page_id").agg(F.max("blocked").alias("marked"))
+        evidence, blocked = rows.join(marks, "page_id", "left"), F.coalesce(blocked, "marked")
+    shapes = evidence.groupBy("host", "shape").agg(F.count(blocked).alias("judged"), F.count_if(blocked).alias("blocked"))
     tree = path_templates(shapes.checkpoint())
     purity = (F.sum("blocked") + PRIOR_ADDRESSES / 2) / (F.sum("judged") + PRIOR_ADDRESSES)
     shares = tree.groupBy("host", "template").agg(purity.alias("blocked_share"))
