@@ -83,44 +83,65 @@ def kyc_reconciliation(apps: DataFrame, kyc: DataFrame) -> DataFrame:
     return j.select("*", F.when(F.col("reference_id").isNotNull(), F.col("kyc_status") == "VERIFIED").alias("kyc_verified"))
 
 
-def otp_attempt_audit(sessions: DataFrame, attempts: DataFrame, max_failed: int = MAX_FAILED_ATTEMPTS) -> DataFrame:
-    """Status of every distinct attempt, in (ts, attempt_id) order per session.
-
-    Only an unexpired wrong code while fewer than ``max_failed`` failures exist
-    counts as FAILED, so the FAILED attempts are exactly a session's first
-    ``max_failed`` unexpired wrong attempts, and failures_before is the number of
-    those that precede the attempt. Those first few are found with a salted
-    smallest-k, never with a window over a session's whole history.
-    """
-    a = attempts.distinct()
+def attempt_facts(sessions: DataFrame, attempts: DataFrame) -> DataFrame:
+    """What each attempt shows by itself, whatever came before it in its session."""
     s = sessions.select("session_id", "code_hash", "expires_at", F.lit(True).alias("_known"))
-    j = a.join(s, "session_id", "left")
     known = F.col("_known").isNotNull()
     expired = F.col("ts") > F.col("expires_at")
-    wrong = known & ~expired & (F.col("submitted_hash") != F.col("code_hash"))
-    firsts = smallest_k(
-        j.filter(wrong).select("session_id", "ts", "attempt_id"),
+    matches = F.col("submitted_hash") == F.col("code_hash")
+    return attempts.join(s, "session_id", "left").select(
+        "attempt_id",
+        "session_id",
+        "ts",
+        known.alias("known"),
+        expired.alias("expired"),
+        matches.alias("matches"),
+        (known & ~expired & ~matches).alias("wrong"),
+    )
+
+
+def first_failures(wrong: DataFrame, max_failed: int = MAX_FAILED_ATTEMPTS) -> DataFrame:
+    """(session_id, ts, attempt_id, k): the first ``max_failed`` of each session's unexpired wrong attempts."""
+    return smallest_k(
+        wrong.select("session_id", "ts", "attempt_id"),
         ["session_id"],
         [F.col("ts"), F.col("attempt_id")],
         max_failed,
         salt_of=F.xxhash64("attempt_id"),
     )
-    marks = firsts.groupBy("session_id").agg(
+
+
+def attempt_statuses(facts: DataFrame, failures: DataFrame, max_failed: int = MAX_FAILED_ATTEMPTS) -> DataFrame:
+    """Status of each attempt from its facts and the first failures of its session."""
+    marks = failures.groupBy("session_id").agg(
         *[F.max(F.when(F.col("k") == i, F.struct("ts", "attempt_id"))).alias(f"_f{i}") for i in range(1, max_failed + 1)]
     )
     me = F.struct("ts", "attempt_id")
     before = sum((F.when(F.col(f"_f{i}") < me, 1).otherwise(0) for i in range(1, max_failed + 1)), F.lit(0))
-    out = j.join(marks, "session_id", "left").withColumn("failures_before", before.cast("int"))
+    out = facts.join(marks, "session_id", "left").withColumn("failures_before", before.cast("int"))
     status = (
-        F.when(~known, "UNKNOWN_SESSION")
-        .when(expired, "EXPIRED")
+        F.when(~F.col("known"), "UNKNOWN_SESSION")
+        .when(F.col("expired"), "EXPIRED")
         .when(F.col("failures_before") >= max_failed, "MAX_ATTEMPTS")
-        .when(F.col("submitted_hash") == F.col("code_hash"), "VERIFIED")
+        .when(F.col("matches"), "VERIFIED")
         .otherwise("FAILED")
     )
     return out.select("attempt_id", "session_id", "ts", status.alias("status"), "failures_before")
 
 
+def otp_attempt_audit(sessions: DataFrame, attempts: DataFrame, max_failed: int = MAX_FAILED_ATTEMPTS) -> DataFrame:
+    """Status of every distinct attempt, in (ts, attempt_id) order per session.
+
+    Only an unexpired wrong code while fewer than ``max_failed`` failures exist
+    counts as FAILED, so the FAILED attempts are exactly a session's first
+    ``max_failed`` unexpired wrong attempts, and failures_before is the number of
+    those that precede the attempt. Those first few are found with a salted
+    smallest-k, never with a window over a session's whole history.
+    """
+    facts = attempt_facts(sessions, attempts.distinct())
+    return attempt_statuses(facts, first_failures(facts.filter("wrong"), max_failed), max_failed)
+
+
 def otp_verified_applicants(sessions: DataFrame, audit: DataFrame) -> DataFrame:
     """applicant_id -> whether any attempt of any of their sessions was VERIFIED."""
     return (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
@@ -78,3 +79,28 @@ def test_stream_jobs_read_tables_stored_as_folders(spark, odd_dir, tmp_path):
         single = {r[column]: r for r in job(spark, odd_dir).collect()}
         folders = {r[column]: r for r in job(spark, str(tmp_path)).collect()}
         assert single.keys() == folders.keys() and single
+
+
+def test_otp_stream_keeps_failures_of_many_sessions_across_batches(spark, tmp_path):
+    """Later attempts may come before earlier ones, so a session's first failures lie in any of its batches."""
+    n = 60_000
+    sessions = spark.range(n).select(
+        F.col("id").cast("string").alias("session_id"), F.lit("right").alias("code_hash"), F.lit("2024-01-02").cast("timestamp").alias("expires_at")
+    )
+    late, early = (
+        sessions.crossJoin(spark.range(2).withColumnRenamed("id", "i")).select(
+            (F.col("session_id").cast("long") * 4 + start + F.col("i")).alias("attempt_id"),
+            "session_id",
+            F.when(F.col("i") + start == 3, "right").otherwise("wrong").alias("submitted_hash"),
+            F.timestamp_seconds(F.lit(1_704_067_200) + start + F.col("i")).alias("ts"),
+        )
+        for start in (2, 0)
+    )
+    root, inbox = f"{tmp_path}/stream", f"{tmp_path}/inbox"
+    began = time.perf_counter()
+    for part in (late, early):
+        part.write.mode("append").parquet(inbox)
+        got = OS.run_otp_stream(spark, _stream_of(spark, inbox, "", OS.ATTEMPT_SCHEMA), sessions, root)
+    counts = {(r.status, r.failures_before): r["count"] for r in got.groupBy("status", "failures_before").count().collect()}
+    assert counts == {("FAILED", 0): n, ("FAILED", 1): n, ("FAILED", 2): n, ("MAX_ATTEMPTS", 3): n}
+    assert time.perf_counter() - began < 45
