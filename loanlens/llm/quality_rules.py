@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanlens.functions.quantiles import exact_quantiles, melt
 from loanlens.llm.batches import shingle_hashes, slices
 
 MIN_WORDS = 20
@@ -41,9 +42,8 @@ LEAST_CHANCE_PAIRS = 100
 # A document fails if more than this share of its chunks lies outside their band.
 MAX_BAD_CHUNKS = 0.34
 
-# Good documents, by their labels, that the limits for prose are fitted on at most, and the fewest that will do.
-SAMPLE_DOCUMENTS = 5_000
-LEAST_SAMPLE = 200
+# Fewest good documents, by their labels, that the limits for prose are fitted on.
+LEAST_DOCUMENTS = 200
 # A length needs so many of them to have a limit of its own.
 LEAST_PER_LENGTH = 15
 # Share of good documents that the limits keep.
@@ -132,13 +132,17 @@ def repeated_words(words: list[bytes], window: int = REPEAT_WINDOW) -> int:
     return int(np.count_nonzero(np.cumsum(edges[:-1])))
 
 
+def _base_failed(words: list[bytes], repeats: int) -> bool:
+    return len(words) < MIN_WORDS or 100 * repeats > MAX_REPEAT_PERCENT * len(words)
+
+
 def text_statistics(text: str | None, limits: ProseLimits | None = None) -> tuple:
     """The values of ``STATISTICS`` for one text; null counts as empty."""
     raw = (text or "").encode()
     words = raw.split()
     lines = [line for line in raw.split(b"\n") if line.strip()]
     repeats = repeated_words(words)
-    base_failed = len(words) < MIN_WORDS or 100 * repeats > MAX_REPEAT_PERCENT * len(words)
+    base_failed = _base_failed(words, repeats)
     ratio = _ratio(raw)
     chunks = _chunks(raw)
     bad_chunks = sum(_outside(c, _ratio(c), CHUNK_BANDS, limits) for c in chunks) / max(1, len(chunks))
@@ -155,37 +159,45 @@ def text_statistics(text: str | None, limits: ProseLimits | None = None) -> tupl
     )
 
 
-def prose_limits(docs: DataFrame, labels: DataFrame, documents: int = SAMPLE_DOCUMENTS, id_col: str = "doc_id", text_col: str = "text") -> ProseLimits | None:
-    """Upper limits of compression, fitted on at most ``documents`` documents with ``quality`` 1 in ``labels``.
+def prose_limits(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ProseLimits | None:
+    """Upper limits of compression, fitted on all documents with ``quality`` 1 in ``labels`` that pass the base rules.
 
     Text full of symbols or table bars compresses more than prose of its length, but how much prose compresses
     differs between corpora. For each doubling of the length the middle ratio of good documents is taken, and the
-    limits lie above these by what ``KEPT_SHARE`` of good documents keep to. Only lengths and ratios reach the
-    driver. The sample takes the smallest hashes of the ids. With under ``LEAST_SAMPLE`` such documents there are no limits.
+    limits lie above these by what ``KEPT_SHARE`` of good documents keep to. Only lengths and ratios are shuffled.
+    With under ``LEAST_DOCUMENTS`` such documents there are no limits.
     """
-    good = labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").alias("good_id")).distinct()
-    good = good.orderBy(F.xxhash64("good_id"), "good_id").limit(documents).checkpoint()
-    texts = docs.select(F.col(id_col).alias("good_id"), F.col(text_col).alias("text")).join(F.broadcast(good), "good_id", "left_semi")
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("text is not null")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            found = [(len((text or "").encode()), s[6]) for text in part["text"].to_pylist() if not (s := text_statistics(text))[5]]
-            yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.float64())], ["size", "ratio"])
-
-    sample = np.array(texts.select("text").mapInArrow(run, "size long, ratio double").collect(), float).reshape(-1, 2)
-    return _fitted_limits(np.log2(sample[:, 0]), sample[:, 1]) if len(sample) >= LEAST_SAMPLE else None
-
-
-def _fitted_limits(lengths: np.ndarray, ratios: np.ndarray) -> ProseLimits | None:
-    groups = [np.flatnonzero(np.floor(lengths) == n) for n in np.unique(np.floor(lengths))]
-    groups = [rows for rows in groups if len(rows) >= LEAST_PER_LENGTH]
-    if len(groups) < 2:
+            texts = [text.encode() for text in part["text"].to_pylist()]
+            passed = [not _base_failed(words, repeated_words(words)) for words in map(bytes.split, texts)]
+            texts = [text for text, good in zip(texts, passed, strict=True) if good]
+            yield pa.RecordBatch.from_arrays(
+                [part["doc_id"].filter(pa.array(passed, pa.bool_())), pa.array([math.log2(len(t)) for t in texts], pa.float64()), pa.array(map(_ratio, texts), pa.float64())],
+                ["doc_id", "length", "ratio"],
+            )
+
+    measured = rows.mapInArrow(run, StructType(rows.schema.fields[:1]).add("length", "double").add("ratio", "double"))
+    good = measured.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi").select("length", "ratio").checkpoint()
+    return _fitted_limits(good) if good.count() >= LEAST_DOCUMENTS else None
+
+
+def _fitted_limits(good: DataFrame) -> ProseLimits | None:
+    doublings = melt(good.withColumn("doubling", F.floor("length")), ["length", "ratio"], ["doubling"])
+    medians = exact_quantiles(doublings, ["doubling", "column_name"], "value", [0.5]).where(F.col("n") >= LEAST_PER_LENGTH)
+    found = medians.groupBy("doubling").pivot("column_name", ["length", "ratio"]).agg(F.first("quantile")).orderBy("doubling").collect()
+    if len(found) < 2:
         return None
-    at, middle = (np.array([np.median(values[rows]) for rows in groups]) for values in (lengths, ratios))
-    inside = (lengths >= at[0]) & (lengths <= at[-1])
-    slack = np.quantile((ratios - np.interp(lengths, at, middle))[inside], KEPT_SHARE)
-    rise = max(0.0, (middle[-1] - middle[-2]) / (at[-1] - at[-2]))
-    return ProseLimits(tuple(at.tolist()), tuple((middle + slack).tolist()), float(rise))
+    at, middle = [r["length"] for r in found], [r["ratio"] for r in found]
+    slopes = [(middle[i + 1] - middle[i]) / (at[i + 1] - at[i]) for i in range(len(at) - 1)]
+    usual = F.lit(middle[-1])
+    for start, ratio, slope, end in reversed(list(zip(at, middle, slopes, at[1:]))):
+        usual = F.when(F.col("length") < end, ratio + slope * (F.col("length") - start)).otherwise(usual)
+    above = good.where(F.col("length").between(at[0], at[-1])).select(F.lit(0).alias("all"), (F.col("ratio") - usual).alias("above"))
+    slack = exact_quantiles(above, ["all"], "above", [KEPT_SHARE]).first()["quantile"]
+    return ProseLimits(tuple(at), tuple(ratio + slack for ratio in middle), max(0.0, slopes[-1]))
 
 
 def quality_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", limits: ProseLimits | None = None) -> DataFrame:

@@ -9,10 +9,11 @@ import re
 import struct
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from loanlens.llm.byte_pair_encoding import encoded
-from loanlens.llm.quality_rules import good_documents, quality_statistics
+from loanlens.llm.quality_rules import good_documents, prose_limits, quality_statistics, text_statistics
 from loanlens.llm.queries import run_source_mix
 from loanlens.llm.source_mixing import deal_blocks, mixed_documents, mixing_plan
 
@@ -53,6 +54,23 @@ def test_compression_bands_reject_what_the_base_rules_miss(spark):
     assert not row.base_failed and row.compression > 6 and not row.kept
 
 
+def test_prose_limits_follow_all_good_documents(spark):
+    draw = random.Random(11)
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(draw.choices(words[: draw.choice((60, 400))], k=draw.randint(25, 200))) for _ in range(7000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    labels = spark.createDataFrame([(i, int(i % 10 > 0)) for i in range(7000)] + [(1, 1), (None, 1)], "doc_id long, quality int")
+    good = [text for i, text in enumerate(texts) if i % 10 and not text_statistics(text)[5]]
+    lengths, ratios = np.log2([len(text) for text in good]), np.array([text_statistics(text)[6] for text in good])
+    groups = [rows for n in range(20) if len(rows := np.flatnonzero(np.floor(lengths) == n)) >= 15]
+    at, middle = (np.array([np.median(values[rows]) for rows in groups]) for values in (lengths, ratios))
+    inside = (lengths >= at[0]) & (lengths <= at[-1])
+    slack = np.quantile((ratios - np.interp(lengths, at, middle))[inside], 0.995)
+    limits = prose_limits(docs, labels)
+    assert limits.lengths == pytest.approx(at, abs=1e-12) and limits.ratios == pytest.approx(middle + slack, abs=1e-9)
+    assert prose_limits(docs, labels.limit(100)) is None
+
+
 def test_encoded_noise_goes_and_prose_of_its_length_stays(spark):
     draw = random.Random(7)
     # Made up: random bytes as base64 and hexadecimal text, cut into words.
