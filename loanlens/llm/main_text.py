@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.llm.batches import slices
-from loanlens.llm.page_parts import TEXT, Part, dumped, loaded, main_texts, merge, page_parts
+from loanlens.llm.page_parts import TEXT, Part, dumped, fits, loaded, main_texts, merge, page_parts
 from loanlens.session import stored
 
 # Elements that never hold article text.
@@ -29,7 +29,8 @@ HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 TEMPLATE_PAGES = 10
 # Outside an element that is named as the article, a part with more of its words in links is a menu.
 LINKED_SHARE = 0.6
-# Parts of a wrapper above which those seen least are forgotten; pages that have them are judged by themselves.
+# Parts of a wrapper above which those seen least, on fewer than TEMPLATE_PAGES pages, are forgotten. A page that has
+# such parts is judged by the wrapper widened by that page.
 MOST_PARTS = 5_000
 # Characters of wrappers up to which all of them are sent to every executor.
 BROADCAST_CHARS = 20_000_000
@@ -48,10 +49,10 @@ def _is_furniture(key: str, in_article: bool) -> bool:
 
 def _add_up(part: Part, in_article: bool = False) -> tuple[int, int]:
     """Set the totals of a part and all within; furniture holds nothing."""
-    if part.key != TEXT:
-        in_article |= part.tag == "article"
-        inside = [_add_up(p, in_article) for p in part.parts]
-        part.total = (0, 0) if _is_furniture(part.key, in_article) else (sum(t[0] for t in inside), sum(t[1] for t in inside))
+    in_article |= part.tag == "article"
+    inside = [(part.words, part.linked), *(_add_up(p, in_article) for p in part.parts)]
+    furniture = part.key != TEXT and _is_furniture(part.key, in_article)
+    part.total = (0, 0) if furniture else (sum(t[0] for t in inside), sum(t[1] for t in inside))
     return part.total
 
 
@@ -91,6 +92,7 @@ def mark_main(wrapper: Part) -> Part:
 
     def mark(part: Part, inside: bool, repeated: bool, heading: bool) -> bool:
         inside |= id(part) in chosen
+        part.main = False
         if part.key == TEXT:
             fixed = changes and part.text is not None and part.pages >= TEMPLATE_PAGES and not repeated and not heading
             part.main = inside and not fixed
@@ -110,7 +112,7 @@ def mark_main(wrapper: Part) -> Part:
 
 
 def _pruned(wrapper: Part) -> Part:
-    """Forget the parts seen on the fewest pages while there are more than ``MOST_PARTS``."""
+    """Forget the parts seen on the fewest pages while there are more than ``MOST_PARTS``; their words stay counted."""
     counts: list[int] = []
 
     def count(part: Part) -> None:
@@ -119,13 +121,18 @@ def _pruned(wrapper: Part) -> Part:
             count(p)
 
     def cut(part: Part, least: int) -> None:
+        for p in part.parts:
+            if p.pages <= least:
+                part.words += p.total[0]
+                part.linked += p.total[1]
         part.parts = [p for p in part.parts if p.pages > least]
         for p in part.parts:
             cut(p, least)
 
     count(wrapper)
     if len(counts) > MOST_PARTS:
-        cut(wrapper, sorted(counts, reverse=True)[MOST_PARTS])
+        _add_up(wrapper)
+        cut(wrapper, min(sorted(counts, reverse=True)[MOST_PARTS], TEMPLATE_PAGES - 1))
     return wrapper
 
 
@@ -169,8 +176,26 @@ def site_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html"
 
 
 @lru_cache(maxsize=256)
-def _wrapper(text: str) -> Part:
-    return loaded(text)
+def _wrapper(text: str) -> tuple[Part, bool]:
+    """A wrapper, and whether it forgot parts with text."""
+
+    def forgot(part: Part) -> bool:
+        return part.key != TEXT and (part.words > 0 or any(map(forgot, part.parts)))
+
+    wrapper = loaded(text)
+    return wrapper, forgot(wrapper)
+
+
+def _widened(wrapper: Part, page: Part) -> Part:
+    """The wrapper with the parts of one of its pages that it forgot; the page was counted before."""
+
+    def uncount(part: Part) -> None:
+        part.pages = 0
+        for p in part.parts:
+            uncount(p)
+
+    uncount(page)
+    return mark_main(merge(wrapper, page))
 
 
 def main_text(page: str | None, wrapper: str | None) -> str:
@@ -178,7 +203,12 @@ def main_text(page: str | None, wrapper: str | None) -> str:
     if not page:
         return ""
     parts = page_parts(page)
-    texts = main_texts(parts, _wrapper(wrapper)) if wrapper else []
+    texts: list[str] = []
+    if wrapper:
+        known, forgot = _wrapper(wrapper)
+        if forgot and not fits(parts, known):
+            known = _widened(loaded(wrapper), page_parts(page))
+        texts = main_texts(parts, known)
     return " ".join(texts or main_texts(parts, mark_main(parts)))
 
 

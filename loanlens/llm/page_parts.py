@@ -10,6 +10,7 @@ import html
 import json
 import re
 from bisect import bisect_left
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby
 
@@ -44,7 +45,10 @@ DEEPEST = 150
 
 
 class Part:
-    """An element or a text of a page, or what corresponds to it in a wrapper."""
+    """An element or a text of a page, or what corresponds to it in a wrapper.
+
+    Elements of a wrapper have words of their own only for parts within them that it forgot.
+    """
 
     __slots__ = ("key", "linked", "main", "optional", "pages", "parts", "places", "repeated", "text", "total", "words")
 
@@ -212,9 +216,8 @@ def loaded(text: str) -> Part:
     return built(json.loads(text))
 
 
-def main_texts(page: Part, wrapper: Part) -> list[str]:
-    """The texts of a page, in order, that lie in slots which the wrapper marks as main text."""
-    out: list[str] = []
+def _slots(page: Part, wrapper: Part) -> Iterator[tuple[Part, Part | None]]:
+    """The parts of a page, in order, each with its slot in the wrapper, if there is one."""
     runs = _runs(wrapper.parts)
     if wrapper.places is None:
         wrapper.places = _places(runs)
@@ -226,15 +229,24 @@ def main_texts(page: Part, wrapper: Part) -> list[str]:
             place = wrapper.places.get(key, [None])[-1]
         else:
             at = place + 1
-        if place is None:
-            continue
-        own = runs[place]
+        own = [None] if place is None else runs[place]
         for i, part in enumerate(run):
-            slot = own[min(i, len(own) - 1)]
-            if not slot.main:
-                continue
-            if part.text is not None:
-                out.append(part.text)
-            else:
-                out += main_texts(part, slot)
+            yield part, own[min(i, len(own) - 1)]
+
+
+def main_texts(page: Part, wrapper: Part) -> list[str]:
+    """The texts of a page, in order, that lie in slots which the wrapper marks as main text."""
+    out: list[str] = []
+    for part, slot in _slots(page, wrapper):
+        if slot is None or not slot.main:
+            continue
+        if part.text is not None:
+            out.append(part.text)
+        else:
+            out += main_texts(part, slot)
     return out
+
+
+def fits(page: Part, wrapper: Part) -> bool:
+    """Whether the wrapper has a slot for every part of a page."""
+    return all(slot is not None and fits(part, slot) for part, slot in _slots(page, wrapper))

@@ -52,6 +52,23 @@ def test_articles_of_two_sites(spark):
     assert (got[90], got[91], got[92]) == ("", "", "Alone & well")
 
 
+def test_no_text_is_lost_where_every_page_names_its_parts_anew(spark):
+    letters = str.maketrans("0123456789", "abcdefghij")
+    rows, wanted = [], {}
+    for number in range(60):
+        draw = random.Random(number)
+        texts = [_sentence(draw, 12) for _ in range(300)]
+        names = [f"x{number:02}y{i:03}".translate(letters) for i in range(300)]
+        body = "".join(f"<p class={name}>{text}</p>" for name, text in zip(names, texts, strict=True))
+        menu = "<ul><li><a href=/>Home</a><li><a href=/all>All of our pages</a></ul>"
+        # Every second page lies on a site whose articles are not named as such.
+        tag = ("article", "div")[number % 2]
+        rows.append((number, f"http://{tag}.example/{number}", f"<body>{menu}<{tag}><h1>Title {number}</h1><p>The same on every page</p>{body}</{tag}><footer>Small print</footer></body>"))
+        wanted[number] = " ".join([f"Title {number}", "The same on every page", *texts])
+    out = extracted_pages(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2)).collect()
+    assert {r.page_id: r.text for r in out} == wanted
+
+
 def test_no_pages(spark):
     assert extracted_pages(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
 
