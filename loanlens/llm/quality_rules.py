@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loanlens.functions.quantiles import exact_quantiles, melt
 from loanlens.llm.batches import shingle_hashes, slices
+from loanlens.session import stored
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
@@ -46,6 +46,8 @@ MAX_BAD_CHUNKS = 0.34
 LEAST_DOCUMENTS = 200
 # A length needs so many of them to have a limit of its own.
 LEAST_PER_LENGTH = 15
+# Digits of the ratios that the limits follow; exact quantiles hold every distinct value once.
+RATIO_DIGITS = 4
 # Share of good documents that the limits keep.
 KEPT_SHARE = 0.995
 
@@ -175,19 +177,21 @@ def prose_limits(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
             passed = [not _base_failed(words, repeated_words(words)) for words in map(bytes.split, texts)]
             texts = [text for text, good in zip(texts, passed, strict=True) if good]
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"].filter(pa.array(passed, pa.bool_())), pa.array([math.log2(len(t)) for t in texts], pa.float64()), pa.array(map(_ratio, texts), pa.float64())],
+                [part["doc_id"].filter(pa.array(passed, pa.bool_())), pa.array([math.log2(len(t)) for t in texts], pa.float64()), pa.array([round(_ratio(t), RATIO_DIGITS) for t in texts], pa.float64())],
                 ["doc_id", "length", "ratio"],
             )
 
     measured = rows.mapInArrow(run, StructType(rows.schema.fields[:1]).add("length", "double").add("ratio", "double"))
-    good = measured.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi").select("length", "ratio").checkpoint()
+    good = measured.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi").select("length", "ratio")
+    # Read back, these few numbers fill few partitions, however many the texts have.
+    good = stored(good, "text-lengths")
     return _fitted_limits(good) if good.count() >= LEAST_DOCUMENTS else None
 
 
 def _fitted_limits(good: DataFrame) -> ProseLimits | None:
-    doublings = melt(good.withColumn("doubling", F.floor("length")), ["length", "ratio"], ["doubling"])
-    medians = exact_quantiles(doublings, ["doubling", "column_name"], "value", [0.5]).where(F.col("n") >= LEAST_PER_LENGTH)
-    found = medians.groupBy("doubling").pivot("column_name", ["length", "ratio"]).agg(F.first("quantile")).orderBy("doubling").collect()
+    middles = [F.percentile(name, F.lit(0.5)).alias(name) for name in ("length", "ratio")]
+    found = good.groupBy(F.floor("length").alias("doubling")).agg(*middles, F.count("*").alias("n")).where(F.col("n") >= LEAST_PER_LENGTH).collect()
+    found.sort(key=lambda r: r["doubling"])
     if len(found) < 2:
         return None
     at, middle = [r["length"] for r in found], [r["ratio"] for r in found]
@@ -195,8 +199,8 @@ def _fitted_limits(good: DataFrame) -> ProseLimits | None:
     usual = F.lit(middle[-1])
     for start, ratio, slope, end in reversed(list(zip(at, middle, slopes, at[1:]))):
         usual = F.when(F.col("length") < end, ratio + slope * (F.col("length") - start)).otherwise(usual)
-    above = good.where(F.col("length").between(at[0], at[-1])).select(F.lit(0).alias("all"), (F.col("ratio") - usual).alias("above"))
-    slack = exact_quantiles(above, ["all"], "above", [KEPT_SHARE]).first()["quantile"]
+    above = F.round(F.col("ratio") - usual, RATIO_DIGITS)
+    slack = good.where(F.col("length").between(at[0], at[-1])).agg(F.percentile(above, F.lit(KEPT_SHARE))).first()[0]
     return ProseLimits(tuple(at), tuple(ratio + slack for ratio in middle), max(0.0, slopes[-1]))
 
 

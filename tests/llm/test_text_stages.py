@@ -61,11 +61,11 @@ def test_prose_limits_follow_all_good_documents(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
     labels = spark.createDataFrame([(i, int(i % 10 > 0)) for i in range(7000)] + [(1, 1), (None, 1)], "doc_id long, quality int")
     good = [text for i, text in enumerate(texts) if i % 10 and not text_statistics(text)[5]]
-    lengths, ratios = np.log2([len(text) for text in good]), np.array([text_statistics(text)[6] for text in good])
+    lengths, ratios = np.log2([len(text) for text in good]), np.array([round(text_statistics(text)[6], 4) for text in good])
     groups = [rows for n in range(20) if len(rows := np.flatnonzero(np.floor(lengths) == n)) >= 15]
     at, middle = (np.array([np.median(values[rows]) for rows in groups]) for values in (lengths, ratios))
     inside = (lengths >= at[0]) & (lengths <= at[-1])
-    slack = np.quantile((ratios - np.interp(lengths, at, middle))[inside], 0.995)
+    slack = np.quantile(np.round(ratios - np.interp(lengths, at, middle), 4)[inside], 0.995)
     limits = prose_limits(docs, labels)
     assert limits.lengths == pytest.approx(at, abs=1e-12) and limits.ratios == pytest.approx(middle + slack, abs=1e-9)
     assert prose_limits(docs, labels.limit(100)) is None
