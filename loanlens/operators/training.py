@@ -7,8 +7,11 @@ Only coefficients, tree nodes and other model-sized results reach the driver.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -94,19 +97,39 @@ def balanced_weights(train: DataFrame, label_col: str = spec.LABEL) -> DataFrame
 
 def in_steady_order(rows: DataFrame, id_col: str = spec.CODED_ID, rows_per_part: int = 50_000) -> DataFrame:
     """Rows dealt by id into a number of parts that follows only their count, in order of id. Tree fits
-    draw samples by part and position, so the same rows and seed then give the same model on any cluster."""
+    draw samples by part and position, so the same rows and seed then give the same model on any cluster.
+    Boosting starts hundreds of short jobs on every part: small parts spread a single fit over more cores, large ones
+    spend less time on starting tasks where many fits share the cores."""
     parts = max(1, -(-rows.count() // rows_per_part))
     return rows.repartition(parts, id_col).sortWithinPartitions(id_col)
 
 
+@contextmanager
+def tree_input(train_vec: DataFrame, id_col: str, rows_per_part: int) -> Iterator[DataFrame]:
+    """Label and vector of the train rows in steady order. A tree fit reads them several times before it has its own
+    binned copy in memory, so they are dealt and sorted once and kept on the executors' disks until the fit ends."""
+    columns = train_vec.select(id_col, F.col(spec.LABEL).cast("double").alias(spec.LABEL), "vec")
+    rows = in_steady_order(columns, id_col, rows_per_part).persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def fit_forest(
-    train_vec: DataFrame, trees: int = 100, depth: int = 6, seed: int = SEED, id_col: str = spec.CODED_ID
+    train_vec: DataFrame,
+    trees: int = 100,
+    depth: int = 6,
+    seed: int = SEED,
+    id_col: str = spec.CODED_ID,
+    rows_per_part: int = 50_000,
 ) -> RandomForestClassificationModel:
     rf = RandomForestClassifier(
         featuresCol="vec", labelCol=spec.LABEL, weightCol="weight", numTrees=trees, maxDepth=depth,
         featureSubsetStrategy="sqrt", seed=seed,
     )
-    return rf.fit(balanced_weights(in_steady_order(train_vec, id_col)).withColumn(spec.LABEL, F.col(spec.LABEL).cast("double")))
+    with tree_input(train_vec, id_col, rows_per_part) as rows:
+        return rf.fit(balanced_weights(rows))
 
 
 def fit_boosted(
@@ -118,13 +141,15 @@ def fit_boosted(
     id_col: str = spec.CODED_ID,
     row_share: float = 1.0,
     feature_share: float = 1.0,
+    rows_per_part: int = 50_000,
 ) -> GBTClassificationModel:
     """``row_share`` and ``feature_share`` are the parts of rows and of features that each tree may use."""
     gbt = GBTClassifier(
         featuresCol="vec", labelCol=spec.LABEL, maxIter=rounds, maxDepth=depth, stepSize=rate, seed=seed,
         subsamplingRate=row_share, featureSubsetStrategy="all" if feature_share == 1 else str(feature_share),
     )
-    return gbt.fit(in_steady_order(train_vec, id_col).withColumn(spec.LABEL, F.col(spec.LABEL).cast("double")))
+    with tree_input(train_vec, id_col, rows_per_part) as rows:
+        return gbt.fit(rows)
 
 
 def predict_pd(model, rows_vec: DataFrame, keep: list[str]) -> DataFrame:

@@ -154,12 +154,23 @@ def run_train_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
 CV_METRICS = ["accuracy", "precision", "recall", "f1", "roc_auc"]
 
 
-FITS = {TR.LOGISTIC: TR.fit_logistic, TR.FOREST: TR.fit_forest, TR.BOOSTED: TR.fit_boosted}
+# Where many fits run at once, each needs few cores.
+SHARED_ROWS_PER_PART = 250_000
+
+FITS = {
+    TR.LOGISTIC: TR.fit_logistic,
+    TR.FOREST: partial(TR.fit_forest, rows_per_part=SHARED_ROWS_PER_PART),
+    TR.BOOSTED: partial(TR.fit_boosted, rows_per_part=SHARED_ROWS_PER_PART),
+}
+
+
+def fits_at_once(rows: int, most: int = 8, least: int = 3, rows_in_memory: int = 8_000_000) -> int:
+    """Each tree fit keeps its rows in memory. On a large book a few fits already fill the cluster's cores, and more would
+    push each other's rows to disk."""
+    return max(least, min(most, rows_in_memory // max(rows, 1)))
 
 
-def held_out_scores(
-    train_rows: DataFrame, book: spec.BookLayout, fits: dict[str, Callable], k: int = 5, parallelism: int = 8
-) -> DataFrame:
+def held_out_scores(train_rows: DataFrame, book: spec.BookLayout, fits: dict[str, Callable], k: int = 5) -> DataFrame:
     """PD of every train row from each model, fitted with its preprocessing on the folds that do not hold the row."""
     folded = stored(PR.assign_folds(train_rows, k, id_col=book.id_col), f"{book.name}_folds")
     keep = [book.id_col, spec.LABEL]
@@ -178,7 +189,7 @@ def held_out_scores(
 
     # Every (fold, model) fit is independent; like CrossValidator's parallelism,
     # they are submitted as concurrent Spark jobs from a small thread pool.
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+    with ThreadPoolExecutor(max_workers=fits_at_once(folded.count())) as pool:
         inputs = dict(zip(range(k), pool.map(fold_inputs, range(k))))
         # The boosted models take longest, so they start first and the short fits fill the gaps.
         names = sorted(fits, key=lambda name: name != TR.BOOSTED)
@@ -256,9 +267,10 @@ def run_retail_credit_decisions(spark: SparkSession, tables_dir: str) -> DataFra
 
 RETAIL_FITS = {
     TR.LOGISTIC: TR.fit_logistic,
-    TR.FOREST: partial(TR.fit_forest, trees=200, depth=4, id_col=spec.RETAIL_ID),
+    TR.FOREST: partial(TR.fit_forest, trees=200, depth=4, id_col=spec.RETAIL_ID, rows_per_part=SHARED_ROWS_PER_PART),
     TR.BOOSTED: partial(
-        TR.fit_boosted, depth=3, rate=0.05, row_share=0.8, feature_share=0.8, id_col=spec.RETAIL_ID
+        TR.fit_boosted, depth=3, rate=0.05, row_share=0.8, feature_share=0.8, id_col=spec.RETAIL_ID,
+        rows_per_part=SHARED_ROWS_PER_PART,
     ),
 }
 
@@ -268,8 +280,11 @@ def compare_models(split_rows: DataFrame, layout: spec.BookLayout, fits: dict[st
     book = prepared(split_rows, layout)
     train_vec, test_vec = TR.with_vector(book.train), TR.with_vector(book.test)
     keep = [layout.id_col, spec.LABEL]
-    with ThreadPoolExecutor(max_workers=len(fits)) as pool:
-        models = dict(zip(fits, pool.map(lambda fit: fit(train_vec), fits.values())))
+    # The fits on all train rows run one by one beside those on the folds, which fill the cores they leave idle.
+    with ThreadPoolExecutor(max_workers=1) as beside:
+        fitted = beside.submit(lambda: {name: fit(train_vec) for name, fit in fits.items()})
+        folds = held_out_scores(book.rows.filter(F.col("split") == "train"), layout, fits)
+        models = fitted.result()
     tested = stored(
         reduce(
             DataFrame.unionByName,
@@ -277,7 +292,6 @@ def compare_models(split_rows: DataFrame, layout: spec.BookLayout, fits: dict[st
         ),
         f"{layout.name}_test_scores",
     )
-    folds = held_out_scores(book.rows.filter(F.col("split") == "train"), layout, fits)
     board = E.model_leaderboard(tested.withColumn("fold", F.lit(0)), score_col="pd").drop("cv_auc_mean", "cv_auc_std")
     cv = E.roc_auc(folds, ["model_name", "fold"], score_col="pd").groupBy("model_name").agg(
         F.avg("auc").alias("cv_auc_mean"), F.stddev_pop("auc").alias("cv_auc_std")

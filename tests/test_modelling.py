@@ -240,3 +240,14 @@ def test_tree_fits_do_not_depend_on_row_layout(spark, book):
             rows = TR.with_vector(book.train.repartition(parts))
             pds.append({r[0]: r[1] for r in TR.predict_pd(fit(rows), rows, keep).collect()})
         assert max(abs(pds[0][k] - pds[1][k]) for k in pds[0]) < 1e-9
+
+
+def test_compared_models_are_fitted_in_few_parts(spark):
+    """Every boosting round starts tasks for each part. The ids are made up for the test."""
+    rows = spark.range(600_000).withColumnRenamed("id", spec.CODED_ID)
+    for fit in (fits[name] for fits in (MO.FITS, MO.RETAIL_FITS) for name in (TR.FOREST, TR.BOOSTED)):
+        assert TR.in_steady_order(rows, rows_per_part=fit.keywords["rows_per_part"]).rdd.getNumPartitions() == 3
+
+
+def test_fewer_fits_run_at_once_on_a_large_book():
+    assert [MO.fits_at_once(rows) for rows in (0, 600_000, 2_000_000, 50_000_000)] == [8, 8, 4, 3]
